@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalake.functions.dates import SLOTS_PER_YEAR, calendar_slot, month_key, month_start
@@ -27,6 +27,7 @@ ROLLING_MEANS = {
 }
 LONGEST_FRAME = max(length for _, length in ROLLING_MEANS.values())
 
+_COMPARED = ("temp_min", "temp_max")
 PRIOR_YEAR = ("temp_min_ly", "temp_max_ly", "temp_min_yoy_pct", "temp_max_yoy_pct")
 ENRICHED_MEASURES = (*DAILY_MEASURES, *ROLLING_MEANS, *PRIOR_YEAR)
 
@@ -39,33 +40,26 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
     return totals(silver, *CITY_DAY).select(*CITY_DAY, *daily_values())
 
 
-def with_rolling_means(daily: DataFrame, order: str = "date") -> DataFrame:
-    """Add the means over each city's last 7 and 14 rows, which reach across gaps.
+def rolling_means(order: str = "date") -> dict[str, Column]:
+    """The means over each city's last 7 and 14 daily rows, which reach across gaps.
 
     Rows without a city are not one series and get none.
     """
     series = Window.partitionBy("city_code").orderBy(order)
-    means = {
+    return {
         name: F.when(F.col("city_code").isNotNull(), F.avg(measure).over(series.rowsBetween(1 - length, 0)))
         for name, (measure, length) in ROLLING_MEANS.items()
     }
-    return daily.withColumns(means)
 
 
-def _with_prior_year(daily: DataFrame, leap_day_counts: bool) -> DataFrame:
-    """Add last year's temperatures and the change from them, given each day's calendar ``slot``."""
-    year_ago = (
+def _days_a_year_ago(leap_day_counts: bool) -> Column:
+    """The temperatures of the city's days from which a year leads to this one, by their calendar ``slot``."""
+    frame = (
         Window.partitionBy("city_code")
         .orderBy("slot")
         .rangeBetween(-SLOTS_PER_YEAR, -SLOTS_PER_YEAR + int(leap_day_counts))
     )
-    compared = ("temp_min", "temp_max")
-    matches = F.collect_list(F.struct(*[F.col(name).alias(f"{name}_ly") for name in compared])).over(year_ago)
-    return (
-        daily.withColumn("matches", matches)
-        .select(*daily.columns, F.inline_outer("matches"))
-        .withColumns({f"{name}_yoy_pct": percent_change(F.col(name), F.col(f"{name}_ly")) for name in compared})
-    )
+    return F.collect_list(F.struct(*[F.col(name).alias(f"{name}_ly") for name in _COMPARED])).over(frame)
 
 
 def daily_enriched(silver: DataFrame, run_date: date, leap_day_counts: bool = True) -> DataFrame:
@@ -77,8 +71,13 @@ def daily_enriched(silver: DataFrame, run_date: date, leap_day_counts: bool = Tr
     Last year's values come from the same sorted pass as the rolling means, so the plan has one
     scan, two shuffles and no join.
     """
-    daily = daily_rollup(silver).withColumn("slot", calendar_slot("date"))
-    enriched = _with_prior_year(with_rolling_means(daily, order="slot"), leap_day_counts)
+    enriched = (
+        daily_rollup(silver)
+        .withColumn("slot", calendar_slot("date"))
+        .withColumns({**rolling_means(order="slot"), "year_ago": _days_a_year_ago(leap_day_counts)})
+        .select("*", F.inline_outer("year_ago"))
+        .withColumns({f"{name}_yoy_pct": percent_change(F.col(name), F.col(f"{name}_ly")) for name in _COMPARED})
+    )
     return rounded(enriched, ENRICHED_MEASURES).select(*CITY_DAY, *ENRICHED_MEASURES, F.lit(run_date).alias("run_date"))
 
 

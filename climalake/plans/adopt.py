@@ -1,0 +1,52 @@
+"""Taking over silver that was written with pandas, one Parquet file per run.
+
+Spark cannot scan such files as one table: days are nanosecond timestamps, run dates are text, a
+measure's type depends on the values that it happened to hold, and an empty run has no columns.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from climalake.functions.dates import run_of_path
+from climalake.schemas import SILVER, SILVER_HISTORY
+from climalake.sources.lake import Lake
+
+# Tasks carry this module's code with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _typed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run, content in zip(batch["run_folder"], batch["content"], strict=True):
+            rows = pq.read_table(pa.BufferReader(content.as_buffer()))
+            columns = {
+                field.name: rows[field.name].cast(field.type, safe=False)
+                if field.name in rows.column_names
+                else pa.nulls(len(rows), field.type)
+                for field in to_arrow_schema(SILVER)
+            }
+            origin = {"row_id": pa.array(range(len(rows)), pa.int64()), "run_folder": pa.repeat(run, len(rows))}
+            yield from pa.table({**origin, **columns}).to_batches()
+
+
+def adopt_silver(spark: SparkSession, data_dir: str, pattern: str) -> list[date]:
+    """Copy the files that match ``pattern``, each in a folder named by its run date, into the lake's silver.
+
+    Runs that the lake already has are replaced. Returns the lake's silver runs afterwards.
+    """
+    found = spark.read.format("binaryFile").load(pattern).select(run_of_path(F.col("path")).alias("run_folder"), "content")
+    if not found.where(F.col("run_folder").isNull()).isEmpty():
+        raise ValueError(f"some files of {pattern} lie in no folder that is named by a run date")
+    silver = Lake(spark, data_dir).silver
+    silver.replace_runs(found.mapInArrow(_typed_rows, SILVER_HISTORY))
+    return list(silver.runs())

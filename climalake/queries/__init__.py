@@ -4,3 +4,24 @@ An archive is a folder of exported tables; see :mod:`climalake.sources.archive`.
 that writes runs that job on a restored copy and returns what it stored. Where a result can be
 stated in SQL, the ``sql`` folder holds that statement under the query's name.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from climalake.queries import climate, forecasting, gold, ingest, quality, silver, streaming, warehouse
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every query under the name of its function."""
+    return {
+        name: function
+        for module in (ingest, silver, gold, warehouse, quality, climate, forecasting, streaming)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
