@@ -19,7 +19,7 @@ from climalake.schemas import LOCATIONS, SILVER_TABLE
 from climalake.session import get_session
 from climalake.sources.database import Database
 from climalake.sources.lake import Lake
-from climalake.sources.service import SERVICE_URL, HttpService, LoggedService, Service
+from climalake.sources.service import SERVICE_URL, HttpClient, HttpService, LoggedService, Service
 from climalake.sources.warehouse import ParquetWarehouse, Warehouse
 from climalake.streaming.publishing import IncrementalPublish
 
@@ -63,7 +63,7 @@ def _locations(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def _service(spark: SparkSession, args: Namespace) -> Service:
     if args.answers:
         return LoggedService(spark.read.parquet(args.answers))
-    return HttpService(args.service_url, args.max_connections)
+    return HttpService(HttpClient(args.service_url), args.max_connections)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

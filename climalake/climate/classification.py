@@ -98,7 +98,7 @@ def climate_zones(days: DataFrame, zones: int = 5, min_days: int = 365) -> DataF
 
 
 def climate_components(days: DataFrame, components: int = 2) -> DataFrame:
-    """Each city's twelve monthly mean temperatures, projected on their principal axes, and the axes' shares of variance.
+    """Each city's twelve monthly mean temperatures projected on their principal axes, with the axes' variance shares.
 
     Cities that lack a month are left out. Too few distinct profiles to span the axes give no rows.
     """
@@ -127,7 +127,8 @@ def climate_components(days: DataFrame, components: int = 2) -> DataFrame:
     for number in numbers:
         axis = axes[:, -number]
         axis = axis * np.sign(axis[np.abs(axis).round(_DECIMALS).argmax()])
-        score = sum((F.col(name) - mean) * float(weight) for name, mean, weight in zip(months, means, axis, strict=True))
+        terms = zip(months, means, axis.tolist(), strict=True)
+        score = sum((F.col(name) - mean) * weight for name, mean, weight in terms)
         scores.append(score.alias(f"score_{number}"))
         shares.append(F.lit(float(max(variances[-number], 0) / variances.sum())).alias(f"share_{number}"))
     return profiles.select("city_code", *scores, *shares)

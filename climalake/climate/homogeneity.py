@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climalake.climate.trends import temperature_trend
 from climalake.functions.measures import interpolated_percentile
 from climalake.operators.neighbours import with_neighbour_values
 from climalake.operators.series import series_of
@@ -22,11 +23,18 @@ from climalake.schemas import CITY_DAY
 # One neighbour cannot tell which of two cities is at fault.
 MIN_WITNESSES = 2
 
+# Steps are sought against more cities than single days are, as the nearest may all have short records.
+COMPARED_CITIES = 10
+COMPARED_RADIUS_M = 100_000
+
 # A step needs this many common days on either side, this size in °C, and this many standard errors.
 MIN_SEGMENT_DAYS = 45
 MIN_STEP = 0.5
 MIN_SIGNIFICANCE = 6.0
 
+# Weather is rarely more alike than this from one day to the next; any more is the work of a step.
+_MAX_PERSISTENCE = 0.8
+
 # Steps against different neighbours that are at most this many days apart are one event.
 SAME_EVENT_DAYS = 30
 
@@ -51,6 +59,12 @@ def neighbour_check(days: DataFrame, locations: DataFrame, tolerance: float = 10
     )
 
 
+def _difference(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """A city less its neighbour, scaled to swing as much from day to day, so that shared change cancels in full."""
+    own_swing, their_swing = (np.abs(np.diff(values)).mean() for values in (own, theirs))
+    return own - theirs * (own_swing / their_swing if own_swing and their_swing else 1.0)
+
+
 def _steps(day: np.ndarray, difference: np.ndarray) -> list[tuple[int, float]]:
     """The first day and size of each step in the difference to one neighbour.
 
@@ -66,6 +80,9 @@ def _steps(day: np.ndarray, difference: np.ndarray) -> list[tuple[int, float]]:
         noise = max(1.4826 * np.median(np.abs(residual)), 0.01)
         residual = np.clip(residual, -4 * noise, 4 * noise)
         residual -= basis @ (basis.T @ residual)
+        # Residuals that persist from day to day wander further by chance than independent ones.
+        persistence = np.clip(residual[1:] @ residual[:-1] / (n * noise**2), 0, _MAX_PERSISTENCE)
+        noise *= np.sqrt((1 + persistence) / (1 - persistence))
         # For a step at each position: its product with the residual, and its length beside the terms so far.
         overlap = np.cumsum(residual[::-1])[::-1]
         novelty = n - position - (np.cumsum(basis[::-1], axis=0)[::-1] ** 2).sum(axis=1)
@@ -78,10 +95,13 @@ def _steps(day: np.ndarray, difference: np.ndarray) -> list[tuple[int, float]]:
         terms.append(position >= cuts[-1])
 
 
-def _own_steps(day: np.ndarray, differences: np.ndarray) -> list[tuple[int, float]]:
+def _own_steps(day: np.ndarray, temperature: np.ndarray, neighbours: np.ndarray) -> list[tuple[int, float]]:
     """The steps that are the city's own: those that show against most neighbours with data around them."""
-    shared = [(day[known], column[known]) for column in differences.T for known in [~np.isnan(column)]]
-    shared = [(days, column) for days, column in shared if len(days) >= 2 * MIN_SEGMENT_DAYS]
+    shared = [
+        (day[known], _difference(temperature[known], theirs[known]))
+        for theirs, known in zip(neighbours.T, ~np.isnan(neighbours.T), strict=True)
+        if known.sum() >= 2 * MIN_SEGMENT_DAYS
+    ]
     found = np.array([(*step, index) for index, pair in enumerate(shared) for step in _steps(*pair)]).reshape(-1, 3)
     own = []
     while len(found):
@@ -101,7 +121,7 @@ def _adjust_city(series: pa.Table) -> pa.Table:
     day, temperature = series["date"].cast(pa.int32()).to_numpy(), series["temp_avg"].to_numpy()
     neighbours = series["neighbours"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(day), -1)
     adjustment, segment = np.zeros(len(day)), np.ones(len(day), np.int32)
-    for start, size in _own_steps(day, temperature[:, None] - neighbours):
+    for start, size in _own_steps(day, temperature, neighbours):
         adjustment[day < start] += size
         segment[day >= start] += 1
     added = {"n_neighbours": (~np.isnan(neighbours)).sum(axis=1), "segment": segment, "adjustment": adjustment}
@@ -117,8 +137,23 @@ def homogenize(days: DataFrame, locations: DataFrame) -> DataFrame:
     """
     schema = "city_code string, date date, temp_avg double, n_neighbours long, segment int, adjustment double"
     return (
-        with_neighbour_values(series_of(days, "temp_avg"), locations, "temp_avg")
+        with_neighbour_values(series_of(days, "temp_avg"), locations, "temp_avg", COMPARED_CITIES, COMPARED_RADIUS_M)
         .groupBy("city_code")
         .applyInArrow(_adjust_city, schema)
         .withColumn("homogenized", F.col("temp_avg") + F.col("adjustment"))
     )
+
+
+def homogenized_trend(days: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each city's warming per decade once its own steps are taken out, and how much of its raw trend they made up."""
+    adjusted = homogenize(days, locations).unpivot(list(CITY_DAY), ["temp_avg", "homogenized"], "series", "value")
+    trend = F.col("trend_per_decade")
+    return (
+        temperature_trend(adjusted, "value", keys=("city_code", "series"))
+        .groupBy("city_code", "n_days")
+        .agg(
+            F.max(F.when(F.col("series") == "temp_avg", trend)).alias("raw_trend_per_decade"),
+            F.max(F.when(F.col("series") == "homogenized", trend)).alias("trend_per_decade"),
+        )
+        .withColumn("bias_per_decade", F.col("raw_trend_per_decade") - trend)
+    )

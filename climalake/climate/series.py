@@ -49,7 +49,8 @@ def fill_gaps(days: DataFrame, max_span: int = 8) -> DataFrame:
     def interpolated(name: str) -> Column:
         before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
         span, elapsed = F.datediff(after["date"], before["date"]), F.datediff("date", before["date"])
-        return F.when(~observed(name) & (span <= max_span), before[name] + (after[name] - before[name]) * elapsed / span)
+        on_the_line = before[name] + (after[name] - before[name]) * elapsed / span
+        return F.when(~observed(name) & (span <= max_span), on_the_line)
 
     return (
         days.withColumns({"last_covered": last_covered, **anchors})
@@ -86,5 +87,6 @@ def smoothed_temperature(days: DataFrame, weight: float = 0.2) -> DataFrame:
         .withColumn("index", F.row_number().over(by_date()) - 1)
         .withColumn("block", index - step)
         .withColumn("own", decay * F.sum(contribution / decay).over(block_so_far))
-        .select(*CITY_DAY, "temp_avg", (F.col("own") + (1 - weight) * decay * F.zeroifnull(inherited)).alias("smoothed"))
+        .withColumn("smoothed", F.col("own") + (1 - weight) * decay * F.coalesce(inherited, F.lit(0.0)))
+        .select(*CITY_DAY, "temp_avg", "smoothed")
     )

@@ -103,7 +103,9 @@ def dashboard_totals(days: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def area_temperature_index(days: DataFrame, locations: DataFrame, cell_degrees: int = 5, min_days: int = 20) -> DataFrame:
+def area_temperature_index(
+    days: DataFrame, locations: DataFrame, cell_degrees: int = 5, min_days: int = 20
+) -> DataFrame:
     """A monthly temperature anomaly over all listed cities, in which areas weigh by size and not by their cities.
 
     A city's anomaly is its month's mean less its usual mean for that calendar month. Anomalies are

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,19 +18,21 @@ MIN_DAYS = 730
 _GAIN_TIE = 1e-9
 
 
-def temperature_trend(days: DataFrame, measure: str = "temp_avg", min_days: int = MIN_DAYS) -> DataFrame:
-    """Fit a line plus a yearly sine wave to each city's temperatures: the slope per decade, the amplitude and the error."""
+def temperature_trend(
+    days: DataFrame, measure: str = "temp_avg", keys: Sequence[str] = ("city_code",), min_days: int = MIN_DAYS
+) -> DataFrame:
+    """Fit a line plus a yearly sine wave to each city's temperatures: slope per decade, amplitude and error."""
     terms = time_terms(F.col("date"))
     features = list(terms)
     return (
-        series_of(days, measure)
+        days.where(F.col(measure).isNotNull())
         .withColumns(terms)
-        .groupBy("city_code")
+        .groupBy(*keys)
         .agg(F.count("*").alias("n_days"), *[c.alias(name) for name, c in covariances([*features, measure]).items()])
         .where(F.col("n_days") >= min_days)
         .withColumns(slopes(features, measure))
         .select(
-            "city_code",
+            *keys,
             "n_days",
             (10 * F.col("slope_years")).alias("trend_per_decade"),
             F.hypot("slope_sine", "slope_cosine").alias("seasonal_amplitude"),

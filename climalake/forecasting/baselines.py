@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climalake.functions.dates import SLOTS_PER_YEAR, calendar_slot
-from climalake.operators.series import calendar_days, series_of, with_day_number
+from climalake.operators.series import a_year_ago, calendar_days, series_of, with_calendar_slot, with_day_number
 
 METHODS = ("last_value", "week_mean", "last_year")
 
@@ -19,7 +18,6 @@ def backtest(days: DataFrame, horizons: Sequence[int] = (1, 3, 7)) -> DataFrame:
     They repeat the last known value, the mean of the last known week, and the same day of last
     year. A day is scored only where all three exist, so that they are compared on equal terms.
     """
-    year_ago = Window.partitionBy("city_code").orderBy(calendar_slot("date")).rangeBetween(-SLOTS_PER_YEAR, -SLOTS_PER_YEAR)
     known = [
         F.struct(
             F.lit(horizon).alias("horizon"),
@@ -40,8 +38,8 @@ def backtest(days: DataFrame, horizons: Sequence[int] = (1, 3, 7)) -> DataFrame:
         for method, error in errors.items()
     ]
     return (
-        with_day_number(series_of(days, "temp_max"))
-        .withColumn("last_year", F.first("temp_max").over(year_ago))
+        with_day_number(with_calendar_slot(series_of(days, "temp_max")))
+        .withColumn("last_year", F.first("temp_max").over(a_year_ago()))
         .withColumn("known", F.array(*known))
         .where(F.col("last_year").isNotNull())
         .select("city_code", "temp_max", "last_year", F.inline("known"))

@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climalake.functions.measures import WET_DAY_MM, clamp
+from climalake.functions.measures import WET_DAY_MM, clamp, round_tenths
 from climalake.operators.series import calendar_days, series_of, with_day_number
 from climalake.schemas import CITY_DAY
 from climalake.sources.scratch import materialize
@@ -41,12 +41,13 @@ class Evaluation:
 
 
 def _split(examples: DataFrame, holdout_from: date) -> tuple[DataFrame, DataFrame]:
-    examples = materialize(examples).withColumn("features", array_to_vector(F.col("features")))
+    examples = materialize(examples)
     return examples.where(F.col("date") < holdout_from), examples.where(F.col("date") >= holdout_from)
 
 
 def _predict(estimator: Estimator, training: DataFrame, held_out: DataFrame, model_dir: str) -> DataFrame:
     """Train, save to a new folder, and predict from the saved copy, so that what is scored is what gets deployed."""
+    training, held_out = (rows.withColumn("features", array_to_vector("features")) for rows in (training, held_out))
     model = estimator.fit(training)
     model.save(model_dir)
     return type(model).load(model_dir).transform(held_out)
@@ -90,8 +91,8 @@ def forecast_maximum(days: DataFrame, holdout_from: date, model_dir: str) -> Eva
 
 
 def _log_odds(wet_days: Column, all_days: Column) -> Column:
-    """The log-odds of rain from counts, with one day of each kind added so that it is always finite."""
-    return F.log((F.zeroifnull(wet_days) + 1) / (all_days - F.zeroifnull(wet_days) + 1))
+    """The log-odds of rain, to a tenth, with one day of each kind added so that it is always finite."""
+    return round_tenths(F.log((wet_days + 1) / (all_days - wet_days + 1)))
 
 
 def forecast_rain(days: DataFrame, holdout_from: date, model_dir: str) -> Evaluation:
@@ -110,13 +111,16 @@ def forecast_rain(days: DataFrame, holdout_from: date, model_dir: str) -> Evalua
         .select(*CITY_DAY, label, F.array_append("shares", previous).alias("features"))
     )
     training, held_out = _split(examples, holdout_from)
-    (wet_share,) = training.agg(F.avg(label)).first()
+    # Features take few distinct values, so the optimizer's many passes can run over counts of examples.
+    training = materialize(training.groupBy("features", label).count())
+    (wet_share,) = training.agg(F.sum(label * F.col("count")) / F.sum("count")).first()
     if wet_share in (None, 0, 1):
         # Without both wet and dry days there is nothing to learn.
         wet_share = 0.5 if wet_share is None else wet_share
         chances = held_out.withColumn("chance", F.lit(wet_share))
     else:
-        scored = _predict(LogisticRegression(regParam=_SHRINKAGE, tol=1e-4), training, held_out, model_dir)
+        estimator = LogisticRegression(weightCol="count", regParam=_SHRINKAGE, tol=1e-4)
+        scored = _predict(estimator, training, held_out, model_dir)
         chances = scored.withColumn("chance", vector_to_array(F.col("probability"))[1])
     forecasts = chances.select(*CITY_DAY, (label == 1).alias("wet"), F.col("chance").alias("probability"))
     errors = (F.avg((F.col("wet").cast("double") - chance) ** 2) for chance in (F.col("probability"), wet_share))

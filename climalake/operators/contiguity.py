@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +22,8 @@ from climalake.sources.scratch import materialize
 _PLACES_PER_BLOCK = 24
 
 
-def _coarser(cube: Column, halvings: int, offset: tuple[int, ...] = (0, 0, 0)) -> Column:
-    shifted = (F.shiftright(cube[axis] + step, halvings).alias(axis) for axis, step in zip(geo.AXES, offset, strict=True))
-    return F.struct(*shifted)
+def _coarser(cube: Column, halvings: int) -> Column:
+    return F.struct(*[F.shiftright(cube[axis], halvings).alias(axis) for axis in geo.AXES])
 
 
 def _blocks(rows: DataFrame, side: float) -> DataFrame:
@@ -47,16 +45,17 @@ def _nearby_patches(patches: DataFrame) -> DataFrame:
 
     The range is under two cubes. Five cubes in a row meet two of a grid four times as coarse.
     """
-    cube = F.col("cube_a")
-    areas = F.array(*[_coarser(cube, 2, offset) for offset in product((-2, 2), repeat=3)])
-    searches = (
-        _named(patches, "a")
-        .withColumn("area", F.explode(areas))
-        .withColumn("days_later", F.explode(F.lit([0, 1])))
-        .withColumn("date", F.date_add("date", "days_later"))
+    searches = _named(patches, "a").withColumn("days_later", F.explode(F.lit([0, 1])))
+    for axis in geo.AXES:
+        first = F.shiftright(F.col("cube_a")[axis] - 2, 2)
+        searches = searches.withColumn(axis, F.explode(F.array(first, first + 1)))
+    targets = _named(patches, "b").withColumns({axis: F.shiftright(f"cube_b.{axis}", 2) for axis in geo.AXES})
+    return (
+        searches.withColumn("date", F.date_add("date", "days_later"))
+        # Spark's size estimates ignore the explodes, so it must not pick a side to broadcast by them.
+        .join(targets.hint("merge"), ["date", *geo.AXES])
+        .where("days_later = 1 OR a < b")
     )
-    targets = _named(patches, "b").withColumn("area", _coarser(F.col("cube_b"), 2))
-    return searches.join(targets, ["date", "area"]).where("days_later = 1 OR a < b")
 
 
 def _split(pairs: DataFrame, finer: DataFrame) -> DataFrame:
@@ -99,4 +98,5 @@ def with_cluster(rows: DataFrame, radius_m: int) -> DataFrame:
     patch = F.concat_ws(" ", F.unix_date("date"), *[cube[axis] for axis in geo.AXES])
     patched = materialize(rows.withColumn("point", geo.point(F.col("place"))).withColumn("patch", patch))
     components = connected_components(_patch_links(patched, side, radius_m)).withColumnRenamed("node", "patch")
-    return patched.join(components, "patch", "left").select(*rows.columns, F.coalesce("component", "patch").alias("cluster"))
+    cluster = F.coalesce("component", "patch").alias("cluster")
+    return patched.join(components, "patch", "left").select(*rows.columns, cluster)

@@ -12,10 +12,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climalake.functions.dates import SLOTS_PER_YEAR, calendar_slot, month_key, month_start
+from climalake.functions.dates import month_key
 from climalake.functions.measures import percent_change
 from climalake.operators.columns import rounded
-from climalake.operators.totals import DAILY_MEASURES, combined, daily_values, monthly_values, totals
+from climalake.operators.series import a_year_ago, with_calendar_slot
+from climalake.operators.totals import (
+    DAILY_MEASURES,
+    MONTH_TOTALS,
+    combined,
+    daily_values,
+    day_totals,
+    month_totals,
+    monthly_values,
+)
 from climalake.schemas import CITY_DAY, CITY_MONTH, MONTHLY_MEASURES
 
 # Each rolling mean, with the daily measure that it averages and the number of rows that it spans.
@@ -37,7 +46,7 @@ KPI_NAMES = {"temp_min": "avg_temp_min", "temp_max": "avg_temp_max", "precip_mm"
 
 def daily_rollup(silver: DataFrame) -> DataFrame:
     """One unrounded row per city and day, over all silver rows of that day."""
-    return totals(silver, *CITY_DAY).select(*CITY_DAY, *daily_values())
+    return day_totals(silver).select(*CITY_DAY, *daily_values())
 
 
 def rolling_means(order: str = "date") -> dict[str, Column]:
@@ -52,16 +61,6 @@ def rolling_means(order: str = "date") -> dict[str, Column]:
     }
 
 
-def _days_a_year_ago(leap_day_counts: bool) -> Column:
-    """The temperatures of the city's days from which a year leads to this one, by their calendar ``slot``."""
-    frame = (
-        Window.partitionBy("city_code")
-        .orderBy("slot")
-        .rangeBetween(-SLOTS_PER_YEAR, -SLOTS_PER_YEAR + int(leap_day_counts))
-    )
-    return F.collect_list(F.struct(*[F.col(name).alias(f"{name}_ly") for name in _COMPARED])).over(frame)
-
-
 def daily_enriched(silver: DataFrame, run_date: date, leap_day_counts: bool = True) -> DataFrame:
     """Daily values with rolling means and the change from the same day last year, rounded to tenths.
 
@@ -71,10 +70,11 @@ def daily_enriched(silver: DataFrame, run_date: date, leap_day_counts: bool = Tr
     Last year's values come from the same sorted pass as the rolling means, so the plan has one
     scan, two shuffles and no join.
     """
+    as_last_year = F.struct(*[F.col(name).alias(f"{name}_ly") for name in _COMPARED])
+    year_ago = F.collect_list(as_last_year).over(a_year_ago(leap_day_counts))
     enriched = (
-        daily_rollup(silver)
-        .withColumn("slot", calendar_slot("date"))
-        .withColumns({**rolling_means(order="slot"), "year_ago": _days_a_year_ago(leap_day_counts)})
+        with_calendar_slot(daily_rollup(silver))
+        .withColumns({**rolling_means(order="slot"), "year_ago": year_ago})
         .select("*", F.inline_outer("year_ago"))
         .withColumns({f"{name}_yoy_pct": percent_change(F.col(name), F.col(f"{name}_ly")) for name in _COMPARED})
     )
@@ -96,15 +96,15 @@ def city_averages(silver: DataFrame, run_date: date) -> DataFrame:
     return rounded(averages, KPI_NAMES.values()).withColumn("run_date", F.lit(run_date))
 
 
-def finish_months(month_totals: DataFrame) -> DataFrame:
+def finish_months(totals: DataFrame) -> DataFrame:
     """Add the rounded KPIs to totals whose ``month`` is a date, and spell that month as ``YYYY-MM``."""
-    valued = month_totals.withColumn("month", month_key(F.col("month"))).select("*", *monthly_values())
+    valued = totals.withColumn("month", month_key(F.col("month"))).select("*", *monthly_values())
     return rounded(valued, MONTHLY_MEASURES)
 
 
 def monthly_kpis(silver: DataFrame, run_date: date) -> DataFrame:
     """Mean temperatures and total precipitation per city and month. A day weighs as often as silver holds it."""
-    months = finish_months(totals(silver, "city_code", month_start("date").alias("month")))
+    months = finish_months(month_totals(silver))
     return months.select(*CITY_MONTH, *MONTHLY_MEASURES, F.lit(run_date).alias("run_date"))
 
 
@@ -118,10 +118,10 @@ def monthly_kpis_as_of(silver: DataFrame, run_dates: Sequence[date]) -> DataFram
     first_seen = F.coalesce(*[F.when(F.col("run_folder") <= cutoff, cutoff) for cutoff in cutoffs])
     visible = silver.where(F.col("run_folder") <= cutoffs[-1])
     months = (
-        totals(visible, "city_code", month_start("date").alias("month"), first_seen.alias("first_seen"))
+        month_totals(visible, first_seen.alias("first_seen"))
         .withColumn("run_date", F.explode(F.array(*cutoffs)))
         .where(F.col("run_date") >= F.col("first_seen"))
         .groupBy("run_date", *CITY_MONTH)
-        .agg(*combined())
+        .agg(*combined(MONTH_TOTALS))
     )
     return finish_months(months).select("run_date", *CITY_MONTH, "n_rows", *MONTHLY_MEASURES)

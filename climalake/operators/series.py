@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from climalake.functions.dates import SLOTS_PER_YEAR, calendar_slot
 from climalake.operators.columns import any_null
 from climalake.schemas import CITY_DAY
 
@@ -42,6 +43,17 @@ def calendar_days(first: int, last: int) -> WindowSpec:
     return Window.partitionBy("city_code").orderBy("day_number").rangeBetween(first, last)
 
 
+def with_calendar_slot(days: DataFrame) -> DataFrame:
+    """Add the column that :func:`a_year_ago` orders by."""
+    return days.withColumn("slot", calendar_slot("date"))
+
+
+def a_year_ago(leap_day_counts: bool = False) -> WindowSpec:
+    """The same day of last year. If the leap day counts, the frame of 28 February holds last year's 29th too."""
+    by_slot = Window.partitionBy("city_code").orderBy("slot")
+    return by_slot.rangeBetween(-SLOTS_PER_YEAR, -SLOTS_PER_YEAR + int(leap_day_counts))
+
+
 def stretch_id(keys: Sequence[str]) -> Column:
     """A number that is the same for a key's rows exactly as long as their dates are consecutive."""
     return F.unix_date("date") - F.row_number().over(Window.partitionBy(*keys).orderBy("date"))

@@ -38,11 +38,6 @@ def first_values(names: Sequence[str], order: Sequence[Column]) -> Column:
     return F.min(F.struct(*[key.alias(f"_order_{index}") for index, key in enumerate(order)], *names))
 
 
-def count_runs() -> Column:
-    """An aggregate: the number of distinct runs. There is one run a day at most, so the set stays small."""
-    return F.size(F.collect_set("run_folder")).cast("long")
-
-
 def keyed_rows(silver: DataFrame) -> DataFrame:
     """The rows that have both a city and a day, with NaN as null."""
     return without_nan(silver.where(~any_null(CITY_DAY)))
@@ -67,7 +62,8 @@ def compact(silver: DataFrame) -> DataFrame:
             first_values(MEASURES, newest_first(silver)).alias("newest"),
             F.min("run_folder").alias("first_run"),
             F.max("run_folder").alias("last_run"),
-            count_runs().alias("n_runs"),
+            # There is one run a day at most, so the set stays small.
+            F.size(F.collect_set("run_folder")).cast("long").alias("n_runs"),
         )
         .select(*CITY_DAY, *[f"newest.{name}" for name in MEASURES], "first_run", "last_run", "n_runs")
     )

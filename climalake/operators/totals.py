@@ -2,17 +2,21 @@
 
 Totals are counts, sums and extremes, so those of two sets of rows combine into the totals of both.
 A full build, a refresh with one run and a stream therefore all share one definition of gold.
+
+All rows that have a date count, repeats included. Null and NaN are skipped; the null city is a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from climalake.functions.dates import month_start
 from climalake.operators.columns import without_nan
-from climalake.schemas import DOUBLE, LONG, MEASURES, MONTHLY_MEASURES
+from climalake.schemas import CITY_DAY, DOUBLE, LONG, MEASURES, MONTHLY_MEASURES
 
 DAILY_MEASURES = ("temp_max", "temp_min", "temp_avg", "temp_range", "precip_mm")
 
@@ -26,27 +30,48 @@ COMBINERS: dict[str, Callable[[str], Column]] = {
     **{f"sum_{name}": F.sum for name in MEASURES},
     **{f"n_{name}": F.sum for name in _AVERAGED},
 }
-TOTAL_TYPES = {name: LONG if name.startswith("n_") else DOUBLE for name in COMBINERS}
 
+# The totals that a day's values follow from, and those that a month's do.
+_SHARED_TOTALS = ("n_rows", "sum_precip_mm", "sum_temp_avg", "n_temp_avg")
+DAY_TOTALS = (*_SHARED_TOTALS, "highest_max", "lowest_min", "sum_temp_range", "n_temp_range")
+MONTH_TOTALS = (*_SHARED_TOTALS, "sum_temp_max", "n_temp_max", "sum_temp_min", "n_temp_min")
+
+
+def total_types(names: Sequence[str]) -> dict[str, DataType]:
+    return {name: LONG if name.startswith("n_") else DOUBLE for name in names}
+
+
+def _totals(silver: DataFrame, keys: Sequence[Column | str], names: Sequence[str]) -> DataFrame:
+    aggregates = {
+        "n_rows": F.count("*"),
+        "highest_max": F.max("temp_max"),
+        "lowest_min": F.min("temp_min"),
+        **{f"sum_{name}": F.sum(name) for name in MEASURES},
+        **{f"n_{name}": F.count(name) for name in _AVERAGED},
+    }
+    dated = without_nan(silver.where(F.col("date").isNotNull()))
+    return dated.groupBy(*keys).agg(*[aggregates[name].alias(name) for name in names])
 
-def totals(silver: DataFrame, *keys: Column | str) -> DataFrame:
-    """Totals of all rows that have a date, repeats included, skipping null and NaN. A null key is a group."""
-    return (
-        without_nan(silver.where(F.col("date").isNotNull()))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max("temp_max").alias("highest_max"),
-            F.min("temp_min").alias("lowest_min"),
-            *[F.sum(name).alias(f"sum_{name}") for name in MEASURES],
-            *[F.count(name).alias(f"n_{name}") for name in _AVERAGED],
-        )
-    )
 
+def day_totals(silver: DataFrame, *more_keys: Column | str) -> DataFrame:
+    """Totals per city and day."""
+    return _totals(silver, (*CITY_DAY, *more_keys), DAY_TOTALS)
 
-def combined() -> list[Column]:
+
+def month_totals(silver: DataFrame, *more_keys: Column | str) -> DataFrame:
+    """Totals per city and ``month``, which is the month's first day."""
+    return _totals(silver, ("city_code", month_start("date").alias("month"), *more_keys), MONTH_TOTALS)
+
+
+def combined(names: Sequence[str]) -> list[Column]:
     """The aggregates that merge several rows of totals into one."""
-    return [combine(name).alias(name) for name, combine in COMBINERS.items()]
+    return [COMBINERS[name](name).alias(name) for name in names]
+
+
+def add_totals(some: DataFrame, more: DataFrame) -> DataFrame:
+    """The totals of both frames together. Their other columns are the keys."""
+    keys = [name for name in some.columns if name not in COMBINERS]
+    return some.unionByName(more).groupBy(*keys).agg(*combined([name for name in some.columns if name in COMBINERS]))
 
 
 def _mean(name: str) -> Column:

@@ -44,7 +44,8 @@ def adopt_silver(spark: SparkSession, data_dir: str, pattern: str) -> list[date]
 
     Runs that the lake already has are replaced. Returns the lake's silver runs afterwards.
     """
-    found = spark.read.format("binaryFile").load(pattern).select(run_of_path(F.col("path")).alias("run_folder"), "content")
+    contents = spark.read.format("binaryFile").load(pattern)
+    found = contents.select(run_of_path(F.col("path")).alias("run_folder"), "content")
     if not found.where(F.col("run_folder").isNull()).isEmpty():
         raise ValueError(f"some files of {pattern} lie in no folder that is named by a run date")
     silver = Lake(spark, data_dir).silver

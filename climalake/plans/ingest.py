@@ -51,9 +51,8 @@ def ingest_raw(
 ) -> IngestReport:
     """Fetch the days before ``run_date`` (today by default) for every location and land them, all or nothing.
 
-    The answers go to shared storage first, so the service is asked once however often they are
-    read. Only if every request has a good answer is the run's raw folder replaced; otherwise it
-    stays as it is and :class:`FetchFailed` is raised.
+    The outcomes go to shared storage first. Only if every request has a good answer is the run's
+    raw folder replaced; otherwise it stays as it is and :class:`FetchFailed` is raised.
     """
     run_date = run_date or date.today()
     locations = default_locations(spark) if locations is None else locations

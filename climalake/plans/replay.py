@@ -7,20 +7,19 @@ pass instead of building gold once per run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalake import schemas
-from climalake.functions.dates import month_start
 from climalake.operators.columns import rounded
 from climalake.operators.gold import KPI_NAMES, finish_months
 from climalake.operators.keyed import OnConflict, first_per_key
 from climalake.operators.snapshots import keyed_rows
-from climalake.operators.totals import COMBINERS, DAILY_MEASURES, daily_values, totals
+from climalake.operators.totals import COMBINERS, DAILY_MEASURES, DAY_TOTALS, daily_values, day_totals, month_totals
 from climalake.plans.load import LOADED_SILVER_COLUMNS, load_rows
 from climalake.schemas import CITY_DAY, CITY_MONTH
 from climalake.session import concurrently
@@ -28,23 +27,22 @@ from climalake.sources.lake import ParquetRuns
 from climalake.sources.warehouse import Warehouse
 
 
-def _run_totals(silver: DataFrame, time: Column | str) -> DataFrame:
-    return totals(keyed_rows(silver), "city_code", time, F.col("run_folder").alias("run_date"))
+def _by_run(totals: Callable[..., DataFrame], silver: DataFrame) -> DataFrame:
+    return totals(keyed_rows(silver), F.col("run_folder").alias("run_date"))
 
 
-def _finish_days(day_totals: DataFrame) -> DataFrame:
-    return rounded(day_totals.select("*", *daily_values()), DAILY_MEASURES)
+def _finish_days(totals: DataFrame) -> DataFrame:
+    return rounded(totals.select("*", *daily_values()), DAILY_MEASURES)
 
 
 def first_published_days(silver: DataFrame) -> DataFrame:
     """Each city-day's gold values in the first run that had it."""
-    return _finish_days(first_per_key(_run_totals(silver, "date"), CITY_DAY, ["run_date"]))
+    return _finish_days(first_per_key(_by_run(day_totals, silver), CITY_DAY, ["run_date"]))
 
 
 def first_published_months(silver: DataFrame) -> DataFrame:
     """Each city-month's KPIs in the first run that had any of its days."""
-    by_run = _run_totals(silver, month_start("date").alias("month"))
-    return finish_months(first_per_key(by_run, CITY_MONTH, ["run_date"]))
+    return finish_months(first_per_key(_by_run(month_totals, silver), CITY_MONTH, ["run_date"]))
 
 
 def oldest_day_by_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:
@@ -52,7 +50,7 @@ def oldest_day_by_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:
 
     Every run so far that holds that day has it as its own oldest, so only those days are needed.
     """
-    own_oldest = first_per_key(_run_totals(silver, "date"), ("city_code", "run_date"), ["date"])
+    own_oldest = first_per_key(_by_run(day_totals, silver), ("city_code", "run_date"), ["date"])
     city_so_far = Window.partitionBy("city_code").orderBy("run_date")
     day_so_far = Window.partitionBy(*CITY_DAY).orderBy("run_date")
     stages = (
@@ -62,7 +60,7 @@ def oldest_day_by_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:
             "city_code",
             F.col("run_date").alias("since"),
             F.lead("run_date").over(city_so_far).alias("until"),
-            *[combine(name).over(day_so_far).alias(name) for name, combine in COMBINERS.items()],
+            *[COMBINERS[name](name).over(day_so_far).alias(name) for name in DAY_TOTALS],
         )
     )
     covered = F.filter(

@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType
 from climalake.operators.columns import any_null
 from climalake.operators.keyed import OnConflict
 from climalake.operators.requests import DAYS_BACK, lookback_range
+from climalake.operators.series import earlier_days, whole_series
 from climalake.operators.snapshots import current_days, keyed_rows
 from climalake.schemas import CITY_DAY, DATE, LONG, OBSERVED, TableSpec, struct
 from climalake.sources.warehouse import ParquetTable
@@ -37,16 +38,14 @@ def missing_day_requests(
     days = current_days(silver.where(F.col("date") <= last_fetched))
     # The run date stands in as a complete day that closes each listed city's last hole.
     ends = locations.select("city_code").distinct().select("city_code", F.lit(run_date), F.lit(True))
-    city = Window.partitionBy("city_code").orderBy("date")
-    whole_city = city.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_complete = F.max(F.when(F.col("complete"), F.col("date"))).over(city.rowsBetween(Window.unboundedPreceding, -1))
-    first_expected = F.least(F.min("date").over(whole_city), F.lit(first_fetched))
+    last_complete = F.max(F.when(F.col("complete"), F.col("date"))).over(earlier_days())
+    first_expected = F.least(F.min("date").over(whole_series()), F.lit(first_fetched))
     return (
         days.select(*CITY_DAY, (~any_null(OBSERVED)).alias("complete"))
         .union(ends)
         .withColumns(
             {
-                "listed": F.max("date").over(whole_city) == run_date,
+                "listed": F.max("date").over(whole_series()) == run_date,
                 "start_date": F.coalesce(F.date_add(last_complete, 1), first_expected),
             }
         )

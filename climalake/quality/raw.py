@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climalake.functions.dates import parse_day
-from climalake.functions.payloads import array_lengths, complete_days, length_or_zero, payload_fields
+from climalake.functions.measures import round_tenths
+from climalake.functions.payloads import array_lengths, complete_days, length_or_zero, payload_fields, zip_days
+from climalake.operators.columns import any_of
 from climalake.operators.flatten import payload_count, row_count, unnest_payloads, with_envelope
 from climalake.schemas import DAILY_VARIABLES, PAYLOAD, TEXT
+from climalake.sources.lake import ParquetRuns
+from climalake.sources.scratch import materialize
 
 _PAYLOAD_KEY = ("file_id", "position", "run_folder")
 _SITE_FIELDS = ("latitude", "longitude", "elevation", "timezone", "utc_offset_seconds")
 
+# Units other than °C and mm: the unit, its value at metric zero, and the metric size of one step.
+_FOREIGN_UNITS = (("°F", 32, 5 / 9), ("inch", 0, 25.4))
 
-def audit_files(documents: DataFrame) -> DataFrame:
+
+def audit_files(documents: DataFrame, quarantine: ParquetRuns) -> DataFrame:
     """One row per document: its state, its payloads and rows, a wrong run date, and the file that it repeats.
 
-    Copies within a run are found by their SHA-256 digest, so the text is never shuffled.
+    Unreadable documents go to ``quarantine`` with their text. Every text is read once and never
+    shuffled: copies within a run are found by their SHA-256 digest.
     """
-    digested = documents.withColumn("digest", F.sha2("content", 256))
-    originals = digested.groupBy("run_folder", "digest").agg(F.min("file_id").alias("original"))
     readable = F.col("envelope").isNotNull()
     right_date = F.col("envelope.run_date").eqNullSafe(F.col("run_folder").cast("string"))
     findings = {
@@ -29,17 +35,22 @@ def audit_files(documents: DataFrame) -> DataFrame:
         "n_rows": row_count(),
         "wrong_run_date": F.when(readable, ~right_date),
     }
-    return (
-        with_envelope(digested)
-        .withColumns(findings)
-        .join(originals, ["run_folder", "digest"])
-        .select("file_id", "run_folder", *findings, F.nullif("original", "file_id").alias("copy_of"))
+    inspected = materialize(
+        with_envelope(documents)
+        .withColumns({**findings, "digest": F.sha2("content", 256), "content": F.when(~readable, F.col("content"))})
+        .drop("envelope")
+    )
+    quarantine.replace_runs(inspected.where("state = 'unreadable'").select("file_id", "content", "run_folder"))
+    originals = inspected.groupBy("run_folder", "digest").agg(F.min("file_id").alias("original"))
+    return inspected.join(originals, ["run_folder", "digest"]).select(
+        "file_id", "run_folder", *findings, F.nullif("original", "file_id").alias("copy_of")
     )
 
 
 def payload_metadata(documents: DataFrame) -> DataFrame:
     """Each payload's grid position, elevation, time zone and units, and the fields that the schema does not know."""
     text = F.col("payload")
+    # Without an option, Spark would split this into one parse per field.
     fields = F.from_json(text, payload_fields("_city_code", *_SITE_FIELDS, "daily_units"), {"mode": "PERMISSIVE"})
     unknown = F.array_except(F.json_object_keys(text), F.lit(PAYLOAD.names))
     units = F.col("fields.daily_units")
@@ -73,3 +84,31 @@ def payload_defects(documents: DataFrame) -> DataFrame:
         )
         .where("city_code IS NULL OR days_kept = 0 OR days_lost > 0 OR bad_dates > 0")
     )
+
+
+def unit_corrections(documents: DataFrame) -> DataFrame:
+    """The days of payloads in Fahrenheit or inches, as sent and in °C and mm.
+
+    Cleaning takes numbers as they come, so these are the silver rows that distort gold, with the
+    values that they should have had.
+    """
+    day = F.col("day")
+    units = {name: F.col("payload.daily_units")[variable] for name, variable in DAILY_VARIABLES.items()}
+    sent = {name: day[variable] for name, variable in DAILY_VARIABLES.items()}
+
+    def metric(name: str) -> Column:
+        converted = (F.when(units[name] == unit, (sent[name] - zero) * scale) for unit, zero, scale in _FOREIGN_UNITS)
+        return round_tenths(F.coalesce(*converted, sent[name]))
+
+    return (
+        unnest_payloads(with_envelope(documents, payload_fields("_city_code", "daily_units", "daily")))
+        .where(any_of(stated.isin([unit for unit, _, _ in _FOREIGN_UNITS]) for stated in units.values()))
+        .withColumn("day", F.explode(zip_days(F.col("payload.daily"))))
+        .select(
+            *_PAYLOAD_KEY,
+            F.col("payload._city_code").alias("city_code"),
+            parse_day(day["time"]).alias("date"),
+            *[value.alias(f"sent_{name}") for name, value in sent.items()],
+            *[metric(name).alias(name) for name in sent],
+        )
+    )

@@ -18,8 +18,8 @@ DRIFT_TOLERANCE = 0.05
 def revision_history(silver: DataFrame) -> DataFrame:
     """Every version of each city-day's values, valid from the run that brought it to the run that changed it."""
     # A day has one snapshot per run at most, which bounds these windows.
-    day = Window.partitionBy(*CITY_DAY)
-    by_run = day.orderBy("run_folder")
+    by_run = Window.partitionBy(*CITY_DAY).orderBy("run_folder")
+    all_runs = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*OBSERVED)
     return (
         run_snapshots(silver)
@@ -27,7 +27,7 @@ def revision_history(silver: DataFrame) -> DataFrame:
             {
                 "opens": ~values.eqNullSafe(F.lag(values).over(by_run)),
                 "snapshot": F.row_number().over(by_run),
-                "snapshots": F.count("*").over(by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "snapshots": F.count("*").over(all_runs),
             }
         )
         .where("opens")

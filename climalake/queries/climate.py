@@ -104,6 +104,11 @@ def homogenize_series(spark: SparkSession, archive_dir: str) -> DataFrame:
     return homogeneity.homogenize(read_days(spark, archive_dir), read_locations(spark, archive_dir))
 
 
+def homogenized_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Compare each city's raw temperature trend with its trend once site moves are corrected."""
+    return homogeneity.homogenized_trend(read_days(spark, archive_dir), read_locations(spark, archive_dir))
+
+
 def temperature_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Fit each city's long-term temperature trend apart from its seasonal cycle."""
     return trends.temperature_trend(read_days(spark, archive_dir))

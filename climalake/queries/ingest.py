@@ -12,7 +12,7 @@ from climalake.operators.requests import plan_requests
 from climalake.plans import ingest
 from climalake.queries.inputs import FETCH_RUN, FOLLOWING_RUN, read_locations
 from climalake.sources.archive import Archive
-from climalake.sources.service import SERVICE_URL, HttpService, LoggedService, Service
+from climalake.sources.service import SERVICE_URL, HttpClient, HttpService, LoggedService, Service
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def ingest_raw_outage(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def ingest_live(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Fetch today's run from the remote service over HTTP, and give the days fetched or the fault per location."""
-    service = HttpService(spark.conf.get(SERVICE_URL_SETTING, SERVICE_URL))
+    service = HttpService(HttpClient(spark.conf.get(SERVICE_URL_SETTING, SERVICE_URL)))
     return _try_run(Archive(spark, archive_dir), None, service).drop("response_id")
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climalake.plans.silver import decode, unreadable
 from climalake.quality import coverage, raw, revisions, silver
 from climalake.queries.inputs import GOLD_RUN, read_locations, read_raw_files, read_silver
 from climalake.sources.archive import Archive
@@ -14,9 +13,7 @@ from climalake.sources.scratch import scratch_folder
 
 def raw_file_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Account for every landed file, and quarantine the unreadable ones with their text."""
-    documents = read_raw_files(spark, archive_dir)
-    Lake(spark, scratch_folder(spark)).quarantine.replace_runs(unreadable(decode(documents)))
-    return raw.audit_files(documents)
+    return raw.audit_files(read_raw_files(spark, archive_dir), Lake(spark, scratch_folder(spark)).quarantine)
 
 
 def payload_metadata(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -29,6 +26,11 @@ def payload_defects(spark: SparkSession, archive_dir: str) -> DataFrame:
     return raw.payload_defects(read_raw_files(spark, archive_dir))
 
 
+def unit_corrections(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the days that were delivered in Fahrenheit or inches, with their values in °C and mm."""
+    return raw.unit_corrections(read_raw_files(spark, archive_dir))
+
+
 def check_constraints(spark: SparkSession, archive_dir: str) -> DataFrame:
     """List the null and repeated keys of each silver run before anything is loaded."""
     return silver.key_violations(read_silver(spark, archive_dir))

@@ -11,6 +11,7 @@ from climalake.queries.inputs import read_silver
 from climalake.schemas import DATE, SILVER, SILVER_COLUMNS, struct
 from climalake.session import small_frame
 from climalake.sources.archive import Archive
+from climalake.sources.lake import Lake
 from climalake.sources.previews import read_previews, write_run_previews
 from climalake.sources.scratch import scratch_folder
 
@@ -46,12 +47,11 @@ def rerun_silver(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def csv_previews(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Write the first 200 rows of every silver run as CSV, and give the previews as read back."""
-    archive = Archive(spark, archive_dir)
-    previews = archive.restore()[0].previews("silver")
-    write_run_previews(archive.read("silver_history"), SILVER_COLUMNS, previews)
+    previews = Lake(spark, scratch_folder(spark)).previews("silver")
+    write_run_previews(read_silver(spark, archive_dir), SILVER_COLUMNS, previews)
     return read_previews(previews, SILVER)
 
 
 def compact_silver(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Store one row per city and day with its newest values and the runs that held it."""
-    return silver.compact_silver(read_silver(spark, archive_dir), f"{scratch_folder(spark)}/compacted")
+    return silver.compact_silver(Lake(spark, scratch_folder(spark)), read_silver(spark, archive_dir))

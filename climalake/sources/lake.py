@@ -6,6 +6,7 @@
     silver/run_folder=<day>/               Parquet
     gold/<output>/run_folder=<day>/        Parquet: daily_enriched, daily_kpis, monthly_kpis
     previews/<dataset>/run_folder=<day>/   one CSV file
+    compacted/                             Parquet, one row per city and day
     quarantine/run_folder=<day>/           unreadable raw documents
     rejected/<table>/run_folder=<day>/     rows that a load set aside
 
@@ -16,12 +17,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from climalake.functions.dates import run_of_path
 from climalake.functions.payloads import on_one_line
@@ -30,30 +33,41 @@ from climalake.session import small_frame
 from climalake.sources import files
 
 _RUN_FOLDER = re.compile(r"/(?:run_folder=)?(\d{4}-\d{2}-\d{2})$")
-_PARQUET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_PARQUET_ONLY = {"pathGlobFilter": "*.parquet"}
+_AT_ANY_DEPTH = {"recursiveFileLookup": "true"}
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add ``run_folder`` from the path. Rows that do not say where they stand in their run stand in file order."""
+    """Add each row's run and its place in it. Rows that do not state their place stand in file order."""
+    run = F.col("run_folder") if "run_folder" in rows.columns else run_of_path(F.col("_metadata.file_path"))
     stored_file, stored_row = (F.col(name) if name in rows.columns else F.lit(None) for name in ("file_id", "row_id"))
     return rows.withColumns(
         {
-            "run_folder": run_of_path(F.col("_metadata.file_path")),
+            "run_folder": run.cast("date"),
             "file_id": F.when(stored_row.isNull(), F.col("_metadata.file_name")).otherwise(stored_file),
             "row_id": F.coalesce(stored_row, F.col("_metadata.row_index")),
         }
     )
 
 
+def _scan(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Read runs as partitions where their folders allow it; cutting the run out of every row's path costs more."""
+    reader = reader.options(**_PARQUET_ONLY)
+    root, *others = {path.rpartition("/run_folder=")[0] for path in paths} or {""}
+    if root and not others:
+        # Partition discovery refuses folders of different depth, as when only some runs were streamed.
+        with suppress(SparkRuntimeException):
+            return _with_origin(reader.option("basePath", root).parquet(*paths)).drop("batch")
+    return _with_origin(reader.options(**_AT_ANY_DEPTH).parquet(*paths))
+
+
 def read_run_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
     """Parquet files or folders as one table with each row's origin; None if they hold no file.
 
     Columns are matched by name, and one that a file lacks is null in its rows.
     """
-    if not paths:
-        return None
     try:
-        return _with_origin(spark.read.options(mergeSchema="true", **_PARQUET_FILES).parquet(*paths))
+        return _scan(spark.read.option("mergeSchema", "true"), paths) if paths else None
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -95,6 +109,11 @@ class RunFolders:
         except KeyError as missing:
             raise FileNotFoundError(f"no run {missing.args[0]} in {self.root}") from None
 
+    def _stream_reader(self, max_files_per_batch: int | None) -> DataStreamReader:
+        files.make_folder(self.spark, self.root)
+        reader = self.spark.readStream.options(**_AT_ANY_DEPTH)
+        return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
 
 class RawRuns(RunFolders):
     """Landed JSON. It is read as text, so that a document which does not parse can still be set aside whole."""
@@ -111,7 +130,7 @@ class RawRuns(RunFolders):
     def read(self, runs: Iterable[date] | None = None, multi_line: bool = False) -> DataFrame:
         """One row per document: a line, or with ``multi_line`` a whole file. An empty file is an empty document."""
         folders = self.existing(runs)
-        reader = self.spark.read.option("recursiveFileLookup", "true")
+        reader = self.spark.read.options(**_AT_ANY_DEPTH)
         documents = self._documents(reader.text(list(folders.values()), wholetext=multi_line, lineSep="\n"))
         empty = [(name, run, "") for run, folder in folders.items() for name in files.empty_files(self.spark, folder)]
         if not empty:
@@ -121,11 +140,8 @@ class RawRuns(RunFolders):
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The documents of all runs as their files arrive."""
-        files.make_folder(self.spark, self.root)
-        reader = self.spark.readStream.option("recursiveFileLookup", "true")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._documents(reader.text(self.root, lineSep="\n")).where(F.col("run_folder").isNotNull())
+        lines = self._stream_reader(max_files_per_batch).text(self.root, lineSep="\n")
+        return self._documents(lines).where(F.col("run_folder").isNotNull())
 
     def append(self, documents: DataFrame) -> None:
         """Add documents to the runs that they name in ``run_folder``."""
@@ -174,15 +190,12 @@ class ParquetRuns(RunFolders):
 
 class SilverRuns(ParquetRuns):
     def rows(self, runs: Iterable[date] | None = None) -> DataFrame:
-        """Like :meth:`read`, but always with silver's own schema, for which no file has to be opened."""
-        return _with_origin(self.spark.read.schema(SILVER_FILES).options(**_PARQUET_FILES).parquet(*self.existing(runs).values()))
+        """Like :meth:`read`, but always a frame with silver's own schema, for which no file has to be opened."""
+        return _scan(self.spark.read.schema(SILVER_FILES), list(self.existing(runs).values()))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of all runs as their files arrive."""
-        files.make_folder(self.spark, self.root)
-        reader = self.spark.readStream.schema(SILVER_FILES).options(**_PARQUET_FILES)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = self._stream_reader(max_files_per_batch).schema(SILVER_FILES).options(**_PARQUET_ONLY)
         return _with_origin(reader.parquet(self.root))
 
 

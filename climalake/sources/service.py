@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from climalake.operators.requests import FIRST_ERROR_STATUS, REQUEST_KEY, REQUEST_PARAMETERS
 from climalake.schemas import LOCATIONS, RESPONSES
 from climalake.session import small_frame
+from climalake.sources.scratch import materialize
 
 Service = Callable[[DataFrame], DataFrame]
 Transport = Callable[[str, Mapping[str, Any], float], tuple[int | None, str | None]]
@@ -80,27 +81,22 @@ def _has_days(status: int | None, body: str | None) -> bool:
 
 
 @dataclass(frozen=True)
-class HttpService:
-    """Calls the service from the executors.
+class HttpClient:
+    """How one task calls the service: one request at a time.
 
-    Requests are spread over ``max_connections`` tasks that each make one call at a time. A bad
-    answer is retried after a pause that doubles every time. A task that gets no answer at all to
-    ``outage_after`` requests in a row takes the service to be down and leaves its other requests
+    A bad answer is retried after a pause that doubles every time. A task that gets no answer at all
+    to ``outage_after`` requests in a row takes the service to be down and leaves its other requests
     unanswered: the run cannot land anyway, and each would wait out all of its timeouts.
     """
 
     url: str = SERVICE_URL
-    max_connections: int = 8
     timeout: float = TIMEOUT_SECONDS
     retries: int = RETRIES
     first_pause: float = 0.25
     outage_after: int = 2
     transport: Transport = http_get
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        return requests.repartition(self.max_connections, *REQUEST_KEY).mapInArrow(self._fetch, RESPONSES)
-
-    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(RESPONSES)
         unanswered = 0
         for batch in batches:
@@ -129,3 +125,16 @@ class HttpService:
             }
             if _has_days(status, body):
                 return
+
+
+@dataclass(frozen=True)
+class HttpService:
+    """Calls the service from the executors, in ``max_connections`` tasks and so with no more calls at once."""
+
+    client: HttpClient = HttpClient()
+    max_connections: int = 8
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        spread = requests.repartition(self.max_connections, *REQUEST_KEY)
+        # Stored at once, so that no later action and no lost executor makes a finished task call again.
+        return materialize(spread.mapInArrow(self.client.fetch, RESPONSES))

@@ -26,12 +26,13 @@ from pyspark.sql.types import DataType, StructField, StructType
 from climalake.operators.columns import conform
 from climalake.operators.keyed import OnConflict, absent_rows, matching_rows, upsert
 from climalake.schemas import TableSpec
-from climalake.session import cached, small_frame
+from climalake.session import small_frame
 from climalake.sources import files
 
 _LOAD = re.compile(r"/load=(\d+)(?:-([^/]+))?$")
 _PERIOD = re.compile(r"(.*)/whole=(true|false)/period=([^/]+)$")
 _UNDATED = "undated"
+_SALTS = 8
 
 
 class Table(Protocol):
@@ -93,26 +94,23 @@ class ParquetTable:
         else:
             self.append(absent_rows(rows, self.read_around(rows), keys))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows)
+        self._write(rows, label=label)
 
     def revise(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
         """Store ``combine(stored rows, rows)``, which must give one row for each key of either side.
 
         Only periods in which the two share a key are read in full and rewritten; in all others the
-        rows are added. A load with a ``label`` is applied once, however often it is offered.
+        rows are added. Finding those periods reads the keys of ``rows`` twice more, so cache rows
+        whose keys are costly. A load with a ``label`` is applied once, however often it is offered.
         """
         if label and label in self.labels():
             return
-        live = self._live_folders()
-        if not live or not self.spec.time_key:
-            self._write(combine(self._scan(live), rows), live, label)
-            return
-        with cached(rows):
-            nearby = self._folders_around(rows, live)
-            shared = self._folders_around(matching_rows(self._scan(nearby), rows, self.spec.keys), nearby)
-            self._write(combine(self._scan(shared), rows), shared, label)
+        rewritten = self._folders_around(rows, self._live_folders())
+        if rewritten and self.spec.time_key:
+            rewritten = self._folders_around(matching_rows(self._scan(rewritten), rows, self.spec.keys), rewritten)
+        self._write(combine(self._scan(rewritten), rows), rewritten, label)
 
     def labels(self) -> list[str]:
         """The labels of the finished loads that have one, oldest first."""
@@ -168,8 +166,10 @@ class ParquetTable:
         (
             conform(rows, self.spec.schema)
             .withColumn("period", self._period())
-            # Few files for a small period, and many tasks for a large one.
-            .hint("rebalance", "period")
+            .withColumn("salt", F.pmod(F.xxhash64(*self.spec.keys), _SALTS))
+            # Gathers a period into few files. Adaptive execution splits whatever is still large after salting.
+            .hint("rebalance", "period", "salt")
+            .drop("salt")
             .withColumn("whole", F.col("period").isin(list(whole_periods)))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy("whole", "period")

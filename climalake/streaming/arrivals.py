@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,10 @@ class Inbox:
 
 def in_waves(rows: DataFrame, arrival: str, waves: int) -> list[DataFrame]:
     """All rows, split by a non-null date or time column into consecutive parts of similar size."""
-    moment = F.unix_seconds(F.col(arrival).cast("timestamp"))
     shares = [index / waves for index in range(1, waves)]
-    (cuts,) = rows.agg(F.percentile_approx(moment, shares, 100)).first()
-    wave = sum(((moment > cut).cast("int") for cut in cuts or ()), F.lit(0))
-    return [rows.where(wave == index) for index in range(waves)]
+    (cuts,) = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()
+    ends = [F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts or ()]
+    return [rows.where(~earlier & by_end) for earlier, by_end in pairwise([F.lit(False), *ends, F.lit(True)])]
 
 
 def replay(job: StreamJob, stream: DataFrame, deliver: Callable[[DataFrame], None], waves: list[DataFrame]) -> None:

@@ -62,4 +62,5 @@ class NewestSilver(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         winners = current_days(silver_rows(with_envelope(batch))).select(*SILVER_COLUMNS, "file_id")
         self.table = self.table.with_column("file_id", winners.schema["file_id"].dataType)
-        self.table.revise(winners, lambda stored, incoming: upsert(stored, incoming, CITY_DAY, _supersedes))
+        with cached(winners):
+            self.table.revise(winners, lambda stored, incoming: upsert(stored, incoming, CITY_DAY, _supersedes))

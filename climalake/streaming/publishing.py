@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climalake import schemas
-from climalake.functions.dates import month_start
 from climalake.operators.columns import any_null
 from climalake.operators.flatten import silver_rows
 from climalake.operators.gold import KPI_NAMES, finish_months
-from climalake.operators.keyed import OnConflict, first_per_key, matching_rows
+from climalake.operators.keyed import OnConflict, first_per_key
 from climalake.operators.snapshots import current_days, keyed_rows
-from climalake.operators.totals import combined
+from climalake.operators.totals import MONTH_TOTALS, add_totals, month_totals, total_types
 from climalake.plans.refresh import DailyGold
 from climalake.plans.silver import decode
-from climalake.schemas import CITY_DAY, CITY_MONTH, TableSpec
+from climalake.schemas import CITY_DAY, CITY_MONTH, DATE, TEXT, TableSpec, struct
 from climalake.session import cached, concurrently
 from climalake.sources.lake import Lake
-from climalake.sources.warehouse import Warehouse
+from climalake.sources.warehouse import ParquetTable, Warehouse
 from climalake.streaming.cleaning import add_to_silver
 from climalake.streaming.job import StreamJob, batch_label
 
+_MONTHLY_GOLD = TableSpec(
+    "monthly_gold",
+    struct(city_code=TEXT, month=DATE, **total_types(MONTH_TOTALS)),
+    keys=CITY_MONTH,
+    time_key="month",
+    period="year",
+)
+
 
 class IncrementalPublish(StreamJob):
     """After each batch of raw files, adds to silver, refreshes gold and upserts the four warehouse tables.
@@ -37,7 +43,8 @@ class IncrementalPublish(StreamJob):
     def __init__(self, lake: Lake, warehouse: Warehouse) -> None:
         super().__init__(lake.spark, f"{lake.root}/streams/publish")
         self.lake = lake
-        self.gold = DailyGold(lake.spark, f"{self.folder}/daily_gold")
+        self.days = DailyGold(lake.spark, f"{self.folder}/daily_gold")
+        self.months = ParquetTable.open(lake.spark, f"{self.folder}/monthly_gold", _MONTHLY_GOLD)
         self.tables = {spec.name: warehouse.table(spec) for spec in schemas.WAREHOUSE_TABLES}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,30 +58,35 @@ class IncrementalPublish(StreamJob):
                     self.spark,
                     lambda: rejected.add_batch(rows.where(any_null(CITY_DAY)), batch_id),
                     lambda: self._publish_silver(touched, min(runs)),
-                    lambda: self._publish_gold(rows, touched, batch_id),
+                    lambda: self._publish_days(rows, touched, batch_label(batch_id)),
+                    lambda: self._publish_months(rows, batch_label(batch_id)),
                 )
 
     def _upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        self.tables[spec.name].merge(rows.select(*spec.columns), OnConflict.UPDATE)
+        with cached(rows.select(*spec.columns)) as incoming:
+            self.tables[spec.name].merge(incoming, OnConflict.UPDATE)
 
     def _publish_silver(self, touched: DataFrame, earliest_run: date) -> None:
         """A touched day's newest row lies in one of the batch's runs or in a later one."""
         silver = self.lake.silver.rows(run for run in self.lake.silver.runs() if run >= earliest_run)
         self._upsert(schemas.SILVER_TABLE, current_days(silver).join(touched, list(CITY_DAY), "left_semi"))
 
-    def _publish_gold(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        self.gold.add(rows, batch_label(batch_id))
-        month = month_start("date").alias("month")
-        nearby = self.gold.table.read_around(touched).select("*", month)
-        months = matching_rows(nearby, touched.select("city_code", month).distinct(), CITY_MONTH)
-        oldest_days = first_per_key(self.gold.read(), ["city_code"], ["date"]).withColumnsRenamed(KPI_NAMES)
-        published = (
-            (schemas.DAILY_TABLE, matching_rows(nearby, touched, CITY_DAY)),
-            (schemas.MONTHLY_KPIS_TABLE, finish_months(months.groupBy(*CITY_MONTH).agg(*combined()))),
-            (schemas.DAILY_KPIS_TABLE, oldest_days.join(touched.select("city_code").distinct(), "city_code")),
-        )
-        run_date = F.lit(self.lake.silver.latest_run())
+    def _publish_gold(self, spec: TableSpec, rows: DataFrame) -> None:
+        self._upsert(spec, rows.withColumn("run_date", F.lit(self.lake.silver.latest_run())))
+
+    def _publish_days(self, rows: DataFrame, touched: DataFrame, label: str) -> None:
+        self.days.add(rows, label)
+        revised = self.days.table.read_around(touched).join(touched, list(CITY_DAY), "left_semi")
+        oldest = first_per_key(self.days.read(), ["city_code"], ["date"]).withColumnsRenamed(KPI_NAMES)
+        kpis = oldest.join(touched.select("city_code").distinct(), "city_code")
         concurrently(
             self.spark,
-            *[partial(self._upsert, spec, frame.withColumn("run_date", run_date)) for spec, frame in published],
+            lambda: self._publish_gold(schemas.DAILY_TABLE, revised),
+            lambda: self._publish_gold(schemas.DAILY_KPIS_TABLE, kpis),
         )
+
+    def _publish_months(self, rows: DataFrame, label: str) -> None:
+        with cached(month_totals(keyed_rows(rows))) as arrived:
+            self.months.revise(arrived, add_totals, label)
+            revised = self.months.read_around(arrived).join(arrived, list(CITY_MONTH), "left_semi")
+            self._publish_gold(schemas.MONTHLY_KPIS_TABLE, finish_months(revised))

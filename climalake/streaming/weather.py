@@ -10,7 +10,7 @@ from climalake.operators.columns import any_of, conform, rounded
 from climalake.operators.gold import LONGEST_FRAME, ROLLING_MEANS
 from climalake.operators.keyed import OnConflict, first_per_key, top_per_key
 from climalake.operators.snapshots import current_days, earliest_first, keyed_rows
-from climalake.operators.totals import DAILY_MEASURES, TOTAL_TYPES, combined, daily_values, totals
+from climalake.operators.totals import DAILY_MEASURES, DAY_TOTALS, add_totals, daily_values, day_totals, total_types
 from climalake.schemas import CITY_DAY, DATE, DOUBLE, LONG, OBSERVED, TEXT, TableSpec, doubles, struct
 from climalake.session import cached
 from climalake.sources.warehouse import ParquetTable
@@ -21,7 +21,12 @@ HEAT_ALERT = 35.0
 COLD_ALERT = -10.0
 RAIN_ALERT = 30.0
 
-_DAY_TOTALS = TableSpec("day_totals", struct(city_code=TEXT, date=DATE, **TOTAL_TYPES), CITY_DAY, time_key="date")
+_ROLLUP = TableSpec(
+    "day_totals",
+    struct(city_code=TEXT, date=DATE, **total_types(DAY_TOTALS)),
+    keys=CITY_DAY,
+    time_key="date",
+)
 
 _RECENT_DAY = struct(date=DATE, run_folder=DATE, file_id=TEXT, row_id=LONG, **doubles(*OBSERVED))
 _BOARD = TableSpec(
@@ -43,14 +48,10 @@ class DailyRollup(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = ParquetTable.open(spark, folder, _DAY_TOTALS)
+        self.table = ParquetTable.open(spark, folder, _ROLLUP)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.revise(totals(batch, *CITY_DAY), self._add, batch_label(batch_id))
-
-    @staticmethod
-    def _add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived).groupBy(*CITY_DAY).agg(*combined())
+        self.table.revise(day_totals(batch), add_totals, batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return rounded(self.table.read().select(*CITY_DAY, "n_rows", *daily_values()), DAILY_MEASURES)

@@ -61,7 +61,7 @@ def _silver(random: Random) -> list[tuple]:
 
 
 def _raw_files() -> list[tuple]:
-    week = [(str(when), 10.5 + index, 1.0 - index, 0.3 * index) for index, when in enumerate(days_from("2025-02-25", 7))]
+    week = [(str(when), 10.5 + n, 1.0 - n, 0.3 * n) for n, when in enumerate(days_from("2025-02-25", 7))]
     revised = [(when, high + 1, None, rain) for when, high, _, rain in week]
     no_dates = ["2025-02-30", "n/a", None, "2025-3-1", "2025-03-01T00:00", " 2025-03-01", "2025-03-01\n", "20250301"]
     ragged = {"_city_code": "osl", "daily": {**daily_arrays(week), "temperature_2m_min": [1, None], "wind": [3]}}
@@ -99,11 +99,14 @@ def _raw_files() -> list[tuple]:
     files += [
         ("2025-02-20", envelope("2025-02-20")),
         ("2025-03-03", whole),
-        ("2025-03-07", envelope("2025-03-07", payload("POLE", *revised), payload("POLE", *week), payload("OSL", *revised))),
+        (
+            "2025-03-07",
+            envelope("2025-03-07", payload("POLE", *revised), payload("POLE", *week), payload("OSL", *revised)),
+        ),
         ("2025-03-08", "cut off"),
     ]
     # Files with low ids land last.
-    return [(index - 2, day(run), datetime(2025, 3, 11) - timedelta(hours=index), text) for index, (run, text) in enumerate(files)]
+    return [(n - 2, day(run), datetime(2025, 3, 11) - timedelta(hours=n), text) for n, (run, text) in enumerate(files)]
 
 
 def _responses(random: Random, locations: list[tuple]) -> list[tuple]:
@@ -122,8 +125,10 @@ def _responses(random: Random, locations: list[tuple]) -> list[tuple]:
 
     def good() -> tuple:
         calendar = days_from("2025-02-26", random.choice([0, 13, 13, 13]))
-        body = {"daily": daily_arrays((str(when), random.randint(0, 90) / 10, -1.5, None) for when in calendar), "x": {}}
-        return random.choice([200, 399]), json.dumps(body, indent=random.choice([None, 1])) + random.choice(["", "\r\n"])
+        daily = daily_arrays((str(when), random.randint(0, 90) / 10, -1.5, None) for when in calendar)
+        status = random.choice([200, 399])
+        body = json.dumps({"daily": daily, "x": {}}, indent=random.choice([None, 1]))
+        return status, body + random.choice(["", "\r\n"])
 
     calls = []
     for index, (location_id, *_) in enumerate(locations):
@@ -150,9 +155,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         "api_responses": _responses(random, locations),
         "raw_files": _raw_files(),
         "silver_history": _silver(random),
-        "wh_silver": [(*key, 1.0, None, 2.0, 9.9, 0.0, runs[(index + index // 5) % 5]) for index, key in enumerate(stored)],
+        "wh_silver": [(*key, 1.0, None, 2.0, 9.9, 0.0, runs[(n + n // 5) % 5]) for n, key in enumerate(stored)],
         "wh_daily": [(old, *key, 1.0, None, 2.0, 9.9, None) for key in (*stored, ("NO VALUES", day("2025-01-01")))],
-        "wh_monthly_kpis": [(old, city, month, None, 1.0, 2.0, 3.0) for city in ("OSL ", "GONE") for month in ("2025-02", "2019-01")],
+        "wh_monthly_kpis": [
+            (old, city, month, None, 1.0, 2.0, 3.0) for city in ("OSL ", "GONE") for month in ("2025-02", "2019-01")
+        ],
         "wh_daily_kpis": [(run, "OSL", 1.0, None, 2.0) for run in (old, day("2025-03-06"))],
     }
 

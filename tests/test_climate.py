@@ -51,7 +51,8 @@ def test_zones_are_settled_tight_ordered_and_repeatable(spark, medium_archive, d
 )
 def test_there_are_as_many_zones_as_distinct_climates_allow(spark, warmth, zones):
     cities = cities_of(spark, {str(n): np.full(365, value + 0.1) for n, value in enumerate(warmth)})
-    assert_rows(classification.climate_zones(cities), "city_code zone", [(str(n), zone) for n, zone in enumerate(zones)])
+    expected = [(str(n), zone) for n, zone in enumerate(zones)]
+    assert_rows(classification.climate_zones(cities), "city_code zone", expected)
 
 
 def test_components_equal_a_singular_value_decomposition(spark, medium_archive, days):
@@ -89,7 +90,8 @@ def test_coverage_estimates_are_close_to_the_true_counts(spark, medium_archive):
     assert {row.run_folder: row.n_rows for row in estimates} == rows.groupby("run_folder").size().to_dict()
     for row in estimates:
         run, so_far = rows[rows.run_folder == row.run_folder], rows[rows.run_folder <= row.run_folder]
-        exact = [*(len(part.drop_duplicates(["city_code", "date"])) for part in (run, so_far)), so_far.city_code.nunique()]
+        city_days = [len(part.drop_duplicates(["city_code", "date"])) for part in (run, so_far)]
+        exact = [*city_days, so_far.city_code.nunique()]
         assert [row.city_days, row.city_days_so_far, row.cities_so_far] == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -101,7 +103,8 @@ def test_a_new_run_is_summarized_without_reading_the_earlier_ones(spark, lake, t
     # Reading the first run again would now fail.
     for path in tmp_path.glob("*/silver/run_folder=2025-01-02/*.parquet"):
         path.write_bytes(b"made-up damage")
-    lake.silver.append(silver_of(spark, [("2025-01-03", "A", when, 1.0, 1.0, 1.0) for when in days_from("2025-01-01", 2)]))
+    second_run = [("2025-01-03", "A", when, 1.0, 1.0, 1.0) for when in days_from("2025-01-01", 2)]
+    lake.silver.append(silver_of(spark, second_run))
     summaries.add_new_runs(lake.silver.rows())
     assert bag(summaries.coverage()).keys() == {("2025-01-02", 2, 2, 2, 2), ("2025-01-03", 2, 2, 3, 2)}
 
@@ -137,10 +140,24 @@ def test_planted_steps_are_taken_out_of_their_own_city_only(spark):
     observed = {city: values + bias.get(city, 0) for city, values in true.items()}
     places = [(city, 50 + index / 50, 8.0) for index, city in enumerate("ABCDE")] + [("Z", 0.0, 0.0)]
 
-    result = homogeneity.homogenize(cities_of(spark, observed), locations_of(spark, places)).orderBy("date").toPandas()
+    cities, locations = cities_of(spark, observed), locations_of(spark, places)
+    result = homogeneity.homogenize(cities, locations).orderBy("date").toPandas()
     by_city = dict(list(result.groupby("city_code")))
-    assert {city: rows.segment.max() for city, rows in by_city.items()} == {"A": 3, "B": 2, "C": 1, "D": 1, "E": 1, "Z": 1}
+    segments = {city: rows.segment.max() for city, rows in by_city.items()}
+    assert segments == {"A": 3, "B": 2, "C": 1, "D": 1, "E": 1, "Z": 1}
     for city in "AB":
         assert np.abs(by_city[city].homogenized - true[city]).mean() < 0.1
     for city in "CDEZ":
         np.testing.assert_array_equal(by_city[city].homogenized, observed[city])
+
+    true_trends = {row.city_code: row for row in trends.temperature_trend(cities_of(spark, true)).collect()}
+    for row in homogeneity.homogenized_trend(cities, locations).where("city_code != 'Z'").collect():
+        assert row.trend_per_decade == pytest.approx(true_trends[row.city_code].trend_per_decade, abs=0.3)
+        assert (abs(row.bias_per_decade) > 1) == (row.city_code in bias)
+
+
+def test_neighbours_with_unrelated_weather_cause_no_corrections(spark):
+    shocks = pd.DataFrame(np.random.default_rng(3).normal(0, 8, (1500, 8)))
+    weather = {str(city): values.to_numpy() for city, values in shocks.ewm(alpha=0.25).mean().items()}
+    locations = locations_of(spark, [(city, 50.0, 8.0) for city in weather])
+    assert homogeneity.homogenize(cities_of(spark, weather), locations).where("adjustment != 0").isEmpty()

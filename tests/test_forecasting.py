@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,16 +57,22 @@ def test_the_two_week_forecast_beats_the_last_value_and_its_band_holds(spark, me
     assert 0.7 <= scored.actual.between(scored.low, scored.high).mean() <= 0.9
 
 
+def in_order(forecasts):
+    return forecasts.orderBy(*CITY_DAY).toPandas()
+
+
 def with_other_future(days, first_changed):
     changed = F.col("date") >= first_changed
     return days.withColumns({name: F.when(changed, 50 - F.col(name)).otherwise(F.col(name)) for name in MEASURES})
 
 
-@pytest.mark.parametrize(("model", "column"), [(next_day.forecast_maximum, "predicted"), (next_day.forecast_rain, "probability")])
+@pytest.mark.parametrize(
+    ("model", "column"), [(next_day.forecast_maximum, "predicted"), (next_day.forecast_rain, "probability")]
+)
 def test_a_next_day_forecast_ignores_its_own_day_and_later_ones(spark, small_archive, tmp_path, model, column):
     days, cutoff = read_days(spark, small_archive), day("2024-10-01")
     true, altered = (
-        model(history, HOLDOUT_FROM, str(tmp_path / name)).forecasts.where(F.col("date") <= cutoff).orderBy(*CITY_DAY).toPandas()
+        in_order(model(history, HOLDOUT_FROM, str(tmp_path / name)).forecasts.where(F.col("date") <= cutoff))
         for name, history in (("true", days), ("altered", with_other_future(days, cutoff)))
     )
     assert len(true) > 100
@@ -77,7 +82,7 @@ def test_a_next_day_forecast_ignores_its_own_day_and_later_ones(spark, small_arc
 def test_a_seasonal_forecast_ignores_days_after_its_origin(spark, small_archive):
     days = read_days(spark, small_archive)
     true, altered = (
-        seasonal.seasonal_forecast(history, FORECAST_ORIGINS[:1]).orderBy(*CITY_DAY).toPandas()[["predicted", "low", "high"]]
+        in_order(seasonal.seasonal_forecast(history, FORECAST_ORIGINS[:1]))[["predicted", "low", "high"]]
         for history in (days, with_other_future(days, day("2024-09-16")))
     )
     assert len(true) > 50

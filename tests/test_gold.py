@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -88,7 +89,7 @@ def test_gold_is_not_built_without_silver_or_without_a_column(spark, lake):
 
 def test_gold_writes_three_outputs_and_two_previews_for_its_run_only(spark, lake):
     calendar = days_from("2025-01-01", 120)
-    rows = [(run, city, when, 2.0, 1.0, 1.0) for run in ("2025-06-01", RUN) for city in ("b", None, "C") for when in calendar]
+    rows = [(*key, 2.0, 1.0, 1.0) for key in product(("2025-06-01", RUN), ("b", None, "C"), calendar)]
     lake.silver.append(silver_of(spark, rows))
     build_gold(spark, lake.root, day("2025-06-01"))
     earlier = files_under(lake.daily_enriched.folder(day("2025-06-01")))

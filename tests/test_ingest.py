@@ -12,14 +12,14 @@ import pytest
 from climalake.operators.requests import plan_requests
 from climalake.plans.ingest import FetchFailed, ingest_raw
 from climalake.plans.silver import build_silver
-from climalake.sources.service import HttpService, default_locations, http_get
+from climalake.sources.service import HttpClient, HttpService, default_locations, http_get
 from tests.rows import assert_rows, day, files_under, locations_of
 
 RUN = day("2025-02-01")
 
 
-def stand_in(calls_dir: Path, failures=(), pause: float = 0.0):
-    """A transport that notes every call in a file, and gives the made-up ``failures`` before each good answer."""
+def stand_in(calls_dir: Path, failures=(), pause: float = 0.0, max_connections: int = 4) -> HttpService:
+    """A service that notes every call in a file, and gives the made-up ``failures`` before each good answer."""
     calls_dir.mkdir(exist_ok=True)
 
     def transport(url, parameters, timeout):
@@ -30,10 +30,11 @@ def stand_in(calls_dir: Path, failures=(), pause: float = 0.0):
         (calls_dir / f"{prefix}{uuid.uuid4()}").write_text(json.dumps(note))
         if earlier < len(failures):
             return failures[earlier]
-        values = {"temperature_2m_max": [float(parameters["latitude"])], "temperature_2m_min": [0], "precipitation_sum": [0]}
+        high = float(parameters["latitude"])
+        values = {"temperature_2m_max": [high], "temperature_2m_min": [0], "precipitation_sum": [0]}
         return 200, json.dumps({"daily": {"time": [parameters["start_date"]], **values}, "new": {"a": 1}}, indent=2)
 
-    return transport
+    return HttpService(HttpClient(transport=transport, first_pause=0), max_connections)
 
 
 def calls_in(calls_dir: Path) -> list[dict]:
@@ -42,7 +43,7 @@ def calls_in(calls_dir: Path) -> list[dict]:
 
 def test_a_request_carries_its_parameters_and_lands_tagged(spark, lake, tmp_path):
     locations = locations_of(spark, [('B"UE', -34.61, -58.38)])
-    report = ingest_raw(spark, lake.root, RUN, locations, HttpService(transport=stand_in(tmp_path / "calls")))
+    report = ingest_raw(spark, lake.root, RUN, locations, stand_in(tmp_path / "calls"))
 
     (call,) = calls_in(tmp_path / "calls")
     assert call["timeout"] == 30
@@ -65,29 +66,29 @@ def test_a_request_carries_its_parameters_and_lands_tagged(spark, lake, tmp_path
 
 def test_three_bad_answers_are_retried(spark, lake, tmp_path):
     flaky = stand_in(tmp_path / "calls", [(None, None), (429, "slow down"), (200, '{"daily": {}}')])
-    report = ingest_raw(spark, lake.root, RUN, service=HttpService(transport=flaky, first_pause=0))
+    report = ingest_raw(spark, lake.root, RUN, service=flaky)
     assert_rows(report.outcomes, "city_code attempts fault", [(code, 4, None) for code in ("BUE", "SCL", "MAD", "MIA")])
 
 
 def test_a_failed_run_leaves_raw_as_it_was_and_a_good_one_replaces_only_itself(spark, lake, tmp_path):
     for run in (day("2025-01-31"), RUN):
-        ingest_raw(spark, lake.root, run, service=HttpService(transport=stand_in(tmp_path / "good")))
+        ingest_raw(spark, lake.root, run, service=stand_in(tmp_path / "good"))
     before = files_under(lake.raw.root)
 
-    broken = HttpService(transport=stand_in(tmp_path / "bad", [(500, "")] * 4), first_pause=0)
+    broken = stand_in(tmp_path / "bad", [(500, "")] * 4)
     with pytest.raises(FetchFailed) as failure:
         ingest_raw(spark, lake.root, RUN, service=broken)
     assert_rows(failure.value.report.outcomes, "attempts status fault", [(4, 500, "http_error")] * 4)
     assert files_under(lake.raw.root) == before
 
     one_city = locations_of(spark, [("A", 1.0, 1.0)])
-    ingest_raw(spark, lake.root, RUN, one_city, HttpService(transport=stand_in(tmp_path / "good")))
+    ingest_raw(spark, lake.root, RUN, one_city, stand_in(tmp_path / "good"))
     assert_rows(lake.raw.read(), "run_folder", [("2025-01-31",)] * 4 + [("2025-02-01",)])
 
 
 def test_a_silent_service_is_not_waited_for_request_by_request(spark, lake, tmp_path):
     locations = locations_of(spark, [("A", float(n), 0.0) for n in range(20)])
-    silent = HttpService(transport=stand_in(tmp_path / "calls", [(None, None)] * 4), max_connections=1, first_pause=0)
+    silent = stand_in(tmp_path / "calls", [(None, None)] * 4, max_connections=1)
     with pytest.raises(FetchFailed) as failure:
         ingest_raw(spark, lake.root, RUN, locations, silent)
     assert_rows(failure.value.report.outcomes, "fault", [("timeout",)] * 2 + [("no_answer",)] * 18)
@@ -95,7 +96,7 @@ def test_a_silent_service_is_not_waited_for_request_by_request(spark, lake, tmp_
 
 def test_calls_are_limited_made_once_and_landed_in_list_order(spark, lake, tmp_path):
     locations = locations_of(spark, [("SHARED", float(n), 0.0) for n in range(24)])
-    service = HttpService(transport=stand_in(tmp_path / "calls", pause=0.03), max_connections=3)
+    service = stand_in(tmp_path / "calls", pause=0.03, max_connections=3)
     ingest_raw(spark, lake.root, RUN, locations, service).outcomes.count()
 
     calls = calls_in(tmp_path / "calls")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 from climalake import queries
-from climalake.operators import gold
+from climalake.climate import homogeneity
+from climalake.operators import components, gold
 from climalake.operators.requests import plan_requests
+from climalake.plans import adopt
 from climalake.queries.inputs import FETCH_RUN, GOLD_RUN, read_days, read_silver
 from climalake.sources import scratch
 from climalake.sources.archive import Archive
-from climalake.sources.service import LoggedService
+from climalake.sources.service import HttpClient, LoggedService
 
 # The queries that are one plan from scan to result.
 SINGLE_PLAN_QUERIES = """
@@ -43,8 +47,8 @@ def test_no_plan_runs_python_pairs_all_rows_or_uses_a_single_task(spark, small_a
 
 def test_enriched_gold_is_one_scan_two_shuffles_and_one_window(spark, small_archive, plan_of):
     plan = plan_of(gold.daily_enriched(read_silver(spark, small_archive), GOLD_RUN))
-    counts = {node: len(re.findall(rf"- \w*{node} ", plan)) for node in ("FileScan", "Exchange", "Sort", "Window", "Join")}
-    assert counts == {"FileScan": 1, "Exchange": 2, "Sort": 1, "Window": 1, "Join": 0}
+    expected = {"FileScan": 1, "Exchange": 2, "Sort": 1, "Window": 1, "Join": 0}
+    assert {node: len(re.findall(rf"- \w*{node} ", plan)) for node in expected} == expected
     assert "partial_max" in plan
 
 
@@ -62,11 +66,17 @@ def test_only_a_runs_own_answers_are_read_from_the_log(spark, small_archive, pla
     assert "EqualTo(start_date,2025-02-09)" in plan_of(answers, "formatted")
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    tasks = (HttpClient().fetch, components._local_leaders, homogeneity._adjust_city, adopt._typed_rows)
+    load = "import pickle, sys; sys.modules['climalake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.climalake.test.sharedFolder")
     spark.conf.set(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
     try:
-        assert scratch.materialize(spark.range(3).select(F.col("id"))).count() == 3
+        assert scratch.materialize(spark.range(3)).count() == 3
     finally:
         spark.conf.unset(scratch.SHARED_FOLDER_SETTING)
     assert list(tmp_path.glob("climalake-*/rows/*.parquet"))

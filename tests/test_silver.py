@@ -12,7 +12,7 @@ from climalake.plans.adopt import adopt_silver
 from climalake.plans.silver import CleanReport, build_silver, clean_runs, compact_silver
 from climalake.quality.silver import schema_drift
 from climalake.schemas import SILVER, SILVER_COLUMNS
-from climalake.sources.previews import read_previews
+from climalake.sources.previews import read_previews, write_run_previews
 from tests.rows import assert_rows, day, days_from, envelope, files_under, land, payload, silver_of
 
 TWO_DAYS = payload("BUE", ("2025-01-10", 30.0, 20.0, 0.0), ("2025-01-11", 28.0, 18.0, 5.2))
@@ -42,7 +42,8 @@ def test_arrays_stop_at_the_shortest_and_faulty_rows_stay(spark, lake):
     ragged["daily"]["temperature_2m_min"].pop()
     no_rain = payload("NO RAIN", ("2025-01-01", 2.0, 1.0, 0.0))
     del no_rain["daily"]["precipitation_sum"]
-    land(lake.root, "2025-01-15", "a.json", envelope(None, ragged, no_rain, payload(None, ("2025-02-30", None, 1.0, 0.0))))
+    faulty = payload(None, ("2025-02-30", None, 1.0, 0.0))
+    land(lake.root, "2025-01-15", "a.json", envelope(None, ragged, no_rain, faulty))
 
     build_silver(spark, lake.root)
     expected = [("RAGGED", "2025-01-01", 1.5), ("RAGGED", "2025-01-02", 1.5), (None, None, None)]
@@ -76,8 +77,10 @@ def test_unreadable_files_are_quarantined_until_they_are_mended(spark, lake):
     whole = envelope("2025-01-15", TWO_DAYS, TWO_DAYS)
     for name, text in {"good.json": whole, "cut.json": whole[:-30], "blank.json": ""}.items():
         land(lake.root, "2025-01-15", name, text)
-    assert build_silver(spark, lake.root) == CleanReport(day("2025-01-15"), documents=3, unreadable=2, payloads=2, rows=4)
-    assert_rows(spark.read.parquet(lake.quarantine.root), "file_id content", [("cut.json", whole[:-30]), ("blank.json", "")])
+    report = build_silver(spark, lake.root)
+    assert report == CleanReport(day("2025-01-15"), documents=3, unreadable=2, payloads=2, rows=4)
+    quarantined = spark.read.parquet(lake.quarantine.root)
+    assert_rows(quarantined, "file_id content", [("cut.json", whole[:-30]), ("blank.json", "")])
 
     for name in ("cut.json", "blank.json"):
         land(lake.root, "2025-01-15", name, whole)
@@ -99,6 +102,14 @@ def test_the_preview_holds_the_first_rows_in_payload_order(spark, lake):
     assert_rows(read_previews(lake.previews("silver"), SILVER), "position city_code date", expected)
 
 
+def test_any_city_code_survives_its_preview(spark, lake):
+    codes = ['"', '""', '"a', "\\", 'a\\"', " ", "\t", "a\rb", "a\r\nb", "a\n", "#a", "\x00", "\ufeffa", "null", "\\N"]
+    previews = lake.previews("silver")
+    rows = silver_of(spark, [("2025-01-02", code, None, None, None, None) for code in (*codes, "", None)])
+    write_run_previews(rows, SILVER_COLUMNS, previews)
+    assert_rows(read_previews(previews, SILVER), "position city_code", enumerate((*codes, None, None), 1))
+
+
 def test_runs_with_different_columns_are_read_by_name(spark, lake):
     rows = silver_of(spark, [("2025-01-02", "A", "2025-01-01", 9.0, 1.0, 4.0)]).select(*SILVER_COLUMNS)
     lake.silver.replace_run(day("2025-01-02"), rows.select(*reversed(SILVER_COLUMNS)).drop("precip_mm"))
@@ -110,10 +121,29 @@ def test_runs_with_different_columns_are_read_by_name(spark, lake):
     assert_rows(schema_drift(lake.silver.read()), "run_folder missing_columns highest_max highest_precip", expected)
 
 
-def test_compacting_again_replaces_the_table(spark, tmp_path):
+def test_runs_of_every_layout_are_read_together(spark, lake):
+    def row_of(run):
+        return silver_of(spark, [(run, "A", "2025-01-01", 9.0, 1.0, 4.0)])
+
+    writes = {
+        "2025-01-02": lambda rows: lake.silver.add_batch(rows, 7),
+        "2025-01-03": lake.silver.append,
+        "2025-01-04": lambda rows: rows.select(*SILVER_COLUMNS).write.parquet(f"{lake.silver.root}/2025-01-04"),
+    }
+    for count, (run, write) in enumerate(writes.items(), 1):
+        write(row_of(run))
+        for rows in (lake.silver.read(), lake.silver.rows()):
+            assert_rows(rows, "run_folder row_id", [(written, 0) for written in list(writes)[:count]])
+
+    lake.silver.replace_runs(row_of("2025-01-04"))
+    lake.silver.add_batch(row_of("2025-01-03"), 8)
+    assert_rows(lake.silver.rows(), "run_folder", [(run,) for run in (*writes, "2025-01-03")])
+
+
+def test_compacting_again_replaces_the_table(spark, lake):
     rows = [("2025-01-02", "A", "2025-01-01", 9.0, 1.0, 4.0), ("2025-01-03", "A", "2025-01-01", 8.0, 1.0, None)]
-    compact_silver(silver_of(spark, rows[:1]), str(tmp_path / "days"))
-    stored = compact_silver(silver_of(spark, rows), str(tmp_path / "days"))
+    compact_silver(lake, silver_of(spark, rows[:1]))
+    stored = compact_silver(lake, silver_of(spark, rows))
     assert_rows(stored, "temp_max precip_mm first_run last_run n_runs", [(8.0, None, "2025-01-02", "2025-01-03", 2)])
 
 

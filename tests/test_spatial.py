@@ -83,7 +83,8 @@ def test_clusters_equal_a_full_comparison(spark):
     expected = joined_by(range(len(rows)), np.argwhere(linked).tolist())
     assert sorted(map(len, expected))[-3:] == [200, 200, 402]
 
-    frame = small_frame(spark, [(n, *row) for n, row in enumerate(rows)], struct(id=LONG, date=DATE, north=DOUBLE, east=DOUBLE))
+    schema = struct(id=LONG, date=DATE, north=DOUBLE, east=DOUBLE)
+    frame = small_frame(spark, [(n, *row) for n, row in enumerate(rows)], schema)
     clustered = with_cluster(frame.withColumn("place", geo.place(F.col("north"), F.col("east"))), 30_000)
     assert partition(clustered.select("id", "cluster").collect()) == expected
 

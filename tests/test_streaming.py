@@ -22,7 +22,10 @@ from tests.rows import assert_rows, bag, day, silver_of
 
 EXTREME_ROWS = """
 SELECT city_code, date::VARCHAR AS date, kind, row_id, value
-FROM (SELECT *, unnest(['heat', 'cold', 'rain']) AS kind, unnest([temp_max, temp_min, precip_mm]) AS value FROM silver_rows)
+FROM (
+    SELECT *, unnest(['heat', 'cold', 'rain']) AS kind, unnest([temp_max, temp_min, precip_mm]) AS value
+    FROM silver_rows
+)
 WHERE city_code IS NOT NULL AND date IS NOT NULL
   AND CASE kind WHEN 'heat' THEN value >= 35 WHEN 'cold' THEN value <= -10 ELSE value >= 30 END
 """
@@ -103,7 +106,9 @@ def test_a_call_counts_once_however_late_it_is_logged_again(spark, archive, tmp_
     assert_matches(FetchHealth(spark, folder).result(), archive, "stream_fetch_health")
 
 
-@pytest.mark.parametrize(("job", "name"), [(DailyRollup, "stream_daily_rollup"), (CurrentConditions, "stream_current_conditions")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(DailyRollup, "stream_daily_rollup"), (CurrentConditions, "stream_current_conditions")]
+)
 def test_silver_in_any_order_gives_the_batch_result(spark, archive, lake, tmp_path, job, name):
     folder = str(tmp_path / "job")
     feed_roughly(lambda: job(spark, folder), lake.silver, shuffled(archive.read("silver_history"), "row_id"))
@@ -113,11 +118,15 @@ def test_silver_in_any_order_gives_the_batch_result(spark, archive, lake, tmp_pa
 def test_an_alert_is_neither_repeated_nor_withdrawn(spark, lake, tmp_path):
     waves = [
         silver_of(spark, [("2025-01-02", "A", "2025-01-01", 35.0, -10.0, 29.9)]),
-        silver_of(spark, [("2025-01-03", "A", "2025-01-01", 40.0, 0.0, 30.0), ("2025-01-03", "A", "2019-01-01", 36.0, 0.0, 0.0)]),
+        silver_of(
+            spark,
+            [("2025-01-03", "A", "2025-01-01", 40.0, 0.0, 30.0), ("2025-01-03", "A", "2019-01-01", 36.0, 0.0, 0.0)],
+        ),
     ]
     folder = str(tmp_path / "job")
     feed_roughly(lambda: Alerts(spark, folder), lake.silver, waves)
-    expected = [("2025-01-01", "heat", 35.0), ("2025-01-01", "cold", -10.0), ("2025-01-01", "rain", 30.0), ("2019-01-01", "heat", 36.0)]
+    new_year = [("2025-01-01", *alert) for alert in (("heat", 35.0), ("cold", -10.0), ("rain", 30.0))]
+    expected = [*new_year, ("2019-01-01", "heat", 36.0)]
     assert_rows(Alerts(spark, folder).result(), "date kind value", expected)
 
 

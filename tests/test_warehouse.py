@@ -79,7 +79,8 @@ def test_the_postgres_statements_merge_rows_that_were_staged_twice():
     dialect, connection = Postgres(), duckdb.connect()
     connection.execute(dialect.create_table("target", SPEC))
     connection.execute(f"INSERT INTO target VALUES ('a', '{NEW}', 1, 'kept')")
-    connection.execute(f"CREATE TABLE staged AS SELECT unnest(['a', 'b', 'a', 'b']) AS code, DATE '{NEW}' AS date, 9 AS value")
+    connection.execute("CREATE TABLE staged (code TEXT, date DATE, value DOUBLE)")
+    connection.executemany("INSERT INTO staged VALUES (?, ?, 9)", [(code, NEW) for code in "abab"])
     staged = struct(code=TEXT, date=DATE, value=DOUBLE)
     for updated, value in (([], 1.0), (["value"], 9.0)):
         for statement in dialect.merge("target", "staged", staged, SPEC.keys, updated):
@@ -137,9 +138,10 @@ def test_any_files_load_into_any_table(spark, lake, any_warehouse):
 
 
 def test_a_refused_run_leaves_no_rows(spark, warehouse):
-    rows = [("2025-01-01", "A", OLD, 1.0), ("2025-01-01", "B", None, 1.0), ("2025-01-01", "C", OLD, 1.0), ("2025-01-02", "A", OLD, 2.0)]
+    refused = [("2025-01-01", city, when, 1.0, 0.0, 0.0) for city, when in (("A", OLD), ("B", None), ("C", OLD))]
+    silver = silver_of(spark, [*refused, ("2025-01-02", "A", OLD, 2.0, 0.0, 0.0)])
     table = warehouse.table(SILVER_TABLE)
-    report = load.load_whole_runs(silver_of(spark, [(*row, 0.0, 0.0) for row in rows]), table, load.LOADED_SILVER_COLUMNS)
+    report = load.load_whole_runs(silver, table, load.LOADED_SILVER_COLUMNS)
     assert_rows(report, "run_folder committed rows_inserted", [("2025-01-01", False, 0), ("2025-01-02", True, 1)])
     assert_rows(table.read(), "city_code temp_max temp_range run_date", [("A", 2.0, None, "2025-01-02")])
 
