@@ -39,6 +39,7 @@ _OPTIONS = {
     "--snapshots": {"type": gold.Snapshots, "choices": list(gold.Snapshots), "default": gold.Snapshots.ALL},
     "--warehouse": {"help": "a folder or a JDBC URL (default: the folder 'warehouse' in the data folder)"},
     "--on-conflict": {"type": OnConflict, "choices": list(OnConflict), "default": OnConflict.SKIP},
+    "--since": {"type": date.fromisoformat, "default": date.min, "help": "the first run to load (default: all)"},
     "--pattern": {"required": True, "help": "a glob pattern of Parquet files"},
     "--table": {"required": True},
     "--columns": {"required": True, "nargs": "+"},
@@ -92,7 +93,8 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load silver and gold into the warehouse's four tables."""
-    load.load_warehouse(spark, args.data_dir, _warehouse(spark, args), args.on_conflict).show(truncate=False)
+    accounts = load.load_warehouse(spark, args.data_dir, _warehouse(spark, args), args.on_conflict, args.since)
+    accounts.show(truncate=False)
 
 
 def _load_table(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +107,8 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     """Fetch, clean, build gold and load; an unfinished run carries on where it stopped."""
     sources = _locations(spark, args), _service(spark, args)
     choices = {"days_back": args.days_back, "snapshots": args.snapshots, "on_conflict": args.on_conflict}
-    daily.run_day(spark, args.data_dir, _warehouse(spark, args), args.run_date, *sources, **choices)
+    warehouse = _warehouse(spark, args)
+    daily.run_day(spark, args.data_dir, warehouse, args.run_date, *sources, silver_since=args.since, **choices)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -138,9 +141,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "fetch": (_fetch, ("--data-dir", *_FETCH_OPTIONS, "--days-per-request")),
     "clean": (_clean, ("--data-dir", "--run-date", "--all-runs", "--multi-line")),
     "gold": (_gold, ("--data-dir", "--run-date", "--snapshots")),
-    "load": (_load, ("--data-dir", *_LOAD_OPTIONS)),
+    "load": (_load, ("--data-dir", *_LOAD_OPTIONS, "--since")),
     "load-table": (_load_table, ("--data-dir", "--pattern", "--table", "--columns", "--keys", *_LOAD_OPTIONS)),
-    "daily": (_daily, ("--data-dir", *_FETCH_OPTIONS, "--snapshots", *_LOAD_OPTIONS)),
+    "daily": (_daily, ("--data-dir", *_FETCH_OPTIONS, "--snapshots", *_LOAD_OPTIONS, "--since")),
     "publish": (_publish, ("--data-dir", "--warehouse", "--every")),
     "replay": (_replay, ("--data-dir", "--warehouse")),
     "adopt": (_adopt, ("--data-dir", "--pattern")),

@@ -34,8 +34,8 @@ def newest_first(frame: DataFrame) -> list[Column]:
 
 
 def first_values(names: Sequence[str], order: Sequence[Column]) -> Column:
-    """An aggregate: a struct that holds the named columns of the group's first row. The values break ties."""
-    return F.min(F.struct(*[key.alias(f"_order_{index}") for index, key in enumerate(order)], *names))
+    """An aggregate: a struct of the named columns of the group's first row."""
+    return F.min_by(F.struct(*names), F.struct(*order))
 
 
 def keyed_rows(silver: DataFrame) -> DataFrame:

@@ -14,28 +14,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # No result depends on any of these settings; the jobs run in any session.
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Generated code is compiled once and shared by all jobs and stream batches of the application.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_DEFAULTS = {
     # Split a skewed join partition even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Weather rows compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Generated code is compiled once and shared by all jobs and stream batches of the application.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 # On one machine there are few cores to feed, and a folder is listed faster than a job to list it can start.
-LOCAL_SETTINGS = {
+_LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.buffer.pageSize": "4m",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -45,11 +45,13 @@ def is_local(master: str) -> bool:
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName("climalake").config(map=SETTINGS)
-    if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. Defaults give way to ``settings`` and to what spark-submit has set."""
+    builder = SparkSession.builder.appName("climalake").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in (_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark.sparkContext.master) else {})).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -41,21 +41,25 @@ class Archive:
     folder: str
 
     def read(self, name: str) -> DataFrame:
+        """A table with its expected schema, for which no file has to be opened."""
         return self.spark.read.schema(ARCHIVE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that it really has, for jobs that check them."""
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+
     def restore(self, *names: str) -> tuple[Lake, ParquetWarehouse]:
         """A new lake and warehouse that hold the named datasets: raw files, silver or warehouse tables."""
         root = scratch_folder(self.spark)
         lake, warehouse = Lake(self.spark, f"{root}/lake"), ParquetWarehouse(self.spark, f"{root}/warehouse")
 
         def restore_one(name: str) -> None:
-            rows = self.read(name)
             if name == "raw_files":
-                lake.raw.append(rows)
+                lake.raw.append(self.read(name))
             elif name == "silver_history":
-                lake.silver.append(rows)
+                lake.silver.append(self.read_as_stored(name))
             else:
-                warehouse.table(ARCHIVED_TABLES[name]).merge(rows, OnConflict.SKIP)
+                warehouse.table(ARCHIVED_TABLES[name]).merge(self.read(name), OnConflict.SKIP)
 
         concurrently(self.spark, *[partial(restore_one, name) for name in names])
         return lake, warehouse

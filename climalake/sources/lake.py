@@ -39,15 +39,13 @@ _AT_ANY_DEPTH = {"recursiveFileLookup": "true"}
 
 def _with_origin(rows: DataFrame) -> DataFrame:
     """Add each row's run and its place in it. Rows that do not state their place stand in file order."""
-    run = F.col("run_folder") if "run_folder" in rows.columns else run_of_path(F.col("_metadata.file_path"))
-    stored_file, stored_row = (F.col(name) if name in rows.columns else F.lit(None) for name in ("file_id", "row_id"))
-    return rows.withColumns(
-        {
-            "run_folder": run.cast("date"),
-            "file_id": F.when(stored_row.isNull(), F.col("_metadata.file_name")).otherwise(stored_file),
-            "row_id": F.coalesce(stored_row, F.col("_metadata.row_index")),
-        }
-    )
+    stored = dict(rows.dtypes)
+    run = F.col("run_folder") if "run_folder" in stored else run_of_path(F.col("_metadata.file_path"))
+    file_id, row_id = (F.col(name) if name in stored else F.lit(None) for name in ("file_id", "row_id"))
+    if stored.get("file_id", "string") == "string":
+        file_id = F.coalesce(file_id, F.when(row_id.isNull(), F.col("_metadata.file_name")))
+    row_id = F.coalesce(row_id, F.col("_metadata.row_index").cast(stored.get("row_id", "long")))
+    return rows.withColumns({"run_folder": run.cast("date"), "file_id": file_id, "row_id": row_id})
 
 
 def _scan(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:

@@ -3,8 +3,8 @@
 Parquet has neither keys nor a merge, and a folder cannot safely be overwritten while it is read.
 So every load writes one new folder, which counts once Spark has marked it with ``_SUCCESS``::
 
-    <table>/load=000000003/whole=false/period=2025-01-01/   rows added to that period
-    <table>/load=000000004/whole=true/period=2025-01-01/    that period, rewritten
+    <table>/load=000000003/_whole=false/_period=2025-01-01/   rows added to that period
+    <table>/load=000000004/_whole=true/_period=2025-01-01/    that period, rewritten
 
 A load that stops midway is never seen, and a reader keeps the table that it opened. Nothing is
 deleted; :meth:`ParquetTable.superseded` lists what a retention policy may remove. A table has one
@@ -30,7 +30,7 @@ from climalake.session import small_frame
 from climalake.sources import files
 
 _LOAD = re.compile(r"/load=(\d+)(?:-([^/]+))?$")
-_PERIOD = re.compile(r"(.*)/whole=(true|false)/period=([^/]+)$")
+_PERIOD = re.compile(r"(.*)/_whole=(true|false)/_period=([^/]+)$")
 _UNDATED = "undated"
 _SALTS = 8
 
@@ -137,7 +137,7 @@ class ParquetTable:
 
     def _finished_periods(self) -> list[re.Match[str]]:
         finished = set(self._finished_loads())
-        written = map(_PERIOD.match, files.glob(self.spark, f"{self.folder}/load=*/whole=*/period=*"))
+        written = map(_PERIOD.match, files.glob(self.spark, f"{self.folder}/load=*/_whole=*/_period=*"))
         return [match for match in written if match[1] in finished]
 
     def _live_folders(self) -> dict[str, list[str]]:
@@ -165,14 +165,14 @@ class ParquetTable:
         name = f"load={max(taken, default=0) + 1:09d}" + (f"-{label}" if label else "")
         (
             conform(rows, self.spec.schema)
-            .withColumn("period", self._period())
-            .withColumn("salt", F.pmod(F.xxhash64(*self.spec.keys), _SALTS))
+            .withColumn("_period", self._period())
+            .withColumn("_salt", F.pmod(F.xxhash64(*self.spec.keys), _SALTS))
             # Gathers a period into few files. Adaptive execution splits whatever is still large after salting.
-            .hint("rebalance", "period", "salt")
-            .drop("salt")
-            .withColumn("whole", F.col("period").isin(list(whole_periods)))
+            .hint("rebalance", "_period", "_salt")
+            .drop("_salt")
+            .withColumn("_whole", F.col("_period").isin(list(whole_periods)))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy("whole", "period")
+            .partitionBy("_whole", "_period")
             .parquet(f"{self.folder}/{name}")
         )
 

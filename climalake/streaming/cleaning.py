@@ -36,6 +36,8 @@ class IncrementalSilver(StreamJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake.spark, f"{lake.root}/streams/silver")
         self.lake = lake
+        if not self.has_started() and lake.raw.runs().keys() & lake.silver.runs().keys():
+            raise ValueError(f"some raw runs of {lake.root} are in silver already; a new stream would repeat them")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(decode(batch)) as decoded:

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from climalake.sources import files
+
 
 def batch_label(batch_id: int) -> str:
     """The label that makes a table take a batch once, even if the batch is replayed."""
@@ -20,6 +22,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def has_started(self) -> bool:
+        return bool(files.glob(self.spark, f"{self.folder}/_checkpoint"))
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. After a stop Spark offers the last batch again, and that must change nothing."""

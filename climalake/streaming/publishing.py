@@ -11,12 +11,12 @@ from climalake import schemas
 from climalake.operators.columns import any_null
 from climalake.operators.flatten import silver_rows
 from climalake.operators.gold import KPI_NAMES, finish_months
-from climalake.operators.keyed import OnConflict, first_per_key
+from climalake.operators.keyed import OnConflict, first_per_key, upsert
 from climalake.operators.snapshots import current_days, keyed_rows
-from climalake.operators.totals import MONTH_TOTALS, add_totals, month_totals, total_types
+from climalake.operators.totals import DAILY_MEASURES, MONTH_TOTALS, add_totals, month_totals, total_types
 from climalake.plans.refresh import DailyGold
 from climalake.plans.silver import decode
-from climalake.schemas import CITY_DAY, CITY_MONTH, DATE, TEXT, TableSpec, struct
+from climalake.schemas import CITY_DAY, CITY_MONTH, DATE, TEXT, TableSpec, doubles, struct
 from climalake.session import cached, concurrently
 from climalake.sources.lake import Lake
 from climalake.sources.warehouse import ParquetTable, Warehouse
@@ -30,6 +30,7 @@ _MONTHLY_GOLD = TableSpec(
     time_key="month",
     period="year",
 )
+_OLDEST_DAYS = TableSpec("oldest_days", struct(city_code=TEXT, date=DATE, **doubles(*KPI_NAMES)), keys=("city_code",))
 
 
 class IncrementalPublish(StreamJob):
@@ -37,14 +38,17 @@ class IncrementalPublish(StreamJob):
 
     Only the days, months and cities that a batch touches are worked out again. Silver and gold
     take a batch once, and the tables get values read back from them, so a batch that stopped at
-    any point can simply be run again.
+    any point can simply be run again. The stream starts from a lake without silver.
     """
 
     def __init__(self, lake: Lake, warehouse: Warehouse) -> None:
         super().__init__(lake.spark, f"{lake.root}/streams/publish")
+        if not self.has_started() and lake.silver.runs():
+            raise ValueError(f"{lake.root} has silver already, which a new stream's gold would know nothing of")
         self.lake = lake
         self.days = DailyGold(lake.spark, f"{self.folder}/daily_gold")
         self.months = ParquetTable.open(lake.spark, f"{self.folder}/monthly_gold", _MONTHLY_GOLD)
+        self.oldest_days = ParquetTable.open(lake.spark, f"{self.folder}/oldest_days", _OLDEST_DAYS)
         self.tables = {spec.name: warehouse.table(spec) for spec in schemas.WAREHOUSE_TABLES}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,13 +81,21 @@ class IncrementalPublish(StreamJob):
     def _publish_days(self, rows: DataFrame, touched: DataFrame, label: str) -> None:
         self.days.add(rows, label)
         revised = self.days.table.read_around(touched).join(touched, list(CITY_DAY), "left_semi")
-        oldest = first_per_key(self.days.read(), ["city_code"], ["date"]).withColumnsRenamed(KPI_NAMES)
-        kpis = oldest.join(touched.select("city_code").distinct(), "city_code")
-        concurrently(
-            self.spark,
-            lambda: self._publish_gold(schemas.DAILY_TABLE, revised),
-            lambda: self._publish_gold(schemas.DAILY_KPIS_TABLE, kpis),
-        )
+        with cached(revised.select(*CITY_DAY, *DAILY_MEASURES)) as days:
+            concurrently(
+                self.spark, lambda: self._publish_gold(schemas.DAILY_TABLE, days), lambda: self._publish_kpis(days)
+            )
+
+    def _publish_kpis(self, revised: DataFrame) -> None:
+        """A city's daily KPIs are those of its oldest day, kept aside so that no batch has to search for it."""
+
+        def oldest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return upsert(stored, arrived, _OLDEST_DAYS.keys, lambda new, old: new["date"] <= old["date"])
+
+        candidates = first_per_key(revised, _OLDEST_DAYS.keys, ["date"])
+        self.oldest_days.revise(candidates, oldest)
+        kpis = self.oldest_days.read().join(candidates, "city_code", "left_semi").withColumnsRenamed(KPI_NAMES)
+        self._publish_gold(schemas.DAILY_KPIS_TABLE, kpis)
 
     def _publish_months(self, rows: DataFrame, label: str) -> None:
         with cached(month_totals(keyed_rows(rows))) as arrived:

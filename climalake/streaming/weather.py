@@ -40,6 +40,7 @@ _ALERTS = TableSpec(
     struct(city_code=TEXT, date=DATE, kind=TEXT, row_id=LONG, value=DOUBLE),
     keys=(*CITY_DAY, "kind"),
     time_key="date",
+    period="year",
 )
 
 

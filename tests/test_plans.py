@@ -15,6 +15,7 @@ from climalake.operators import components, gold
 from climalake.operators.requests import plan_requests
 from climalake.plans import adopt
 from climalake.queries.inputs import FETCH_RUN, GOLD_RUN, read_days, read_silver
+from climalake.session import get_session
 from climalake.sources import scratch
 from climalake.sources.archive import Archive
 from climalake.sources.service import HttpClient, LoggedService
@@ -72,6 +73,16 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
 
 
+def test_defaults_give_way_to_what_was_set(spark):
+    name = "spark.sql.shuffle.partitions"
+    assert spark.conf.get(name) == "8"
+    spark.conf.set(name, "5")
+    try:
+        assert get_session().conf.get(name) == "5"
+    finally:
+        spark.conf.set(name, "8")
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.climalake.test.sharedFolder")
     spark.conf.set(scratch.SHARED_FOLDER_SETTING, str(tmp_path))

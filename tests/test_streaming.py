@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from climalake.operators import gold
+from climalake.operators.keyed import first_per_key
 from climalake.operators.snapshots import current_days
 from climalake.queries import sql
 from climalake.queries.streaming import stream_alerts
@@ -18,7 +19,7 @@ from climalake.streaming.monitoring import FetchHealth, RunCompleteness
 from climalake.streaming.publishing import IncrementalPublish
 from climalake.streaming.weather import Alerts, CurrentConditions, DailyRollup
 from tests.compare import assert_same_table, run_sql
-from tests.rows import assert_rows, bag, day, silver_of
+from tests.rows import assert_rows, bag, day, land, silver_of
 
 EXTREME_ROWS = """
 SELECT city_code, date::VARCHAR AS date, kind, row_id, value
@@ -81,9 +82,21 @@ def test_publishing_by_batch_equals_publishing_at_once(archive):
     enriched = gold.daily_enriched(silver, day("2025-03-10")).where("city_code IS NOT NULL")
     assert bag(warehouse.read(DAILY_TABLE.name), *columns) == bag(enriched, *columns)
     assert bag(warehouse.read(SILVER_TABLE.name), *columns) == bag(current_days(silver), *columns)
+    oldest_days = gold.daily_kpis(first_per_key(enriched, ["city_code"], ["date"]))
+    assert bag(warehouse.read("weather_daily_kpis"), *oldest_days.columns) == bag(oldest_days)
     assert lake.rejected(SILVER_TABLE.name).read().count() == silver.where("city_code IS NULL OR date IS NULL").count()
 
 
+def test_a_new_stream_refuses_runs_that_were_cleaned_without_it(spark, lake, warehouse):
+    lake.silver.append(silver_of(spark, [("2025-01-02", "A", "2025-01-01", 1.0, 0.0, 0.0)]))
+    IncrementalSilver(lake)
+    with pytest.raises(ValueError, match="has silver already"):
+        IncrementalPublish(lake, warehouse)
+    land(lake.root, "2025-01-02", "a.json", "{}")
+    with pytest.raises(ValueError, match="in silver already"):
+        IncrementalSilver(lake)
+
+
 def test_an_older_file_never_overwrites_a_newer_one(archive, tmp_path):
     files, (_, warehouse) = archive.read("raw_files"), archive.restore("wh_silver")
     waves = [files.where("file_id < 0"), files.where("file_id >= 0")]

@@ -105,7 +105,7 @@ def test_an_update_rewrites_only_the_periods_whose_rows_it_overwrites(spark, war
     opened_before = table.read()
     table.merge(readings(spark, ("b", OLD, 2.0, None), ("a", NEW, 2.0, None)), OnConflict.UPDATE)
 
-    assert [folder.rsplit("/", 1)[1] for folder in table.superseded()] == [f"period={NEW}"]
+    assert [folder.rsplit("/", 1)[1] for folder in table.superseded()] == [f"_period={NEW}"]
     assert_rows(table.read(), "code date value", [("a", OLD, 1.0), ("b", OLD, 2.0), ("a", NEW, 2.0)])
     assert_rows(opened_before, "value", [(1.0,), (1.0,)])
 
@@ -137,6 +137,14 @@ def test_any_files_load_into_any_table(spark, lake, any_warehouse):
         run("silver/*", ["temp_min"])
 
 
+def test_files_of_any_shape_load_without_a_run_folder(spark, lake, warehouse):
+    rows = spark.sql("SELECT 'a' AS period, 7 AS salt, map('k', 1) AS whole, 12L AS file_id")
+    rows.union(rows).write.parquet(f"{lake.root}/other")
+    for table, columns in (("all", rows.columns), ("keys_only", ["period"])):
+        assert load.load_table(spark, lake.root, "other", warehouse, table, columns, ["period"]).rows_offered == 1
+        assert warehouse.read(table).collect() == rows.select(*columns).collect()
+
+
 def test_a_refused_run_leaves_no_rows(spark, warehouse):
     refused = [("2025-01-01", city, when, 1.0, 0.0, 0.0) for city, when in (("A", OLD), ("B", None), ("C", OLD))]
     silver = silver_of(spark, [*refused, ("2025-01-02", "A", OLD, 2.0, 0.0, 0.0)])
@@ -151,6 +159,12 @@ def test_an_empty_lake_still_gets_its_four_tables(spark, lake, any_warehouse):
     assert_rows(accounts, "table_name rows_offered rows_after", [(spec.name, 0, 0) for spec in WAREHOUSE_TABLES])
 
 
+def test_runs_before_a_date_can_be_left_out(spark, lake, warehouse):
+    lake.silver.append(silver_of(spark, [(run, "A", OLD, 1.0, 0.0, 0.0) for run in (NEW, "2025-01-02", "2025-01-03")]))
+    assert load.load_standard_table(lake, warehouse, SILVER_TABLE, since=day("2025-01-02")).rows_offered == 2
+    assert_rows(warehouse.read(SILVER_TABLE.name), "run_date", [("2025-01-02",)])
+
+
 def test_a_replay_equals_loading_each_run_in_turn(spark, lake, warehouse, tmp_path):
     runs = {
         "2025-02-01": [("A", "2025-01-30", 1.0), ("A", "2025-01-31", 2.0), ("B", "2025-01-31", 3.0), (None, OLD, 1.0)],
