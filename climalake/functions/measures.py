@@ -49,5 +49,5 @@ def interpolated_percentile(ascending: Column, share: float) -> Column:
     """The exact percentile of a sorted array without nulls, interpolated linearly; null if it is empty."""
     position = (F.size(ascending) - 1) * share
     below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
-    low, high = F.get(ascending, below), F.get(ascending, above)
-    return low + (high - low) * (position - below)
+    fraction = position - below
+    return F.get(ascending, below) * (1 - fraction) + F.get(ascending, above) * fraction

@@ -13,9 +13,9 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def is_hidden(path: str) -> bool:
+def is_hidden(name: str) -> bool:
     """Whether Spark's readers take a file or folder for bookkeeping rather than data."""
-    return path.rsplit("/", 1)[-1].startswith(("_", "."))
+    return name.startswith(("_", "."))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -72,9 +72,11 @@ def read_run_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame | Non
         raise
 
 
-def read_pattern(spark: SparkSession, pattern: str) -> DataFrame | None:
-    """All Parquet files that match a glob pattern, or lie in folders that do."""
-    return read_run_files(spark, [path for path in files.glob(spark, pattern) if not files.is_hidden(path)])
+def read_pattern(spark: SparkSession, root: str, pattern: str) -> DataFrame | None:
+    """The Parquet files under ``root`` that match a glob pattern or lie in folders that do, except unfinished ones."""
+    depth = pattern.strip("/").count("/") + 1
+    matches = files.glob(spark, f"{root}/{pattern}")
+    return read_run_files(spark, [path for path in matches if not any(map(files.is_hidden, path.split("/")[-depth:]))])
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,8 @@ class RunFolders:
 
     def _stream_reader(self, max_files_per_batch: int | None) -> DataStreamReader:
         files.make_folder(self.spark, self.root)
-        reader = self.spark.readStream.options(**_AT_ANY_DEPTH)
+        # By default a file is ignored if it was last modified a week before the newest one.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **_AT_ANY_DEPTH)
         return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 
@@ -137,7 +140,7 @@ class RawRuns(RunFolders):
         return documents.unionByName(blanks, allowMissingColumns=True)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The documents of all runs as their files arrive."""
+        """The documents of all runs as their files arrive. Files must appear whole; empty ones are not seen."""
         lines = self._stream_reader(max_files_per_batch).text(self.root, lineSep="\n")
         return self._documents(lines).where(F.col("run_folder").isNotNull())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from climalake.streaming.monitoring import FetchHealth, RunCompleteness
 from climalake.streaming.publishing import IncrementalPublish
 from climalake.streaming.weather import Alerts, CurrentConditions, DailyRollup
 from tests.compare import assert_same_table, run_sql
-from tests.rows import assert_rows, bag, day, land, silver_of
+from tests.rows import assert_rows, bag, day, envelope, land, payload, silver_of
 
 EXTREME_ROWS = """
 SELECT city_code, date::VARCHAR AS date, kind, row_id, value
@@ -73,6 +75,16 @@ def test_each_raw_file_reaches_silver_once(archive, lake):
     assert lake.quarantine.read().count() == 10
 
 
+def test_a_file_with_an_old_timestamp_still_counts(lake):
+    text = envelope(None, payload("A", ("2025-01-01", 1.0, 0.0, 0.0)))
+    for name in ("new.json", "restored.json"):
+        land(lake.root, "2025-01-02", name, text)
+        if name == "restored.json":
+            os.utime(f"{lake.raw.root}/2025-01-02/{name}", (1e9, 1e9))
+        IncrementalSilver(lake).catch_up(lake.raw.stream(max_files_per_batch=1))
+    assert_rows(lake.silver.rows(), "file_id", [("new.json",), ("restored.json",)])
+
+
 def test_publishing_by_batch_equals_publishing_at_once(archive):
     lake, warehouse = archive.restore("wh_monthly_kpis")
     feed_roughly(lambda: IncrementalPublish(lake, warehouse), lake.raw, shuffled(archive.read("raw_files"), "file_id"))

@@ -121,6 +121,7 @@ def test_any_files_load_into_any_table(spark, lake, any_warehouse):
         keys = ("city_code", "date")
         return load.load_table(spark, lake.root, pattern, any_warehouse, "days", (*keys, *columns), keys, policy)
 
+    spark.range(1).write.parquet(f"{lake.silver.root}/_temporary")
     assert run("silver/*/*.parquet", ["temp_max"]) == load.LoadReport("days", 0, 0)
 
     rows = [(run, "A", OLD, high, 0.0, 5.0) for run, high in ((NEW, 1.0), (NEW, 0.5), ("2025-01-02", 3.0))]
@@ -165,7 +166,7 @@ def test_runs_before_a_date_can_be_left_out(spark, lake, warehouse):
     assert_rows(warehouse.read(SILVER_TABLE.name), "run_date", [("2025-01-02",)])
 
 
-def test_a_replay_equals_loading_each_run_in_turn(spark, lake, warehouse, tmp_path):
+def test_a_replay_equals_loading_each_run_in_turn(spark, lake, warehouse):
     runs = {
         "2025-02-01": [("A", "2025-01-30", 1.0), ("A", "2025-01-31", 2.0), ("B", "2025-01-31", 3.0), (None, OLD, 1.0)],
         "2025-02-02": [("A", "2025-01-30", 5.0), ("A", "2025-02-01", 6.0), ("C", "2025-02-01", None)],
@@ -178,9 +179,10 @@ def test_a_replay_equals_loading_each_run_in_turn(spark, lake, warehouse, tmp_pa
     load.load_warehouse(spark, lake.root, warehouse)
     assert_rows(load.load_warehouse(spark, lake.root, warehouse), "rows_inserted", [(0,)] * 4)
 
-    rebuilt = ParquetWarehouse(spark, str(tmp_path / "rebuilt"))
-    for _ in range(2):
-        replay_runs(lake.silver.rows(), rebuilt, lake.rejected("replayed"))
-        for spec in WAREHOUSE_TABLES:
-            assert bag(rebuilt.read(spec.name)) == bag(warehouse.read(spec.name))
+    with embedded_database(spark) as database:
+        folder = ParquetWarehouse(spark, f"{lake.root}/rebuilt")
+        for rebuilt in (folder, folder, database):
+            replay_runs(lake.silver.rows(), rebuilt, lake.rejected("replayed"))
+            for spec in WAREHOUSE_TABLES:
+                assert bag(rebuilt.table(spec).read()) == bag(warehouse.read(spec.name))
     assert lake.rejected("replayed").read().count() == 2
