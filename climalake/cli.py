@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from climalake import queries
-from climalake.operators.columns import MissingColumns, conform, require_columns
+from climalake.operators.columns import conform, require_columns
 from climalake.operators.keyed import OnConflict
 from climalake.operators.requests import DAYS_BACK
 from climalake.plans import adopt, daily, gold, ingest, load, replay, silver
@@ -37,7 +38,8 @@ _OPTIONS = {
     "--all-runs": {"action": "store_true"},
     "--multi-line": {"action": "store_true", "help": "each raw file is one document over several lines"},
     "--snapshots": {"type": gold.Snapshots, "choices": list(gold.Snapshots), "default": gold.Snapshots.ALL},
-    "--warehouse": {"help": "a folder or a JDBC URL (default: the folder 'warehouse' in the data folder)"},
+    "--warehouse": {"help": "a folder or a JDBC URL (default: $CLIMALAKE_WAREHOUSE, or <data-dir>/warehouse)"},
+    "--stop-after": {"metavar": "STAGE", "help": "fetch, clean, gold or 'load <table>'"},
     "--on-conflict": {"type": OnConflict, "choices": list(OnConflict), "default": OnConflict.SKIP},
     "--since": {"type": date.fromisoformat, "default": date.min, "help": "the first run to load (default: all)"},
     "--pattern": {"required": True, "help": "a glob pattern of Parquet files"},
@@ -68,7 +70,7 @@ def _service(spark: SparkSession, args: Namespace) -> Service:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    target = args.warehouse or f"{args.data_dir}/warehouse"
+    target = args.warehouse or os.environ.get("CLIMALAKE_WAREHOUSE") or f"{args.data_dir}/warehouse"
     return Database(spark, target) if target.startswith("jdbc:") else ParquetWarehouse(spark, target)
 
 
@@ -105,10 +107,19 @@ def _load_table(spark: SparkSession, args: Namespace) -> None:
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Fetch, clean, build gold and load; an unfinished run carries on where it stopped."""
-    sources = _locations(spark, args), _service(spark, args)
-    choices = {"days_back": args.days_back, "snapshots": args.snapshots, "on_conflict": args.on_conflict}
-    warehouse = _warehouse(spark, args)
-    daily.run_day(spark, args.data_dir, warehouse, args.run_date, *sources, silver_since=args.since, **choices)
+    daily.run_day(
+        spark,
+        args.data_dir,
+        _warehouse(spark, args),
+        args.run_date,
+        _locations(spark, args),
+        _service(spark, args),
+        days_back=args.days_back,
+        snapshots=args.snapshots,
+        on_conflict=args.on_conflict,
+        silver_since=args.since,
+        stop_after=args.stop_after,
+    )
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +154,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "gold": (_gold, ("--data-dir", "--run-date", "--snapshots")),
     "load": (_load, ("--data-dir", *_LOAD_OPTIONS, "--since")),
     "load-table": (_load_table, ("--data-dir", "--pattern", "--table", "--columns", "--keys", *_LOAD_OPTIONS)),
-    "daily": (_daily, ("--data-dir", *_FETCH_OPTIONS, "--snapshots", *_LOAD_OPTIONS, "--since")),
+    "daily": (_daily, ("--data-dir", *_FETCH_OPTIONS, "--snapshots", *_LOAD_OPTIONS, "--since", "--stop-after")),
     "publish": (_publish, ("--data-dir", "--warehouse", "--every")),
     "replay": (_replay, ("--data-dir", "--warehouse")),
     "adopt": (_adopt, ("--data-dir", "--pattern")),
@@ -174,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", failure)
         failure.report.outcomes.where("fault IS NOT NULL").show()
         return 1
-    except (FileNotFoundError, MissingColumns) as failure:
+    except (FileNotFoundError, ValueError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -38,6 +38,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def is_local(master: str) -> bool:
     """Whether a master runs everything in one process."""
@@ -68,7 +70,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -15,7 +15,7 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers take a file or folder for bookkeeping rather than data."""
-    return name.startswith(("_", "."))
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

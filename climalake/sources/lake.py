@@ -55,7 +55,7 @@ def _scan(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     if root and not others:
         # Partition discovery refuses folders of different depth, as when only some runs were streamed.
         with suppress(SparkRuntimeException):
-            return _with_origin(reader.option("basePath", root).parquet(*paths)).drop("batch")
+            return _with_origin(reader.option("basePath", root).parquet(*paths)).drop("_batch")
     return _with_origin(reader.options(**_AT_ANY_DEPTH).parquet(*paths))
 
 
@@ -182,7 +182,7 @@ class ParquetRuns(RunFolders):
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to its runs. A replayed batch replaces its own files, so its rows stay single."""
-        self._replace_partitions(rows.withColumn("batch", F.lit(batch_id)), "run_folder", "batch")
+        self._replace_partitions(rows.withColumn("_batch", F.lit(batch_id)), "run_folder", "_batch")
 
     def _replace_partitions(self, rows: DataFrame, *columns: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -116,10 +116,20 @@ class ParquetTable:
         """The labels of the finished loads that have one, oldest first."""
         return [label for load in self._finished_loads() if (label := _LOAD.search(load)[2])]
 
+    def compact(self) -> None:
+        """Rewrite the periods that have gathered additions, so that each is one folder again."""
+        scattered = {period: folders for period, folders in self._live_folders().items() if len(folders) > 1}
+        if scattered:
+            self._write(self._scan(scattered), scattered)
+
     def superseded(self) -> list[str]:
-        """The folders of finished loads that later loads have made unnecessary."""
+        """The folders that the table no longer needs. The last labelled load stays, as it may be offered again."""
         live = {folder for folders in self._live_folders().values() for folder in folders}
-        return [match[0] for match in self._finished_periods() if match[0] not in live]
+        loads, periods = self._finished_loads(), self._finished_periods()
+        labelled = [load for load in loads if _LOAD.search(load)[2]]
+        needed = {*labelled[-1:], *(match[1] for match in periods if match[0] in live)}
+        stale_parts = [match[0] for match in periods if match[1] in needed and match[0] not in live]
+        return sorted([*stale_parts, *set(loads) - needed])
 
     def _define(self) -> ParquetTable:
         definition = {**vars(self.spec), "schema": self.spec.schema.jsonValue()}

@@ -55,7 +55,7 @@ def test_calendar_slots_sort_like_days_and_repeat_yearly(spark):
 def test_the_run_is_the_innermost_dated_folder(spark):
     cases = {
         "s3a://lake/silver/run_folder=2025-03-01/part-0.parquet": day("2025-03-01"),
-        "file:/2020-01-01/silver/run_folder=2025-03-01/batch=4/part-0.parquet": day("2025-03-01"),
+        "file:/2020-01-01/silver/run_folder=2025-03-01/_batch=4/part-0.parquet": day("2025-03-01"),
         "file:/2020-01-01/raw/2025-03-02/2025-03-09.json": day("2025-03-02"),
         "file:/lake/run_date=2025-03-03/part-0.parquet": day("2025-03-03"),
         "file:/lake/other/part-0.parquet": None,

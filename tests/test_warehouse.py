@@ -110,6 +110,18 @@ def test_an_update_rewrites_only_the_periods_whose_rows_it_overwrites(spark, war
     assert_rows(opened_before, "value", [(1.0,), (1.0,)])
 
 
+def test_after_compaction_only_the_last_labelled_load_is_still_needed(spark, warehouse):
+    table = warehouse.table(SPEC)
+    for code in "abc":
+        table.append(readings(spark, (code, NEW, 1.0, None)), label=code)
+    table.compact()
+
+    assert_rows(table.read(), "code", [("a",), ("b",), ("c",)])
+    assert all("/load=000000004/" in path for path in table.read().inputFiles())
+    superseded = [folder.split("/load=00000000")[1] for folder in table.superseded()]
+    assert superseded == ["1-a", "2-b", f"3-c/_whole=false/_period={NEW}"]
+
+
 def test_a_table_cannot_be_opened_with_other_keys(warehouse):
     warehouse.table(SPEC)
     with pytest.raises(ValueError, match="keyed on"):
