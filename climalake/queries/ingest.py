@@ -45,7 +45,10 @@ def ingest_raw_outage(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def ingest_live(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Fetch today's run from the remote service over HTTP, and give the days fetched or the fault per location."""
+    """Fetch today's run from the remote service over HTTP, and give the days fetched or the fault per location.
+
+    If the service cannot be reached, every row has a fault and nothing is landed.
+    """
     service = HttpService(HttpClient(spark.conf.get(SERVICE_URL_SETTING, SERVICE_URL)))
     return _try_run(Archive(spark, archive_dir), None, service).drop("response_id")
 

@@ -6,7 +6,8 @@ WITH converted AS (
            if(units[3] = 'inch', d.precip_mm * 25.4, d.precip_mm) AS precip_mm
     FROM raw_days d
     JOIN (
-        SELECT *, payload -> '$.daily_units' ->> ['temperature_2m_max', 'temperature_2m_min', 'precipitation_sum'] AS units
+        SELECT *,
+               payload -> '$.daily_units' ->> ['temperature_2m_max', 'temperature_2m_min', 'precipitation_sum'] AS units
         FROM raw_payloads
     ) USING (file_id, position)
     WHERE list_has_any(units, ['°F', 'inch'])
