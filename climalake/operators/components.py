@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +12,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climalake.operators.skew import look_up
 from climalake.sources.scratch import materialize
 
-# A task joins up this many Arrow batches of edges at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
+# A task joins up about this many edges at a time, which bounds its memory.
+EDGES_AT_ONCE = 1_000_000
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to by the edges from ``a`` to ``b``."""
     root = np.arange(n_nodes)
     while (root[a] != root[b]).any():
@@ -31,40 +32,58 @@ def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     return root
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _local_leaders(edges_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node, the node of lowest rank that it is connected to by the edges at hand."""
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
-        edges = pa.Table.from_batches(chunk)
+    for edges in _chunks(batches, edges_at_once):
         ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
         nodes, index = ends.dictionary, ends.indices.to_numpy()
         rank = np.empty(len(nodes), np.int64)
         rank[index] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
         by_rank = np.argsort(rank)
-        leader = by_rank[_least_connected(*np.split(np.argsort(by_rank)[index], 2), len(nodes))]
-        yield pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leader), "rank": rank[leader]})
+        leader = by_rank[least_connected(*np.split(np.argsort(by_rank)[index], 2), len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_rank), "component": nodes.take(leader), "rank": rank[leader]})
+
+
+def _leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    kind = dict(edges.dtypes)["a"]
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")})
+    return ranked.mapInArrow(partial(_local_leaders, edges_at_once), f"node {kind}, component {kind}, rank long")
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
+    """Replace the nodes in a column by their leaders, where they have one. One node may stand in most rows."""
     lookup = leaders.select(F.col("node").alias(column), F.col("component").alias("_next"))
-    return frame.join(lookup, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    followed = look_up(frame, column, lookup, spread_by=frame.columns)
+    return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the edges ``(a, b)``, which are strings, to a node that names its ``component``.
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """Map each ``node`` of the edges ``(a, b)``, which are strings or numbers, to a node that names its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2018). In each pass a node follows the
     node of lowest random rank that any task can connect it to, and followers of one leader merge.
     The graph shrinks geometrically whatever its diameter, and no task needs all edges of a node.
+    The last pass is the one whose edges number ``edges_at_once`` at most.
     """
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        ranks = {f"rank_{end}": F.xxhash64(end, F.lit(len(passes))) for end in ("a", "b")}
-        local = edges.withColumns(ranks).mapInArrow(_local_leaders, "node string, leader string, rank long")
-        leaders = materialize(local.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
+    edges = materialize(edges.select("a", "b"))
+    while edges.count() > edges_at_once:
+        local = _leaders(edges, len(passes), edges_at_once)
+        leaders = materialize(local.groupBy("node").agg(F.min_by("component", "rank").alias("component")))
         passes.append(leaders)
         edges = materialize(_follow(_follow(edges, "a", leaders), "b", leaders).where("a != b").distinct())
-    components = passes.pop()
+    components = materialize(_leaders(edges.coalesce(1), len(passes), edges_at_once).drop("rank"))
     for leaders in reversed(passes):
-        components = _follow(leaders, "component", components)
+        components = materialize(_follow(leaders, "component", components))
     return components.select("node", "component")

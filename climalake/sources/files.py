@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as Spark understands it: absolute, and with the scheme of its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers take a file or folder for bookkeeping rather than data."""
     return name.startswith(".") or (name.startswith("_") and "=" not in name)

@@ -98,7 +98,8 @@ def test_components_follow_long_chains_and_hubs(spark, batch_size):
     # Small batches keep any task from seeing more than a scrap of the graph.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
     try:
-        components = connected_components(small_frame(spark, edges, struct(a=TEXT, b=TEXT))).collect()
+        frame = small_frame(spark, edges, struct(a=TEXT, b=TEXT))
+        components = connected_components(frame, edges_at_once=batch_size).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert partition(components) == joined_by({node for edge in edges for node in edge}, edges)
