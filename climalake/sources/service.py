@@ -84,47 +84,43 @@ def _has_days(status: int | None, body: str | None) -> bool:
 class HttpClient:
     """How one task calls the service: one request at a time.
 
-    A bad answer is retried after a pause that doubles every time. A task that gets no answer at all
-    to ``outage_after`` requests in a row takes the service to be down and leaves its other requests
-    unanswered: the run cannot land anyway, and each would wait out all of its timeouts.
+    Every request is sent. Those with a bad answer are then sent again together, after a pause that
+    doubles each time, so an outage costs a task ``retries`` pauses however many requests it has.
     """
 
     url: str = SERVICE_URL
     timeout: float = TIMEOUT_SECONDS
     retries: int = RETRIES
-    first_pause: float = 0.25
-    outage_after: int = 2
+    first_pause: float = 1.0
     transport: Transport = http_get
 
     def fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(RESPONSES)
-        unanswered = 0
-        for batch in batches:
-            for asked in batch.to_pylist():
-                if unanswered >= self.outage_after:
-                    break
-                calls = list(self._calls(asked))
-                unanswered = unanswered + 1 if all(call["status"] is None for call in calls) else 0
-                yield pa.RecordBatch.from_pylist(calls, schema)
-
-    def _calls(self, asked: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
-        parameters = {name: str(asked[name]) for name in REQUEST_PARAMETERS}
+        pending = (asked for batch in batches for asked in batch.to_pylist())
         for attempt in range(1, self.retries + 2):
-            if attempt > 1:
-                time.sleep(self.first_pause * 2 ** (attempt - 2))
-            requested_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-            status, body = self.transport(self.url, parameters, self.timeout)
-            yield {
-                **asked,
-                "response_id": uuid.uuid4().int >> 65,
-                "attempt": attempt,
-                "requested_at": requested_at,
-                "status": status,
-                "elapsed_ms": round(1000 * (time.monotonic() - started)),
-                "body": body,
-            }
-            if _has_days(status, body):
-                return
+            failed = []
+            for asked in pending:
+                call = self._call(asked, attempt)
+                if not _has_days(call["status"], call["body"]):
+                    failed.append(asked)
+                yield pa.RecordBatch.from_pylist([call], schema)
+            if failed and attempt <= self.retries:
+                time.sleep(self.first_pause * 2 ** (attempt - 1))
+            pending = failed
+
+    def _call(self, asked: Mapping[str, Any], attempt: int) -> dict[str, Any]:
+        parameters = {name: str(asked[name]) for name in REQUEST_PARAMETERS}
+        requested_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
+        status, body = self.transport(self.url, parameters, self.timeout)
+        return {
+            **asked,
+            "response_id": uuid.uuid4().int >> 65,
+            "attempt": attempt,
+            "requested_at": requested_at,
+            "status": status,
+            "elapsed_ms": round(1000 * (time.monotonic() - started)),
+            "body": body,
+        }
 
 
 @dataclass(frozen=True)

@@ -88,12 +88,21 @@ def test_a_failed_run_leaves_raw_as_it_was_and_a_good_one_replaces_only_itself(s
     assert_rows(lake.raw.read(), "run_folder", [("2025-01-31",)] * 4 + [("2025-02-01",)])
 
 
-def test_a_silent_service_is_not_waited_for_request_by_request(spark, lake, tmp_path):
+def test_every_location_is_asked_during_an_outage(spark, lake, tmp_path):
     locations = locations_of(spark, [("A", float(n), 0.0) for n in range(20)])
     silent = stand_in(tmp_path / "calls", [(None, None)] * 4, max_connections=1)
     with pytest.raises(FetchFailed) as failure:
         ingest_raw(spark, lake.root, RUN, locations, silent)
-    assert_rows(failure.value.report.outcomes, "fault", [("timeout",)] * 2 + [("no_answer",)] * 18)
+    assert_rows(failure.value.report.outcomes, "attempts fault", [(4, "timeout")] * 20)
+
+
+def test_an_outage_costs_three_pauses_however_many_requests_there_are(spark, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    requests = plan_requests(default_locations(spark), RUN).toArrow().to_batches()
+    calls = HttpClient(transport=lambda *_: (None, None)).fetch(iter(requests))
+    assert [call["attempt"][0].as_py() for call in calls] == sorted([1, 2, 3, 4] * 4)
+    assert pauses == [1, 2, 4]
 
 
 def test_the_live_query_reports_every_location_when_the_service_is_out_of_reach(spark, small_archive, tmp_path):
