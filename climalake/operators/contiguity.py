@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from climalake.functions import geo
 from climalake.operators.components import connected_components
 from climalake.operators.keyed import top_per_key
+from climalake.operators.skew import look_up
 from climalake.sources.scratch import materialize
 
 # The most places by which a part of a patch is compared at once. A fuller part is split if need be.
@@ -99,4 +100,4 @@ def with_cluster(rows: DataFrame, radius_m: int) -> DataFrame:
     patched = materialize(rows.withColumn("point", geo.point(F.col("place"))).withColumn("patch", patch))
     components = connected_components(_patch_links(patched, side, radius_m)).withColumnRenamed("node", "patch")
     cluster = F.coalesce("component", "patch").alias("cluster")
-    return patched.join(components, "patch", "left").select(*rows.columns, cluster)
+    return look_up(patched, "patch", components, spread_by=rows.columns).select(*rows.columns, cluster)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climalake.session import shuffle_partitions
+
 
 def look_up(frame: DataFrame, key: str, table: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Left-join a table that has one row per key, spreading each key of ``frame`` over all tasks.
@@ -14,7 +16,6 @@ def look_up(frame: DataFrame, key: str, table: DataFrame, spread_by: Sequence[st
     Rows are salted by the columns ``spread_by``. A table row is copied only for the salts that its key
     really has, so rare keys cost nothing extra. ``frame`` is read twice.
     """
-    salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(frame.sparkSession)))
     answers = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(answers, [key, "_salt"], "left").drop("_salt")

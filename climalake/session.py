@@ -27,15 +27,15 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Weather rows compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 # On one machine there are few cores to feed, and a folder is listed faster than a job to list it can start.
 _LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Weather rows compress to a few bytes each, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 _ACTIONS_AT_ONCE = 8
@@ -56,6 +56,10 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions of one block. Its lineage stays, so lost partitions are recomputed."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from climalake.functions import geo
 from climalake.operators.components import connected_components
 from climalake.operators.contiguity import with_cluster
-from climalake.operators.neighbours import nearest_cities
+from climalake.operators.neighbours import candidate_sites, nearest_cities
 from climalake.schemas import DATE, DOUBLE, LONG, TEXT, struct
 from climalake.session import small_frame
 from tests.rows import assert_rows, days_from, locations_of
@@ -48,12 +48,24 @@ def joined_by(nodes, edges) -> set[frozenset]:
     return set(map(frozenset, group.values()))
 
 
+@pytest.mark.parametrize("degrees", [0.000005, 0.00005])
+def test_twice_the_crowd_has_about_twice_the_candidates(spark, degrees):
+    def n_candidates(size):
+        spots = locations_of(spark, [(str(n), *at) for n, at in enumerate(scatter(Random(6), 48.0, 2.0, degrees, size))])
+        place = geo.place(F.col("latitude"), F.col("longitude"))
+        return candidate_sites(spots.select(place.alias("place"), F.array("city_code").alias("codes")), 5, 50_000).count()
+
+    assert n_candidates(2000) < min(2.5 * n_candidates(1000), 100 * 2000)
+
+
 def test_nearest_cities_equal_a_full_comparison(spark):
     random = Random(5)
     places = [
         *scatter(random, 48.0, 2.0, 3.0, 150),
         *scatter(random, 48.0, 2.0, 0.02, 400),
         *scatter(random, 48.001, 2.0, 0.00003, 100),
+        *scatter(random, 48.002, 2.0, 0.000005, 300),
+        *scatter(random, 48.003, 2.0, 0.00002, 600),
         *[(48.0, 2.0)] * 50,
         *scatter(random, -17.0, 180.0, 0.6, 60),
         *[(random.uniform(89.6, 90), random.uniform(-180, 180)) for _ in range(40)],
