@@ -38,6 +38,9 @@ _MAX_PERSISTENCE = 0.8
 # Steps against different neighbours that are at most this many days apart are one event.
 SAME_EVENT_DAYS = 30
 
+# The days that a city has in common with one neighbour, and their difference on each.
+Comparison = tuple[np.ndarray, np.ndarray]
+
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -95,13 +98,22 @@ def _steps(day: np.ndarray, difference: np.ndarray) -> list[tuple[int, float]]:
         terms.append(position >= cuts[-1])
 
 
-def _own_steps(day: np.ndarray, temperature: np.ndarray, neighbours: np.ndarray) -> list[tuple[int, float]]:
-    """The steps that are the city's own: those that show against most neighbours with data around them."""
-    shared = [
+def _comparisons(day: np.ndarray, temperature: np.ndarray, neighbours: np.ndarray) -> list[Comparison]:
+    return [
         (day[known], _difference(temperature[known], theirs[known]))
         for theirs, known in zip(neighbours.T, ~np.isnan(neighbours.T), strict=True)
         if known.sum() >= 2 * MIN_SEGMENT_DAYS
     ]
+
+
+def _witnesses(shared: list[Comparison], day: np.ndarray | int) -> np.ndarray:
+    """How many neighbours have enough common days on either side of a day to show a step there."""
+    covers = ((days[MIN_SEGMENT_DAYS] <= day) & (day <= days[-MIN_SEGMENT_DAYS]) for days, _ in shared)
+    return sum(covers, np.zeros_like(day))
+
+
+def _own_steps(shared: list[Comparison]) -> list[tuple[int, float]]:
+    """The steps that are the city's own: those that show against most neighbours with data around them."""
     found = np.array([(*step, index) for index, pair in enumerate(shared) for step in _steps(*pair)]).reshape(-1, 3)
     own = []
     while len(found):
@@ -109,8 +121,7 @@ def _own_steps(day: np.ndarray, temperature: np.ndarray, neighbours: np.ndarray)
         alike = (np.abs(when[:, None] - when) <= SAME_EVENT_DAYS) & (size[:, None] * size > 0)
         event = alike[alike.sum(axis=1).argmax()]
         start, votes = int(np.median(when[event])), len(set(neighbour[event]))
-        witnesses = sum(days[MIN_SEGMENT_DAYS] <= start <= days[-MIN_SEGMENT_DAYS] for days, _ in shared)
-        if votes >= MIN_WITNESSES and 2 * votes > witnesses:
+        if votes >= MIN_WITNESSES and 2 * votes > _witnesses(shared, start):
             own.append((start, np.median(size[event])))
         found = found[~event]
     return own
@@ -121,39 +132,57 @@ def _adjust_city(series: pa.Table) -> pa.Table:
     day, temperature = series["date"].cast(pa.int32()).to_numpy(), series["temp_avg"].to_numpy()
     neighbours = series["neighbours"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(day), -1)
     adjustment, segment = np.zeros(len(day)), np.ones(len(day), np.int32)
-    for start, size in _own_steps(day, temperature, neighbours):
+    shared = _comparisons(day, temperature, neighbours)
+    for start, size in _own_steps(shared):
         adjustment[day < start] += size
         segment[day >= start] += 1
     added = {"n_neighbours": (~np.isnan(neighbours)).sum(axis=1), "segment": segment, "adjustment": adjustment}
+    checked = _witnesses(shared, day) >= MIN_WITNESSES
+    status = "corrected" if segment[-1] > 1 else "no_step_found" if checked.mean() >= 0.5 else "unchecked"
+    added |= {"checked": checked, "status": pa.repeat(status, len(day))}
     return pa.table({**{name: series[name] for name in (*CITY_DAY, "temp_avg")}, **added})
 
 
-def homogenize(days: DataFrame, locations: DataFrame) -> DataFrame:
+def homogenize(
+    days: DataFrame, locations: DataFrame, count: int = COMPARED_CITIES, radius_m: int = COMPARED_RADIUS_M
+) -> DataFrame:
     """Each city's mean temperatures with its own lasting steps taken out.
 
     Steps are found by pairwise comparison, after Menne and Williams (2009). They cut a series into
     ``segment``s, and the ``adjustment`` brings each to the level of the latest, so that new days
-    need none. A city with fewer than two neighbours passes unchanged.
+    need none. A city is compared with its ``count`` nearest within ``radius_m``.
+
+    A day is ``checked`` if at least two neighbours could have shown a step on it. A city's ``status`` is
+    ``corrected``, else ``no_step_found`` if at least half of its days were checked, else ``unchecked``.
     """
-    schema = "city_code string, date date, temp_avg double, n_neighbours long, segment int, adjustment double"
+    schema = (
+        "city_code string, date date, temp_avg double, n_neighbours long, segment int, adjustment double, "
+        "checked boolean, status string"
+    )
     return (
-        with_neighbour_values(series_of(days, "temp_avg"), locations, "temp_avg", COMPARED_CITIES, COMPARED_RADIUS_M)
+        with_neighbour_values(series_of(days, "temp_avg"), locations, "temp_avg", count, radius_m)
         .groupBy("city_code")
         .applyInArrow(_adjust_city, schema)
         .withColumn("homogenized", F.col("temp_avg") + F.col("adjustment"))
     )
 
 
-def homogenized_trend(days: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each city's warming per decade once its own steps are taken out, and how much of its raw trend they made up."""
-    adjusted = homogenize(days, locations).unpivot(list(CITY_DAY), ["temp_avg", "homogenized"], "series", "value")
+def homogenized_trend(
+    days: DataFrame, locations: DataFrame, count: int = COMPARED_CITIES, radius_m: int = COMPARED_RADIUS_M
+) -> DataFrame:
+    """Each city's warming per decade once its own steps are taken out, and how much of its raw trend they made up.
+
+    That bias is null for a city whose ``status`` is ``unchecked``: nothing is known about its steps.
+    """
+    homogenized = homogenize(days, locations, count, radius_m)
+    adjusted = homogenized.unpivot([*CITY_DAY, "status"], ["temp_avg", "homogenized"], "series", "value")
     trend = F.col("trend_per_decade")
     return (
-        temperature_trend(adjusted, "value", keys=("city_code", "series"))
-        .groupBy("city_code", "n_days")
+        temperature_trend(adjusted, "value", keys=("city_code", "status", "series"))
+        .groupBy("city_code", "status", "n_days")
         .agg(
             F.max(F.when(F.col("series") == "temp_avg", trend)).alias("raw_trend_per_decade"),
             F.max(F.when(F.col("series") == "homogenized", trend)).alias("trend_per_decade"),
         )
-        .withColumn("bias_per_decade", F.col("raw_trend_per_decade") - trend)
+        .withColumn("bias_per_decade", F.when(F.col("status") != "unchecked", F.col("raw_trend_per_decade") - trend))
     )

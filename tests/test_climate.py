@@ -5,10 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from climalake.climate import classification, homogeneity, normals, series, trends
 from climalake.quality.coverage import CoverageSummaries
 from climalake.queries import climate, quality, sql
+from climalake.queries.inputs import read_days, read_locations
+from climalake.schemas import DATE, TEXT, struct
+from climalake.session import small_frame
 from tests.compare import run_sql
 from tests.rows import assert_rows, bag, days_from, locations_of, silver_of
 
@@ -145,17 +149,35 @@ def test_planted_steps_are_taken_out_of_their_own_city_only(spark):
     by_city = dict(list(result.groupby("city_code")))
     segments = {city: rows.segment.max() for city, rows in by_city.items()}
     assert segments == {"A": 3, "B": 2, "C": 1, "D": 1, "E": 1, "Z": 1}
+    statuses = {city: rows.status.max() for city, rows in by_city.items()}
+    assert statuses == {**dict.fromkeys("AB", "corrected"), **dict.fromkeys("CDE", "no_step_found"), "Z": "unchecked"}
+    assert by_city["C"].checked.sum() == len(n) - 89 and not by_city["Z"].checked.any()
     for city in "AB":
         assert np.abs(by_city[city].homogenized - true[city]).mean() < 0.1
     for city in "CDEZ":
         np.testing.assert_array_equal(by_city[city].homogenized, observed[city])
 
     true_trends = {row.city_code: row for row in trends.temperature_trend(cities_of(spark, true)).collect()}
-    for row in homogeneity.homogenized_trend(cities, locations).where("city_code != 'Z'").collect():
+    *compared, lonely = homogeneity.homogenized_trend(cities, locations).orderBy("city_code").collect()
+    assert (lonely.status, lonely.bias_per_decade) == ("unchecked", None)
+    for row in compared:
         assert row.trend_per_decade == pytest.approx(true_trends[row.city_code].trend_per_decade, abs=0.3)
         assert (abs(row.bias_per_decade) > 1) == (row.city_code in bias)
 
 
+def test_steps_planted_in_an_archive_are_found_where_they_can_be_checked(spark, medium_archive):
+    days, locations = read_days(spark, medium_archive), read_locations(spark, medium_archive)
+    before = homogeneity.homogenize(days, locations).toPandas()
+    checked = before[before.checked & (before.status == "no_step_found")].sort_values("date").groupby("city_code").date
+    # Made-up site moves: every third city with a checked year gets three degrees warmer in the middle of it.
+    moves = [(city, dates.iloc[len(dates) // 2]) for city, dates in checked if len(dates) >= 365][::3]
+    moved = days.join(small_frame(spark, moves, struct(city_code=TEXT, moved_on=DATE)), "city_code", "left")
+    moved = moved.withColumn("temp_avg", F.expr("temp_avg + if(date >= moved_on, 3, 0)"))
+    after = homogeneity.homogenize(moved, locations).toPandas()
+    newly_corrected = set(after.city_code[after.status == "corrected"]) - set(before.city_code[before.segment > 1])
+    assert len(moves) >= 3 and newly_corrected <= dict(moves).keys() and len(newly_corrected) >= 0.8 * len(moves)
+
+
 def test_neighbours_with_unrelated_weather_cause_no_corrections(spark):
     shocks = pd.DataFrame(np.random.default_rng(3).normal(0, 8, (1500, 8)))
     weather = {str(city): values.to_numpy() for city, values in shocks.ewm(alpha=0.25).mean().items()}
