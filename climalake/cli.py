@@ -15,7 +15,8 @@ from climalake import queries
 from climalake.operators.columns import conform, require_columns
 from climalake.operators.keyed import OnConflict
 from climalake.operators.requests import DAYS_BACK
-from climalake.plans import adopt, daily, gold, ingest, load, replay, silver
+from climalake.plans import daily, gold, ingest, load, migrate, refresh, replay, silver
+from climalake.quality.validation import validate_silver
 from climalake.schemas import LOCATIONS, SILVER_TABLE
 from climalake.session import get_session
 from climalake.sources.database import Database
@@ -42,6 +43,8 @@ _OPTIONS = {
     "--stop-after": {"metavar": "STAGE", "help": "fetch, clean, gold or 'load <table>'"},
     "--on-conflict": {"type": OnConflict, "choices": list(OnConflict), "default": OnConflict.SKIP},
     "--since": {"type": date.fromisoformat, "default": date.min, "help": "the first run to load (default: all)"},
+    "--retry-pause": {"type": float, "default": daily.RETRY_PAUSE_SECONDS, "help": "seconds before a stage is retried"},
+    "--old-dir": {"required": True, "help": "the data folder of a single-machine job"},
     "--pattern": {"required": True, "help": "a glob pattern of Parquet files"},
     "--table": {"required": True},
     "--columns": {"required": True, "nargs": "+"},
@@ -53,6 +56,7 @@ _OPTIONS = {
 }
 _FETCH_OPTIONS = ("--run-date", "--locations", "--days-back", "--service-url", "--max-connections", "--answers")
 _LOAD_OPTIONS = ("--warehouse", "--on-conflict")
+_STAGE_OPTIONS = ("--snapshots", *_LOAD_OPTIONS, "--retry-pause")
 
 
 def _locations(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -117,11 +121,28 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
         days_back=args.days_back,
         snapshots=args.snapshots,
         on_conflict=args.on_conflict,
-        silver_since=args.since,
         stop_after=args.stop_after,
+        retry_pause=args.retry_pause,
     )
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Clean every landed run that silver lacks, build its gold, and load them all."""
+    options = {"snapshots": args.snapshots, "on_conflict": args.on_conflict, "retry_pause": args.retry_pause}
+    daily.catch_up(spark, args.data_dir, _warehouse(spark, args), **options)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Carry new, replaced and emptied silver runs into the lake's current gold."""
+    refresh.CurrentGold(Lake(spark, args.data_dir)).refresh()
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine impossible values and spikes, and publish each day's newest sound values."""
+    lake = Lake(spark, args.data_dir)
+    validate_silver(lake, lake.silver.rows())
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Stream arriving raw files through silver and gold into the warehouse."""
     lake = Lake(spark, args.data_dir)
@@ -134,9 +155,9 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     replay.replay_runs(lake.silver.rows(), _warehouse(spark, args), lake.rejected(SILVER_TABLE.name))
 
 
-def _adopt(spark: SparkSession, args: Namespace) -> None:
+def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Copy silver that was written with pandas into the lake."""
-    adopt.adopt_silver(spark, args.data_dir, args.pattern)
+    migrate.migrate_silver(spark, args.old_dir, args.data_dir)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -154,10 +175,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "gold": (_gold, ("--data-dir", "--run-date", "--snapshots")),
     "load": (_load, ("--data-dir", *_LOAD_OPTIONS, "--since")),
     "load-table": (_load_table, ("--data-dir", "--pattern", "--table", "--columns", "--keys", *_LOAD_OPTIONS)),
-    "daily": (_daily, ("--data-dir", *_FETCH_OPTIONS, "--snapshots", *_LOAD_OPTIONS, "--since", "--stop-after")),
+    "daily": (_daily, ("--data-dir", *_FETCH_OPTIONS, *_STAGE_OPTIONS, "--stop-after")),
+    "catch-up": (_catch_up, ("--data-dir", *_STAGE_OPTIONS)),
+    "refresh": (_refresh, ("--data-dir",)),
+    "validate": (_validate, ("--data-dir",)),
     "publish": (_publish, ("--data-dir", "--warehouse", "--every")),
     "replay": (_replay, ("--data-dir", "--warehouse")),
-    "adopt": (_adopt, ("--data-dir", "--pattern")),
+    "migrate": (_migrate, ("--data-dir", "--old-dir")),
     "query": (_query, ("name", "--archive", "--output")),
 }
 

@@ -61,6 +61,26 @@ def rolling_means(order: str = "date") -> dict[str, Column]:
     }
 
 
+def year_ago_days(leap_day_counts: bool = True) -> Column:
+    """The unrounded extremes of each day that lies a year before the current one. It needs the calendar slot."""
+    as_last_year = F.struct(*[F.col(name).alias(f"{name}_ly") for name in _COMPARED])
+    return F.collect_list(as_last_year).over(a_year_ago(leap_day_counts))
+
+
+def finish_enriched(days: DataFrame, run_date: Column) -> DataFrame:
+    """Give unrounded days a row for each of their ``year_ago`` days, or one without, and round them."""
+    changes = {f"{name}_yoy_pct": percent_change(F.col(name), F.col(f"{name}_ly")) for name in _COMPARED}
+    compared = days.select("*", F.inline_outer("year_ago")).withColumns(changes)
+    return rounded(compared, ENRICHED_MEASURES).select(*CITY_DAY, *ENRICHED_MEASURES, run_date.alias("run_date"))
+
+
+def enrich_totals(totals: DataFrame, run_date: date, leap_day_counts: bool = True) -> DataFrame:
+    """Like :func:`daily_enriched`, from totals per city and day."""
+    days = with_calendar_slot(totals.select(*CITY_DAY, *daily_values()))
+    windows = {**rolling_means(order="slot"), "year_ago": year_ago_days(leap_day_counts)}
+    return finish_enriched(days.withColumns(windows), F.lit(run_date))
+
+
 def daily_enriched(silver: DataFrame, run_date: date, leap_day_counts: bool = True) -> DataFrame:
     """Daily values with rolling means and the change from the same day last year, rounded to tenths.
 
@@ -70,15 +90,7 @@ def daily_enriched(silver: DataFrame, run_date: date, leap_day_counts: bool = Tr
     Last year's values come from the same sorted pass as the rolling means, so the plan has one
     scan, two shuffles and no join.
     """
-    as_last_year = F.struct(*[F.col(name).alias(f"{name}_ly") for name in _COMPARED])
-    year_ago = F.collect_list(as_last_year).over(a_year_ago(leap_day_counts))
-    enriched = (
-        with_calendar_slot(daily_rollup(silver))
-        .withColumns({**rolling_means(order="slot"), "year_ago": year_ago})
-        .select("*", F.inline_outer("year_ago"))
-        .withColumns({f"{name}_yoy_pct": percent_change(F.col(name), F.col(f"{name}_ly")) for name in _COMPARED})
-    )
-    return rounded(enriched, ENRICHED_MEASURES).select(*CITY_DAY, *ENRICHED_MEASURES, F.lit(run_date).alias("run_date"))
+    return enrich_totals(day_totals(silver), run_date, leap_day_counts)
 
 
 def daily_kpis(enriched: DataFrame) -> DataFrame:
@@ -102,10 +114,14 @@ def finish_months(totals: DataFrame) -> DataFrame:
     return rounded(valued, MONTHLY_MEASURES)
 
 
+def kpis_of_months(totals: DataFrame, run_date: Column) -> DataFrame:
+    """Like :func:`monthly_kpis`, from totals per city and month."""
+    return finish_months(totals).select(*CITY_MONTH, *MONTHLY_MEASURES, run_date.alias("run_date"))
+
+
 def monthly_kpis(silver: DataFrame, run_date: date) -> DataFrame:
     """Mean temperatures and total precipitation per city and month. A day weighs as often as silver holds it."""
-    months = finish_months(month_totals(silver))
-    return months.select(*CITY_MONTH, *MONTHLY_MEASURES, F.lit(run_date).alias("run_date"))
+    return kpis_of_months(month_totals(silver), F.lit(run_date))
 
 
 def monthly_kpis_as_of(silver: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -8,6 +8,8 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climalake.operators.columns import any_of, present_columns
+
 
 class OnConflict(StrEnum):
     """What a load does with a key that the table already holds."""
@@ -31,10 +33,19 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_key(frame, keys, order, 1, "_rank").drop("_rank")
 
 
+def _filter_by_keys(frame: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same_key = [F.col(f"frame.`{key}`").eqNullSafe(F.col(f"other.`{key}`")) for key in keys]
+    return frame.alias("frame").join(other.select(*keys).alias("other"), same_key, how)
+
+
 def matching_rows(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``frame`` whose key occurs in ``other``; null matches null."""
-    same_key = [F.col(f"frame.`{key}`").eqNullSafe(F.col(f"other.`{key}`")) for key in keys]
-    return frame.alias("frame").join(other.select(*keys).alias("other"), same_key, "left_semi")
+    return _filter_by_keys(frame, other, keys, "left_semi")
+
+
+def unmatched_rows(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``frame`` whose key does not occur in ``other``; null matches null."""
+    return _filter_by_keys(frame, other, keys, "left_anti")
 
 
 def absent_rows(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,30 +53,44 @@ def absent_rows(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return incoming.join(target.select(*keys), list(keys), "left_anti")
 
 
-def upsert(
-    target: DataFrame,
+def _paired(target: DataFrame, incoming: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    old, new = target.select(*keys, F.struct("*").alias("_old")), incoming.select(*keys, F.struct("*").alias("_new"))
+    return old.join(new, list(keys), how)
+
+
+def _merged(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    old, new = F.col("_old"), F.col("_new")
+    columns, supplied = (pairs.schema[side].dataType.names for side in ("_old", "_new"))
+
+    def value(name: str) -> Column:
+        if name in keys:
+            return F.col(name)
+        return F.when(new.isNotNull(), new[name]).otherwise(old[name]) if name in supplied else old[name]
+
+    action = F.when(old.isNull(), "inserted").when(new.isNotNull(), "updated").otherwise("kept")
+    return pairs.select(*[value(name).alias(name) for name in columns], action.alias("_action"))
+
+
+def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target after new keys are inserted and existing ones overwritten, with the ``_action`` taken.
+
+    Both sides have one row per key. Only the columns that ``incoming`` supplies are overwritten,
+    even with null. The action is ``inserted``, ``updated`` or ``kept``.
+    """
+    return _merged(_paired(target, incoming, keys, "full"), keys)
+
+
+def changed_rows(
     incoming: DataFrame,
+    target: DataFrame,
     keys: Sequence[str],
     replaces: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
-    """The target after new keys are inserted and existing ones overwritten, with the ``_action`` taken.
+    """Those rows of :func:`upsert` that are new or differ from the stored ones.
 
-    Both sides have one row per key. Only the columns that ``incoming`` supplies are overwritten,
-    even with null. ``replaces(new, old)`` can restrict which rows are. The action is ``inserted``,
-    ``updated`` or ``kept``.
+    ``replaces(new, old)`` can restrict which stored rows may be overwritten.
     """
     old, new = F.col("_old"), F.col("_new")
-    both = target.select(*keys, F.struct("*").alias("_old")).join(
-        incoming.select(*keys, F.struct("*").alias("_new")), list(keys), "full"
-    )
-    overwrites = new.isNotNull() & replaces(new, old) if replaces else new.isNotNull()
-
-    def merged(name: str) -> Column:
-        if name in keys:
-            return F.col(name)
-        if name not in incoming.columns:
-            return old[name]
-        return F.when(old.isNull() | overwrites, new[name]).otherwise(old[name])
-
-    action = F.when(old.isNull(), "inserted").when(overwrites, "updated").otherwise("kept")
-    return both.select(*[merged(name).alias(name) for name in target.columns], action.alias("_action"))
+    differs = any_of(~new[name].eqNullSafe(old[name]) for name in present_columns(incoming, target.columns))
+    overwrites = differs & replaces(new, old) if replaces else differs
+    return _merged(_paired(target, incoming, keys, "right").where(old.isNull() | overwrites), keys)

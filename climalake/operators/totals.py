@@ -35,13 +35,14 @@ COMBINERS: dict[str, Callable[[str], Column]] = {
 _SHARED_TOTALS = ("n_rows", "sum_precip_mm", "sum_temp_avg", "n_temp_avg")
 DAY_TOTALS = (*_SHARED_TOTALS, "highest_max", "lowest_min", "sum_temp_range", "n_temp_range")
 MONTH_TOTALS = (*_SHARED_TOTALS, "sum_temp_max", "n_temp_max", "sum_temp_min", "n_temp_min")
+ALL_TOTALS = tuple(COMBINERS)
 
 
 def total_types(names: Sequence[str]) -> dict[str, DataType]:
     return {name: LONG if name.startswith("n_") else DOUBLE for name in names}
 
 
-def _totals(silver: DataFrame, keys: Sequence[Column | str], names: Sequence[str]) -> DataFrame:
+def _totals(silver: DataFrame, keys: Sequence[Column | str], names: Sequence[str], *more: Column) -> DataFrame:
     aggregates = {
         "n_rows": F.count("*"),
         "highest_max": F.max("temp_max"),
@@ -50,7 +51,7 @@ def _totals(silver: DataFrame, keys: Sequence[Column | str], names: Sequence[str
         **{f"n_{name}": F.count(name) for name in _AVERAGED},
     }
     dated = without_nan(silver.where(F.col("date").isNotNull()))
-    return dated.groupBy(*keys).agg(*[aggregates[name].alias(name) for name in names])
+    return dated.groupBy(*keys).agg(*[aggregates[name].alias(name) for name in names], *more)
 
 
 def day_totals(silver: DataFrame, *more_keys: Column | str) -> DataFrame:
@@ -63,6 +64,17 @@ def month_totals(silver: DataFrame, *more_keys: Column | str) -> DataFrame:
     return _totals(silver, ("city_code", month_start("date").alias("month"), *more_keys), MONTH_TOTALS)
 
 
+def full_day_totals(silver: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """Totals per city and day from which both the day's values and its month's follow."""
+    return _totals(silver, CITY_DAY, ALL_TOTALS, *more_aggregates)
+
+
+def months_of_days(totals: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """The :func:`month_totals` that :func:`full_day_totals` add up to."""
+    by_month = totals.groupBy("city_code", month_start("date").alias("month"))
+    return by_month.agg(*combined(MONTH_TOTALS), *more_aggregates)
+
+
 def combined(names: Sequence[str]) -> list[Column]:
     """The aggregates that merge several rows of totals into one."""
     return [COMBINERS[name](name).alias(name) for name in names]

@@ -27,7 +27,8 @@ from climalake.sources.lake import ParquetRuns
 from climalake.sources.warehouse import Warehouse
 
 
-def _by_run(totals: Callable[..., DataFrame], silver: DataFrame) -> DataFrame:
+def by_run(totals: Callable[..., DataFrame], silver: DataFrame) -> DataFrame:
+    """Totals of the rows that have both keys, apart for each ``run_date``."""
     return totals(keyed_rows(silver), F.col("run_folder").alias("run_date"))
 
 
@@ -37,31 +38,33 @@ def _finish_days(totals: DataFrame) -> DataFrame:
 
 def first_published_days(silver: DataFrame) -> DataFrame:
     """Each city-day's gold values in the first run that had it."""
-    return _finish_days(first_per_key(_by_run(day_totals, silver), CITY_DAY, ["run_date"]))
+    return _finish_days(first_per_key(by_run(day_totals, silver), CITY_DAY, ["run_date"]))
 
 
 def first_published_months(silver: DataFrame) -> DataFrame:
     """Each city-month's KPIs in the first run that had any of its days."""
-    return finish_months(first_per_key(_by_run(month_totals, silver), CITY_MONTH, ["run_date"]))
+    return finish_months(first_per_key(by_run(month_totals, silver), CITY_MONTH, ["run_date"]))
 
 
-def oldest_day_by_run(silver: DataFrame, runs: Sequence[date]) -> DataFrame:
-    """For each run and each city seen by then, the daily KPIs of the city's oldest day as they stood.
+def oldest_day_totals(totals: DataFrame) -> DataFrame:
+    """Of totals per city, day and ``run_date``, those that ever count towards a city's oldest day.
 
-    Every run so far that holds that day has it as its own oldest, so only those days are needed.
+    Every run so far that holds the oldest day so far has it as its own oldest. What is left out here
+    cannot come to matter through more rows, as they only move the oldest day back.
     """
-    own_oldest = first_per_key(_by_run(day_totals, silver), ("city_code", "run_date"), ["date"])
-    city_so_far = Window.partitionBy("city_code").orderBy("run_date")
+    own_oldest = first_per_key(totals, ("city_code", "run_date"), ["date"])
+    oldest_so_far = F.min("date").over(Window.partitionBy("city_code").orderBy("run_date"))
+    return own_oldest.withColumn("oldest", oldest_so_far).where("date = oldest").drop("oldest")
+
+
+def kpis_by_run(oldest: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """For each of the runs and each city seen by then, the daily KPIs of :func:`oldest_day_totals` as they stood."""
     day_so_far = Window.partitionBy(*CITY_DAY).orderBy("run_date")
-    stages = (
-        own_oldest.withColumn("oldest", F.min("date").over(city_so_far))
-        .where(F.col("date") == F.col("oldest"))
-        .select(
-            "city_code",
-            F.col("run_date").alias("since"),
-            F.lead("run_date").over(city_so_far).alias("until"),
-            *[COMBINERS[name](name).over(day_so_far).alias(name) for name in DAY_TOTALS],
-        )
+    stages = oldest.select(
+        "city_code",
+        F.col("run_date").alias("since"),
+        F.lead("run_date").over(Window.partitionBy("city_code").orderBy("run_date")).alias("until"),
+        *[COMBINERS[name](name).over(day_so_far).alias(name) for name in DAY_TOTALS],
     )
     covered = F.filter(
         F.lit(list(runs)).cast("array<date>"),
@@ -74,7 +77,8 @@ def replay_runs(silver: DataFrame, warehouse: Warehouse, rejected: ParquetRuns)
     """Create and fill the four tables. Silver rows with a null key go to ``rejected``."""
     runs = [run for (run,) in silver.select("run_folder").distinct().collect()]
     silver_table, *gold_tables = (warehouse.table(spec) for spec in schemas.WAREHOUSE_TABLES)
-    gold = (first_published_days(silver), first_published_months(silver), oldest_day_by_run(silver, runs))
+    kpis = kpis_by_run(oldest_day_totals(by_run(day_totals, silver)), runs)
+    gold = (first_published_days(silver), first_published_months(silver), kpis)
     concurrently(
         silver.sparkSession,
         partial(load_rows, silver, silver_table, LOADED_SILVER_COLUMNS, OnConflict.SKIP, rejected),

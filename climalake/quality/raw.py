@@ -24,8 +24,8 @@ _FOREIGN_UNITS = (("°F", 32, 5 / 9), ("inch", 0, 25.4))
 def audit_files(documents: DataFrame, quarantine: ParquetRuns) -> DataFrame:
     """One row per document: its state, its payloads and rows, a wrong run date, and the file that it repeats.
 
-    Unreadable documents go to ``quarantine`` with their text. Every text is read once and never
-    shuffled: copies within a run are found by their SHA-256 digest.
+    A run's unreadable documents, even if there are none, replace it in ``quarantine``, with their text.
+    Every text is read once and never shuffled: copies within a run are found by their SHA-256 digest.
     """
     readable = F.col("envelope").isNotNull()
     right_date = F.col("envelope.run_date").eqNullSafe(F.col("run_folder").cast("string"))
@@ -40,7 +40,10 @@ def audit_files(documents: DataFrame, quarantine: ParquetRuns) -> DataFrame:
         .withColumns({**findings, "digest": F.sha2("content", 256), "content": F.when(~readable, F.col("content"))})
         .drop("envelope")
     )
-    quarantine.replace_runs(inspected.where("state = 'unreadable'").select("file_id", "content", "run_folder"))
+    unreadable = F.col("state") == "unreadable"
+    sound = {run for run, faulty in inspected.groupBy("run_folder").agg(F.bool_or(unreadable)).collect() if not faulty}
+    set_aside = inspected.where(unreadable).select("file_id", "content", "run_folder")
+    quarantine.replace_runs(set_aside, emptied=sound & quarantine.runs().keys())
     originals = inspected.groupBy("run_folder", "digest").agg(F.min("file_id").alias("original"))
     return inspected.join(originals, ["run_folder", "digest"]).select(
         "file_id", "run_folder", *findings, F.nullif("original", "file_id").alias("copy_of")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climalake.quality import coverage, raw, revisions, silver
+from climalake.quality import coverage, raw, revisions, silver, validation
 from climalake.queries.inputs import GOLD_RUN, read_locations, read_raw_files, read_silver
 from climalake.sources.archive import Archive
 from climalake.sources.lake import Lake
@@ -41,6 +41,12 @@ def silver_quality(spark: SparkSession, archive_dir: str) -> DataFrame:
     return silver.profile_runs(read_silver(spark, archive_dir))
 
 
+def validate_silver(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Quarantine impossible values and spikes, and store each day's newest sound temperatures and rain."""
+    report = validation.validate_silver(Lake(spark, scratch_folder(spark)), read_silver(spark, archive_dir))
+    return spark.read.parquet(report.path)
+
+
 def rain_overcount(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Show by how much overlapping runs inflate each city's monthly precipitation."""
     return revisions.rain_overcount(read_silver(spark, archive_dir))

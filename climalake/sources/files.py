@@ -1,15 +1,32 @@
-"""Listing folders and keeping small notes, on any file system that the session can reach."""
+"""Listing folders and keeping small notes, on any file system that the session can reach.
+
+Lists of paths pass between Python and the JVM as one string, since a call for each would be slow.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from hashlib import sha256
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+_SEPARATOR = "\0"
+
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
@@ -24,17 +41,51 @@ def is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
+def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    if not statuses:
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(_as_sequence(spark, paths).mkString(_SEPARATOR).split(_SEPARATOR))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern, in name order."""
     file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return _paths_of(spark, file_system.globStatus(path))
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's data files that have no bytes. Spark's readers pass over them in silence."""
+def folder_version(spark: SparkSession, folder: str) -> str:
+    """A value that changes when a folder gains or loses bytes or entries. Spark gives every file a new name."""
     file_system, path = _locate(spark, folder)
-    empty = (status for status in file_system.listStatus(path) if status.getLen() == 0 and status.isFile())
-    return sorted(name for status in empty if not is_hidden(name := status.getPath().getName()))
+    names = [entry.rpartition("/")[2] for entry in _paths_of(spark, file_system.listStatus(path))]
+    return sha256(repr((names, file_system.getContentSummary(path).getLength())).encode()).hexdigest()[:16]
+
+
+def read_parquet(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """``reader.parquet(*paths)`` for any number of paths."""
+    if not paths:
+        return reader.parquet()
+    splitter = _java_class(reader._spark, "java.util.regex.Pattern").compile(_SEPARATOR)
+    return reader._df(reader._jreader.parquet(splitter.split(_SEPARATOR.join(paths))))
+
+
+def empty_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path`` of each data file under the folders that has no bytes: Spark lists these, but no task meets them."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
+    names = _as_sequence(spark, scan._jdf.inputFiles())
+    text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, text).toDF(), spark).toDF("path")
+    met = scan.select("_metadata.file_path").toDF("path")
+    # The two spell a missing host differently.
+    path = F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path")
+    return listed.select(path).join(met.select(path), "path", "left_anti")
+
+
+def stream_reader(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for files that arrive in a folder. By default it would ignore any dated a week before the newest."""
+    make_folder(spark, folder)
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup="true")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -5,8 +5,10 @@
     raw/run_folder=<day>/                  JSON, one envelope per line
     silver/run_folder=<day>/               Parquet
     gold/<output>/run_folder=<day>/        Parquet: daily_enriched, daily_kpis, monthly_kpis
+    gold/current/                          the same outputs as keyed tables, kept in step with silver
     previews/<dataset>/run_folder=<day>/   one CSV file
     compacted/                             Parquet, one row per city and day
+    validated/                             Parquet: sound values per city and day, and the rows that failed
     quarantine/run_folder=<day>/           unreadable raw documents
     rejected/<table>/run_folder=<day>/     rows that a load set aside
 
@@ -22,19 +24,19 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from climalake.functions.dates import run_of_path
 from climalake.functions.payloads import on_one_line
-from climalake.schemas import DATE, SILVER_FILES, TEXT, struct
-from climalake.session import small_frame
+from climalake.operators.flatten import with_envelope
+from climalake.schemas import SILVER_FILES
 from climalake.sources import files
 
 _RUN_FOLDER = re.compile(r"/(?:run_folder=)?(\d{4}-\d{2}-\d{2})$")
 _PARQUET_ONLY = {"pathGlobFilter": "*.parquet"}
 _AT_ANY_DEPTH = {"recursiveFileLookup": "true"}
+_BUNDLED = "bundled"
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
@@ -55,8 +57,8 @@ def _scan(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     if root and not others:
         # Partition discovery refuses folders of different depth, as when only some runs were streamed.
         with suppress(SparkRuntimeException):
-            return _with_origin(reader.option("basePath", root).parquet(*paths)).drop("_batch")
-    return _with_origin(reader.options(**_AT_ANY_DEPTH).parquet(*paths))
+            return _with_origin(files.read_parquet(reader.option("basePath", root), paths)).drop("_batch")
+    return _with_origin(files.read_parquet(reader.options(**_AT_ANY_DEPTH), paths))
 
 
 def read_run_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
@@ -109,11 +111,16 @@ class RunFolders:
         except KeyError as missing:
             raise FileNotFoundError(f"no run {missing.args[0]} in {self.root}") from None
 
-    def _stream_reader(self, max_files_per_batch: int | None) -> DataStreamReader:
-        files.make_folder(self.spark, self.root)
-        # By default a file is ignored if it was last modified a week before the newest one.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **_AT_ANY_DEPTH)
-        return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    def versions(self) -> dict[date, str]:
+        """For each run, a value that changes whenever the run is written to."""
+        return {run: files.folder_version(self.spark, folder) for run, folder in self.runs().items()}
+
+
+def _raw_origin(path: Column) -> list[Column]:
+    """A raw file's run and its ``file_id``: its name, or that which a ``file=<name>`` folder gives it."""
+    given = F.regexp_extract(path, rf"/file=(?!{_BUNDLED}/)([^/]+)/[^/]+$", 1)
+    name = F.when(given != "", given).otherwise(F.substring_index(path, "/", -1))
+    return [name.alias("file_id"), run_of_path(path).alias("run_folder")]
 
 
 class RawRuns(RunFolders):
@@ -122,8 +129,7 @@ class RawRuns(RunFolders):
     @staticmethod
     def _documents(lines: DataFrame) -> DataFrame:
         return lines.select(
-            F.col("_metadata.file_name").alias("file_id"),
-            run_of_path(F.col("_metadata.file_path")).alias("run_folder"),
+            *_raw_origin(F.col("_metadata.file_path")),
             F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("landed_at"),
             F.col("value").alias("content"),
         )
@@ -133,28 +139,35 @@ class RawRuns(RunFolders):
         folders = self.existing(runs)
         reader = self.spark.read.options(**_AT_ANY_DEPTH)
         documents = self._documents(reader.text(list(folders.values()), wholetext=multi_line, lineSep="\n"))
-        empty = [(name, run, "") for run, folder in folders.items() for name in files.empty_files(self.spark, folder)]
-        if not empty:
-            return documents
-        blanks = small_frame(self.spark, empty, struct(file_id=TEXT, run_folder=DATE, content=TEXT))
-        return documents.unionByName(blanks, allowMissingColumns=True)
+        return documents.unionByName(self.empty_documents(folders), allowMissingColumns=True)
+
+    def empty_documents(self, runs: Iterable[date] | None = None) -> DataFrame:
+        """A document without text for each file that has no bytes."""
+        paths = files.empty_files(self.spark, list(self.existing(runs).values()))
+        return paths.select(*_raw_origin(F.col("path")), F.lit("").alias("content"))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The documents of all runs as their files arrive. Files must appear whole; empty ones are not seen."""
-        lines = self._stream_reader(max_files_per_batch).text(self.root, lineSep="\n")
+        """The documents of all runs as their files arrive, whole. An empty file starts a batch, but has no row."""
+        lines = files.stream_reader(self.spark, self.root, max_files_per_batch).text(self.root, lineSep="\n")
         return self._documents(lines).where(F.col("run_folder").isNotNull())
 
     def append(self, documents: DataFrame) -> None:
-        """Add documents to the runs that they name in ``run_folder``."""
-        self._writer(documents).mode("append").text(self.root)
+        """Add archived documents to the runs that they name in ``run_folder``.
+
+        Readable ones are bundled as JSON lines. Each of the others stays a file of its own, known by its
+        ``file_id``, so that it spoils no bundle and the quarantine can name it.
+        """
+        own_name = F.when(F.col("envelope").isNull(), F.col("file_id").cast("string")).otherwise(_BUNDLED)
+        self._writer(with_envelope(documents).withColumn("file", own_name), "file").mode("append").text(self.root)
 
     def replace_runs(self, documents: DataFrame) -> None:
         """Replace the runs that the documents name. A run's old files stay until all new ones are written."""
         self._writer(documents).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.root)
 
     @staticmethod
-    def _writer(documents: DataFrame) -> DataFrameWriter:
-        return documents.select("run_folder", on_one_line(F.col("content"))).write.partitionBy("run_folder")
+    def _writer(documents: DataFrame, *subfolders: str) -> DataFrameWriter:
+        folders = ("run_folder", *subfolders)
+        return documents.select(*folders, on_one_line(F.col("content"))).write.partitionBy(*folders)
 
 
 class ParquetRuns(RunFolders):
@@ -196,8 +209,8 @@ class SilverRuns(ParquetRuns):
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of all runs as their files arrive."""
-        reader = self._stream_reader(max_files_per_batch).schema(SILVER_FILES).options(**_PARQUET_ONLY)
-        return _with_origin(reader.parquet(self.root))
+        reader = files.stream_reader(self.spark, self.root, max_files_per_batch)
+        return _with_origin(reader.schema(SILVER_FILES).options(**_PARQUET_ONLY).parquet(self.root))
 
 
 class Lake:

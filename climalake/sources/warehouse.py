@@ -14,25 +14,28 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from climalake.operators.columns import conform
-from climalake.operators.keyed import OnConflict, absent_rows, matching_rows, upsert
+from climalake.operators.keyed import OnConflict, absent_rows, changed_rows, matching_rows, unmatched_rows
 from climalake.schemas import TableSpec
-from climalake.session import small_frame
+from climalake.session import cached, shuffle_partitions, small_frame
 from climalake.sources import files
 
 _LOAD = re.compile(r"/load=(\d+)(?:-([^/]+))?$")
 _PERIOD = re.compile(r"(.*)/_whole=(true|false)/_period=([^/]+)$")
 _UNDATED = "undated"
-_SALTS = 8
+
+# A period is written by one task for every this many shuffle partitions.
+_PARTITIONS_PER_SALT = 8
 
 
 class Table(Protocol):
@@ -73,30 +76,54 @@ class ParquetTable:
             raise ValueError(f"table {spec.name} is keyed on {table.spec.keys}, not on {spec.keys}")
         return table
 
-    def with_column(self, name: str, kind: DataType) -> ParquetTable:
-        """Add a column, null in the stored rows, unless the table has it."""
-        if name in self.spec.columns:
-            return self
-        wider = StructType([*self.spec.schema, StructField(name, kind)])
-        return replace(self, spec=replace(self.spec, schema=wider))._define()
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some periods."""
+        live = self._live_folders()
+        return self._scan([path for period in live if periods is None or period in periods for path in live[period]])
 
-    def read(self) -> DataFrame:
-        return self._scan(self._live_folders())
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods in which rows fall."""
+        if not self.spec.time_key:
+            return {_UNDATED}
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those periods in which ``rows`` fall."""
-        return self._scan(self._folders_around(rows, self._live_folders()))
+        return self.read(self.periods_of(rows) if self._finished_loads() else ())
 
     def merge(self, rows: DataFrame, on_conflict: OnConflict) -> None:
-        keys = self.spec.keys
+        """Add new keys, and on request update the others. ``rows`` are read twice, so cache them if costly."""
         if OnConflict(on_conflict) is OnConflict.UPDATE:
-            self.revise(rows, lambda stored, incoming: upsert(stored, incoming, keys))
+            self.update(rows)
         else:
-            self.append(absent_rows(rows, self.read_around(rows), keys))
+            self.append(absent_rows(rows, self.read_around(rows), self.spec.keys))
+
+    def update(self, rows: DataFrame, replaces: Callable[[Column, Column], Column] | None = None) -> None:
+        """Add new keys, and overwrite the supplied columns of others unless ``replaces(new, old)`` forbids it.
+
+        Only periods in which a value then differs are rewritten, so the same rows a second time write nothing.
+        """
+        if not self._finished_loads():
+            self.append(rows)
+            return
+        with cached(changed_rows(rows, self.read_around(rows), self.spec.keys, replaces)) as changes:
+            self.apply(changes, F.col("_action") == "updated")
+
+    def apply(self, rows: DataFrame, is_stored: Column, is_gone: Column | None = None, label: str = "") -> None:
+        """Put whole rows in place of those with their keys, or remove those; cache the rows if they are costly.
+
+        Only periods with a row that ``is_stored`` are rewritten. Without rows or a label nothing is written.
+        """
+        overwrites = dict(rows.groupBy(self._period()).agg(F.bool_or(is_stored)).collect())
+        if overwrites or label:
+            rewritten = [period for period, has_stored in overwrites.items() if has_stored]
+            untouched = unmatched_rows(self.read(rewritten), rows.where(is_stored), self.spec.keys)
+            staying = rows if is_gone is None else rows.where(~is_gone)
+            self.replace(rewritten, untouched.unionByName(conform(staying, self.spec.schema)), label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows whose keys are known to be new."""
-        self._write(rows, label=label)
+        self.replace((), rows, label)
 
     def revise(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
         """Store ``combine(stored rows, rows)``, which must give one row for each key of either side.
@@ -107,20 +134,45 @@ class ParquetTable:
         """
         if label and label in self.labels():
             return
-        rewritten = self._folders_around(rows, self._live_folders())
+        rewritten = set(self._live_folders())
         if rewritten and self.spec.time_key:
-            rewritten = self._folders_around(matching_rows(self._scan(rewritten), rows, self.spec.keys), rewritten)
-        self._write(combine(self._scan(rewritten), rows), rewritten, label)
+            rewritten = self.periods_of(matching_rows(self.read_around(rows), rows, self.spec.keys))
+        self.replace(rewritten, combine(self.read(rewritten), rows), label)
+
+    def replace(self, periods: Collection[str], rows: DataFrame, label: str = "") -> None:
+        """In one load, make ``rows`` all that the given periods hold, even if none fall there, and add the others."""
+        taken = [int(_LOAD.search(load)[1]) for load in files.glob(self.spark, f"{self.folder}/load=*")]
+        load = f"{self.folder}/load={max(taken, default=0) + 1:09d}" + (f"-{label}" if label else "")
+        for period in periods:
+            files.make_folder(self.spark, f"{load}/_whole=true/_period={period}")
+        salts = math.ceil(shuffle_partitions(self.spark) / _PARTITIONS_PER_SALT)
+        (
+            conform(rows, self.spec.schema)
+            .withColumn("_period", self._period())
+            .withColumn("_salt", F.pmod(F.xxhash64(*self.spec.keys), salts))
+            # Gathers a period into few files. Adaptive execution splits whatever is still large after salting.
+            .hint("rebalance", "_period", "_salt")
+            .drop("_salt")
+            .withColumn("_whole", F.col("_period").isin(list(periods)))
+            .write.mode("append")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy("_whole", "_period")
+            .parquet(load)
+        )
 
     def labels(self) -> list[str]:
         """The labels of the finished loads that have one, oldest first."""
         return [label for load in self._finished_loads() if (label := _LOAD.search(load)[2])]
 
+    def periods_written(self, label: str) -> set[str]:
+        """The periods that the load with a label added to or replaced."""
+        return {match[3] for match in self._finished_periods() if _LOAD.search(match[1])[2] == label}
+
     def compact(self) -> None:
         """Rewrite the periods that have gathered additions, so that each is one folder again."""
-        scattered = {period: folders for period, folders in self._live_folders().items() if len(folders) > 1}
+        scattered = [period for period, folders in self._live_folders().items() if len(folders) > 1]
         if scattered:
-            self._write(self._scan(scattered), scattered)
+            self.replace(scattered, self.read(scattered))
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. The last labelled load stays, as it may be offered again."""
@@ -158,33 +210,10 @@ class ParquetTable:
             live[period] = [match[0]] if whole == "true" else [*live.get(period, []), match[0]]
         return live
 
-    def _folders_around(self, rows: DataFrame, folders: dict[str, list[str]]) -> dict[str, list[str]]:
-        if not folders or not self.spec.time_key:
-            return folders
-        periods = {period for (period,) in rows.select(self._period()).distinct().collect()}
-        return {period: paths for period, paths in folders.items() if period in periods}
-
-    def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
-        paths = [path for group in folders.values() for path in group]
+    def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, whole_periods: Collection[str] = (), label: str = "") -> None:
-        taken = [int(_LOAD.search(load)[1]) for load in files.glob(self.spark, f"{self.folder}/load=*")]
-        name = f"load={max(taken, default=0) + 1:09d}" + (f"-{label}" if label else "")
-        (
-            conform(rows, self.spec.schema)
-            .withColumn("_period", self._period())
-            .withColumn("_salt", F.pmod(F.xxhash64(*self.spec.keys), _SALTS))
-            # Gathers a period into few files. Adaptive execution splits whatever is still large after salting.
-            .hint("rebalance", "_period", "_salt")
-            .drop("_salt")
-            .withColumn("_whole", F.col("_period").isin(list(whole_periods)))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy("_whole", "_period")
-            .parquet(f"{self.folder}/{name}")
-        )
+        return files.read_parquet(self.spark.read.schema(self.spec.schema), paths)
 
 
 @dataclass(frozen=True)

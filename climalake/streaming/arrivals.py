@@ -26,8 +26,7 @@ class Inbox:
         rows.write.mode("append").parquet(self.folder)
 
     def stream(self) -> DataFrame:
-        files.make_folder(self.spark, self.folder)
-        return self.spark.readStream.schema(self.schema).parquet(self.folder)
+        return files.stream_reader(self.spark, self.folder).schema(self.schema).parquet(self.folder)
 
 
 def in_waves(rows: DataFrame, arrival: str, waves: int) -> list[DataFrame]:

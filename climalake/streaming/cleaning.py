@@ -3,21 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from climalake.functions.dates import run_of_path
 from climalake.operators.flatten import silver_rows, with_envelope
-from climalake.operators.keyed import upsert
 from climalake.operators.snapshots import current_days
 from climalake.plans.silver import CleanReport, count_by_run, decode, unreadable
-from climalake.schemas import CITY_DAY, SILVER_COLUMNS
+from climalake.schemas import CITY_DAY, SILVER_COLUMNS, TableSpec
 from climalake.session import cached, concurrently
+from climalake.sources import files
 from climalake.sources.lake import Lake
+from climalake.sources.scratch import materialize
 from climalake.sources.warehouse import ParquetTable
 from climalake.streaming.job import StreamJob
 
+_ORIGIN = (*CITY_DAY, "run_date", "file_id")
+
+
+def decode_batch(lake: Lake, batch: DataFrame, batch_id: int) -> DataFrame:
+    """A batch's parsed documents, and the empty files that no other batch has reported, for which it has no rows."""
+    files.make_folder(lake.spark, lake.quarantine.root)
+    path = F.col("_metadata.file_path")
+    reported = (
+        lake.spark.read.schema("file_id string")
+        .parquet(lake.quarantine.root, recursiveFileLookup=True)
+        .where(~path.contains(f"/_batch={batch_id}/"))
+        .select("file_id", run_of_path(path).alias("run_folder"))
+    )
+    empty = lake.raw.empty_documents().join(reported, ["file_id", "run_folder"], "left_anti")
+    return decode(batch if empty.isEmpty() else batch.unionByName(materialize(empty), allowMissingColumns=True))
+
 
 def add_to_silver(lake: Lake, decoded: DataFrame, batch_id: int) -> list[CleanReport]:
     """Add a batch's rows to their runs' silver, and its unreadable documents to the quarantine."""
-    reports = count_by_run(decoded)
+    reports = count_by_run(lake, decoded)
     concurrently(
         lake.spark,
         lambda: lake.silver.add_batch(silver_rows(decoded), batch_id),
@@ -40,29 +59,37 @@ class IncrementalSilver(StreamJob):
             raise ValueError(f"some raw runs of {lake.root} are in silver already; a new stream would repeat them")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode(batch)) as decoded:
+        with cached(decode_batch(self.lake, batch, batch_id)) as decoded:
             add_to_silver(self.lake, decoded, batch_id)
 
 
-def _supersedes(new: Column, old: Column) -> Column:
-    """A later run wins, and within a run the earlier file. A stored row of unknown origin gives way."""
-    earlier_file = old["file_id"].isNull() | (new["file_id"] < old["file_id"])
+def _is_newer_file(new: Column, old: Column) -> Column:
     same_run = new["run_date"] == old["run_date"]
-    return old["run_date"].isNull() | (new["run_date"] > old["run_date"]) | (same_run & earlier_file)
+    return (new["run_date"] > old["run_date"]) | (same_run & (new["file_id"] < old["file_id"]))
+
+
+def _is_not_older_run(new: Column, old: Column) -> Column:
+    return old["run_date"].isNull() | (new["run_date"] >= old["run_date"])
 
 
 class NewestSilver(StreamJob):
     """Keeps the warehouse's silver table at the newest values, in whatever order files arrive.
 
-    The table gains a ``file_id`` column, so that a stored row can be ranked against later arrivals.
+    A later run wins, and within a run the earlier file. The table has no column for the file, so the job
+    keeps each day's best origin so far in a table of its own. A row that came from elsewhere gives way
+    unless its run is later.
     """
 
     def __init__(self, table: ParquetTable) -> None:
-        super().__init__(table.spark, table.folder)
+        super().__init__(table.spark, f"{table.folder}/_stream")
         self.table = table
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        winners = current_days(silver_rows(with_envelope(batch))).select(*SILVER_COLUMNS, "file_id")
-        self.table = self.table.with_column("file_id", winners.schema["file_id"].dataType)
-        with cached(winners):
-            self.table.revise(winners, lambda stored, incoming: upsert(stored, incoming, CITY_DAY, _supersedes))
+        with cached(current_days(silver_rows(with_envelope(batch))).select(*SILVER_COLUMNS, "file_id")) as arrived:
+            claims = arrived.select(*_ORIGIN)
+            spec = TableSpec("origins", claims.schema, CITY_DAY, time_key="date")
+            origins = ParquetTable.open(self.spark, f"{self.folder}/origins", spec)
+            origins.update(claims, _is_newer_file)
+            winners = arrived.join(origins.read_around(claims), list(_ORIGIN), "left_semi")
+            with cached(winners.select(*SILVER_COLUMNS)) as rows:
+                self.table.update(rows, _is_not_older_run)

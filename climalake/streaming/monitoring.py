@@ -56,6 +56,8 @@ _HEALTH = TableSpec(
     "fetch_health",
     struct(window_start=CLOCK_TIME, **dict.fromkeys(_CALL_SUMS, LONG), max_ms=INT),
     keys=("window_start",),
+    time_key="window_start",
+    period="month",
 )
 
 

@@ -8,97 +8,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climalake import schemas
+from climalake.functions.dates import month_key
 from climalake.operators.columns import any_null
 from climalake.operators.flatten import silver_rows
-from climalake.operators.gold import KPI_NAMES, finish_months
-from climalake.operators.keyed import OnConflict, first_per_key, upsert
+from climalake.operators.keyed import OnConflict
 from climalake.operators.snapshots import current_days, keyed_rows
-from climalake.operators.totals import DAILY_MEASURES, MONTH_TOTALS, add_totals, month_totals, total_types
-from climalake.plans.refresh import DailyGold
-from climalake.plans.silver import decode
-from climalake.schemas import CITY_DAY, CITY_MONTH, DATE, TEXT, TableSpec, doubles, struct
+from climalake.operators.totals import DAY_TOTALS, add_totals, day_totals, total_types
+from climalake.plans.refresh import CurrentGold
+from climalake.plans.replay import by_run, kpis_by_run, oldest_day_totals
+from climalake.schemas import CITY_DAY, CITY_MONTH, DATE, TEXT, TableSpec, struct
 from climalake.session import cached, concurrently
 from climalake.sources.lake import Lake
 from climalake.sources.warehouse import ParquetTable, Warehouse
-from climalake.streaming.cleaning import add_to_silver
+from climalake.streaming.cleaning import add_to_silver, decode_batch
 from climalake.streaming.job import StreamJob, batch_label
 
-_MONTHLY_GOLD = TableSpec(
-    "monthly_gold",
-    struct(city_code=TEXT, month=DATE, **total_types(MONTH_TOTALS)),
-    keys=CITY_MONTH,
-    time_key="month",
-    period="year",
+_OLDEST_DAYS = TableSpec(
+    "oldest_days",
+    struct(city_code=TEXT, run_date=DATE, date=DATE, **total_types(DAY_TOTALS)),
+    keys=("city_code", "run_date"),
 )
-_OLDEST_DAYS = TableSpec("oldest_days", struct(city_code=TEXT, date=DATE, **doubles(*KPI_NAMES)), keys=("city_code",))
 
 
 class IncrementalPublish(StreamJob):
-    """After each batch of raw files, adds to silver, refreshes gold and upserts the four warehouse tables.
+    """After each batch of raw files, adds to silver and to the lake's current gold, and upserts the four tables.
 
-    Only the days, months and cities that a batch touches are worked out again. Silver and gold
-    take a batch once, and the tables get values read back from them, so a batch that stopped at
-    any point can simply be run again. The stream starts from a lake without silver.
+    Only the days and months that a batch touches are worked out again. Silver and gold take a batch
+    once, and the tables get values read back from them, so a batch that stopped at any point can
+    simply be run again. The stream starts from a lake without silver.
+
+    Run dates come from the data, so the tables do not depend on the order or grouping of files: a day or
+    month bears the newest run that holds it, and every run has daily KPIs as they stood after it.
     """
 
     def __init__(self, lake: Lake, warehouse: Warehouse) -> None:
         super().__init__(lake.spark, f"{lake.root}/streams/publish")
         if not self.has_started() and lake.silver.runs():
             raise ValueError(f"{lake.root} has silver already, which a new stream's gold would know nothing of")
-        self.lake = lake
-        self.days = DailyGold(lake.spark, f"{self.folder}/daily_gold")
-        self.months = ParquetTable.open(lake.spark, f"{self.folder}/monthly_gold", _MONTHLY_GOLD)
+        self.lake, self.gold = lake, CurrentGold(lake)
         self.oldest_days = ParquetTable.open(lake.spark, f"{self.folder}/oldest_days", _OLDEST_DAYS)
         self.tables = {spec.name: warehouse.table(spec) for spec in schemas.WAREHOUSE_TABLES}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode(batch)) as decoded:
-            runs = [report.run_date for report in add_to_silver(self.lake, decoded, batch_id) if report.rows]
-            if not runs:
+        with cached(decode_batch(self.lake, batch, batch_id)) as decoded:
+            arrived = [report.run_date for report in add_to_silver(self.lake, decoded, batch_id) if report.rows]
+            if not arrived:
                 return
+            # What a batch changes lies in its own runs and in later ones.
+            runs = [run for run in self.lake.silver.runs() if run >= min(arrived)]
             rows, rejected = silver_rows(decoded), self.lake.rejected(schemas.SILVER_TABLE.name)
             with cached(keyed_rows(rows).select(*CITY_DAY).distinct()) as touched:
                 concurrently(
                     self.spark,
                     lambda: rejected.add_batch(rows.where(any_null(CITY_DAY)), batch_id),
-                    lambda: self._publish_silver(touched, min(runs)),
-                    lambda: self._publish_days(rows, touched, batch_label(batch_id)),
-                    lambda: self._publish_months(rows, batch_label(batch_id)),
+                    lambda: self._publish_silver(touched, runs),
+                    lambda: self._publish_gold(rows, touched, batch_label(batch_id)),
+                    lambda: self._publish_kpis(rows, runs, batch_label(batch_id)),
                 )
 
     def _upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         with cached(rows.select(*spec.columns)) as incoming:
             self.tables[spec.name].merge(incoming, OnConflict.UPDATE)
 
-    def _publish_silver(self, touched: DataFrame, earliest_run: date) -> None:
-        """A touched day's newest row lies in one of the batch's runs or in a later one."""
-        silver = self.lake.silver.rows(run for run in self.lake.silver.runs() if run >= earliest_run)
-        self._upsert(schemas.SILVER_TABLE, current_days(silver).join(touched, list(CITY_DAY), "left_semi"))
-
-    def _publish_gold(self, spec: TableSpec, rows: DataFrame) -> None:
-        self._upsert(spec, rows.withColumn("run_date", F.lit(self.lake.silver.latest_run())))
-
-    def _publish_days(self, rows: DataFrame, touched: DataFrame, label: str) -> None:
-        self.days.add(rows, label)
-        revised = self.days.table.read_around(touched).join(touched, list(CITY_DAY), "left_semi")
-        with cached(revised.select(*CITY_DAY, *DAILY_MEASURES)) as days:
-            concurrently(
-                self.spark, lambda: self._publish_gold(schemas.DAILY_TABLE, days), lambda: self._publish_kpis(days)
-            )
-
-    def _publish_kpis(self, revised: DataFrame) -> None:
+    def _publish_silver(self, touched: DataFrame, runs: list[date]) -> None:
+        newest = current_days(self.lake.silver.rows(runs))
+        self._upsert(schemas.SILVER_TABLE, newest.join(touched, list(CITY_DAY), "left_semi"))
+
+    def _publish_gold(self, rows: DataFrame, touched: DataFrame, label: str) -> None:
+        self.gold.add(rows, label)
+        days = self.gold.daily_enriched(around=touched).join(touched, list(CITY_DAY), "left_semi")
+        touched_months = touched.withColumn("month", month_key(F.col("date")))
+        months = self.gold.monthly_kpis(around=touched).join(touched_months, list(CITY_MONTH), "left_semi")
+        concurrently(
+            self.spark,
+            # The two rows of 28 February after a leap year are alike in this table's columns.
+            lambda: self._upsert(schemas.DAILY_TABLE, days.dropDuplicates(list(CITY_DAY))),
+            lambda: self._upsert(schemas.MONTHLY_KPIS_TABLE, months),
+        )
+
+    def _publish_kpis(self, rows: DataFrame, runs: list[date], label: str) -> None:
         """A city's daily KPIs are those of its oldest day, kept aside so that no batch has to search for it."""
-
-        def oldest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return upsert(stored, arrived, _OLDEST_DAYS.keys, lambda new, old: new["date"] <= old["date"])
-
-        candidates = first_per_key(revised, _OLDEST_DAYS.keys, ["date"])
-        self.oldest_days.revise(candidates, oldest)
-        kpis = self.oldest_days.read().join(candidates, "city_code", "left_semi").withColumnsRenamed(KPI_NAMES)
-        self._publish_gold(schemas.DAILY_KPIS_TABLE, kpis)
-
-    def _publish_months(self, rows: DataFrame, label: str) -> None:
-        with cached(month_totals(keyed_rows(rows))) as arrived:
-            self.months.revise(arrived, add_totals, label)
-            revised = self.months.read_around(arrived).join(arrived, list(CITY_MONTH), "left_semi")
-            self._publish_gold(schemas.MONTHLY_KPIS_TABLE, finish_months(revised))
+        self.oldest_days.revise(by_run(day_totals, rows), lambda *both: oldest_day_totals(add_totals(*both)), label)
+        self._upsert(schemas.DAILY_KPIS_TABLE, kpis_by_run(self.oldest_days.read(), runs))

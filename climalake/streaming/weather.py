@@ -26,6 +26,7 @@ _ROLLUP = TableSpec(
     struct(city_code=TEXT, date=DATE, **total_types(DAY_TOTALS)),
     keys=CITY_DAY,
     time_key="date",
+    period="month",
 )
 
 _RECENT_DAY = struct(date=DATE, run_folder=DATE, file_id=TEXT, row_id=LONG, **doubles(*OBSERVED))
@@ -52,7 +53,8 @@ class DailyRollup(StreamJob):
         self.table = ParquetTable.open(spark, folder, _ROLLUP)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.revise(day_totals(batch), add_totals, batch_label(batch_id))
+        with cached(day_totals(batch)) as totals:
+            self.table.revise(totals, add_totals, batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return rounded(self.table.read().select(*CITY_DAY, "n_rows", *daily_values()), DAILY_MEASURES)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from climalake.schemas import LOCATIONS, SILVER_HISTORY
@@ -70,7 +71,29 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
 
 
 def assert_rows(frame: DataFrame, columns: str, expected: Iterable[tuple]) -> None:
-    assert bag(frame, *columns.split()) == Counter(expected)
+    actual = bag(frame, *columns.split())
+    assert actual == Counter(expected), actual
+
+
+def assert_near(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    """Exactly these rows with all their columns, in any order, and with fractions equal to six places."""
+
+    def coarse(rows: Iterable[tuple]) -> Counter:
+        return Counter(tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows)
+
+    actual = coarse(bag(frame).elements())
+    assert actual == coarse(expected), actual
+
+
+def counting(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which are counted every time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)
 
 
 def files_under(folder: str) -> dict[str, bytes]:

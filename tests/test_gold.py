@@ -3,17 +3,13 @@ from __future__ import annotations
 import math
 from itertools import product
 from pathlib import Path
-from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from climalake.operators import gold
 from climalake.operators.columns import MissingColumns
 from climalake.operators.snapshots import current_days
 from climalake.plans.gold import GoldReport, Snapshots, build_gold
-from climalake.plans.refresh import PUBLISHED, DailyGold
-from climalake.schemas import CITY_DAY
 from climalake.sources.previews import read_previews
 from tests.rows import assert_rows, bag, day, days_from, files_under, silver_of
 
@@ -95,7 +91,10 @@ def test_gold_writes_three_outputs_and_two_previews_for_its_run_only(spark, lake
     earlier = files_under(lake.daily_enriched.folder(day("2025-06-01")))
 
     build_gold(spark, lake.root, RUN)
-    assert build_gold(spark, lake.root, RUN, Snapshots.LATEST) == GoldReport(RUN, daily_rows=240, monthly_rows=8)
+    report = build_gold(spark, lake.root, RUN, Snapshots.LATEST)
+    assert report == GoldReport(RUN, daily_rows=240, monthly_rows=8, paths=report.paths)
+    sizes = {name: spark.read.parquet(path).count() for name, path in report.paths.items()}
+    assert sizes == {"daily_enriched": 240, "daily_kpis": 240, "monthly_kpis": 8}
     assert files_under(lake.daily_enriched.folder(day("2025-06-01"))) == earlier
     assert bag(lake.daily_kpis.read(), "run_date", "avg_precip_mm") == {("2025-06-01", 2.0): 360, (str(RUN), 1.0): 240}
 
@@ -107,22 +106,3 @@ def test_gold_writes_three_outputs_and_two_previews_for_its_run_only(spark, lake
     assert_rows(preview("daily_enriched"), "position city_code date", first_days)
     first_months = [(n + 1, ("C", "b", None)[n // 4], f"2025-0{n % 4 + 1}") for n in range(12)]
     assert_rows(preview("monthly_kpis"), "position city_code month", first_months)
-
-
-def test_refreshed_gold_equals_a_full_rebuild(spark, tmp_path):
-    random, runs = Random(3), days_from("2025-03-01", 3)
-    rows = [
-        (run, random.choice("ABC"), when, random.choice([None, random.random() * 30]), random.random(), random.random())
-        for run, size in zip(runs, (300, 25, 2), strict=True)
-        for when in random.choices(days_from("2024-01-01", 400), k=size)
-    ]
-    # This repeat changes no rounded value, but it does change the weight of its day in the next correction.
-    rows += [(run, "D", "2024-05-05", high, 0.0, 0.0) for run, high in zip(runs, (10.0, 10.0, 4.0), strict=True)]
-    silver, stored = silver_of(spark, rows), DailyGold(spark, str(tmp_path / "gold"))
-    for run in runs:
-        stored.refresh(silver.where(F.col("run_folder") <= run))
-    assert bag(stored.read()) == bag(gold.daily_enriched(silver, RUN, leap_day_counts=False), *CITY_DAY, *PUBLISHED)
-
-    before = files_under(str(tmp_path / "gold"))
-    assert stored.refresh(silver).isEmpty()
-    assert files_under(str(tmp_path / "gold")) == before

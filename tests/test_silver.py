@@ -8,10 +8,13 @@ import pandas as pd
 import pytest
 
 from climalake.operators.columns import MissingColumns
-from climalake.plans.adopt import adopt_silver
+from climalake.plans.gold import build_gold
+from climalake.plans.migrate import MigrationReport, migrate_silver
 from climalake.plans.silver import CleanReport, build_silver, clean_runs, compact_silver
 from climalake.quality.silver import schema_drift
-from climalake.schemas import SILVER, SILVER_COLUMNS
+from climalake.schemas import RAW_FILES, SILVER, SILVER_COLUMNS
+from climalake.session import small_frame
+from climalake.sources.lake import read_pattern
 from climalake.sources.previews import read_previews, write_run_previews
 from tests.rows import assert_rows, day, days_from, envelope, files_under, land, payload, silver_of
 
@@ -28,12 +31,13 @@ def test_the_latest_run_is_flattened_under_its_folders_date(spark, lake):
     land(lake.root, "2025-01-14", "weather.json", envelope("2025-01-14", TWO_DAYS))
     land(lake.root, "2025-01-15", "weather.json", envelope("1999-01-01", TWO_DAYS))
 
-    assert build_silver(spark, lake.root) == CleanReport(day("2025-01-15"), documents=1, payloads=1, rows=2)
+    path = f"{lake.root}/silver/run_folder=2025-01-15"
+    assert build_silver(spark, lake.root) == CleanReport(day("2025-01-15"), path, documents=1, payloads=1, rows=2)
     expected = [
         ("2025-01-15", "BUE", "2025-01-10", 30.0, 20.0, 0.0, 25.0, 10.0),
         ("2025-01-15", "BUE", "2025-01-11", 28.0, 18.0, 5.2, 23.0, 10.0),
     ]
-    assert_rows(lake.silver.read(), " ".join(SILVER_COLUMNS), expected)
+    assert_rows(spark.read.parquet(path), " ".join(SILVER_COLUMNS), expected)
     assert preview_of(lake, "2025-01-15") == [list(SILVER_COLUMNS), *[list(map(str, row)) for row in expected]]
 
 
@@ -78,7 +82,7 @@ def test_unreadable_files_are_quarantined_until_they_are_mended(spark, lake):
     for name, text in {"good.json": whole, "cut.json": whole[:-30], "blank.json": ""}.items():
         land(lake.root, "2025-01-15", name, text)
     report = build_silver(spark, lake.root)
-    assert report == CleanReport(day("2025-01-15"), documents=3, unreadable=2, payloads=2, rows=4)
+    assert report == CleanReport(day("2025-01-15"), report.path, documents=3, unreadable=2, payloads=2, rows=4)
     quarantined = spark.read.parquet(lake.quarantine.root)
     assert_rows(quarantined, "file_id content", [("cut.json", whole[:-30]), ("blank.json", "")])
 
@@ -88,6 +92,32 @@ def test_unreadable_files_are_quarantined_until_they_are_mended(spark, lake):
     assert lake.quarantine.read().isEmpty()
 
 
+def test_unreadable_documents_of_an_archive_keep_their_ids(spark, lake):
+    # The broken texts are made up for the test.
+    texts = {7: envelope(None, TWO_DAYS), 8: "{", 9: "", 10: "not JSON"}
+    lake.raw.append(small_frame(spark, [(n, day("2025-01-15"), None, text) for n, text in texts.items()], RAW_FILES))
+    assert build_silver(spark, lake.root).rows == 2
+    assert_rows(lake.quarantine.read(), "file_id content", [("8", "{"), ("9", ""), ("10", "not JSON")])
+
+
+def test_listing_and_reading_make_no_call_per_file(spark, lake, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **options: calls.append(args) or send(*args, **options))
+
+    def calls_for(n_files):
+        Path(lake.silver.folder(day("2025-01-15"))).mkdir(parents=True, exist_ok=True)
+        for number in range(n_files):
+            land(lake.root, "2025-01-15", f"{number}.json", "")
+            pd.DataFrame({"n": [number]}).to_parquet(f"{lake.silver.folder(day('2025-01-15'))}/{number}.parquet")
+        calls.clear()
+        assert lake.raw.read().count() == read_pattern(spark, lake.root, "silver/*/*.parquet").count() == n_files
+        # Commands that start with "m" release Java objects whenever Python collects its garbage.
+        return sum(not command.startswith("m") for command, *_ in calls)
+
+    assert calls_for(2) + 50 > calls_for(200)
+
+
 def test_documents_over_several_lines_can_be_read(spark, lake):
     land(lake.root, "2025-01-15", "a.json", json.dumps({"data": [TWO_DAYS]}, indent=2))
     assert build_silver(spark, lake.root, multi_line=True).rows == 2
@@ -147,13 +177,27 @@ def test_compacting_again_replaces_the_table(spark, lake):
     assert_rows(stored, "temp_max precip_mm first_run last_run n_runs", [(8.0, None, "2025-01-02", "2025-01-03", 2)])
 
 
-def test_silver_written_with_pandas_is_adopted(spark, lake, tmp_path):
-    full = pd.DataFrame({"run_date": "2025-01-15", "city_code": ["A", None], "temp_max": [30, 28], "precip_mm": None})
-    full["date"] = pd.to_datetime(["2025-01-10", None])
-    for run, frame in (("2025-01-15", full), ("2025-01-16", pd.DataFrame())):
-        (tmp_path / "old" / run).mkdir(parents=True)
-        frame.to_parquet(tmp_path / "old" / run / "rows.parquet", index=False)
+def test_silver_written_with_pandas_is_migrated(spark, lake, tmp_path):
+    dry = pd.DataFrame({"run_date": "2025-01-01", "city_code": ["A", None], "temp_max": [30, 28], "precip_mm": None})
+    dry["date"] = pd.to_datetime(["1969-12-31", None]).as_unit("ns")
+    wet = pd.DataFrame({"run_date": None, "city_code": ["A"], "temp_max": [float("nan")], "precip_mm": [1.5]})
+    wet["date"] = pd.to_datetime(["2025-01-10"]).as_unit("us")
+    runs = dict(zip(days_from("2025-01-15", 3), (dry, wet, pd.DataFrame()), strict=True))
+    for run, frame in runs.items():
+        (folder := tmp_path / "old" / "clean" / str(run)).mkdir(parents=True)
+        frame.to_parquet(folder / "rows.parquet", index=False)
+        frame.to_csv(folder / "preview.csv")
+    old_files, zone = files_under(tmp_path / "old"), spark.conf.get("spark.sql.session.timeZone")
 
-    assert adopt_silver(spark, lake.root, f"{tmp_path}/old/*/rows.parquet") == [day("2025-01-15")]
-    expected = [(0, "2025-01-15", "A", "2025-01-10", 30.0, None), (1, "2025-01-15", None, None, 28.0, None)]
-    assert_rows(lake.silver.rows(), "row_id run_date city_code date temp_max precip_mm", expected)
+    expected = [
+        (0, "2025-01-01", "A", "1969-12-31", 30.0, None),
+        (1, "2025-01-01", None, None, 28.0, None),
+        (0, "2025-01-16", "A", "2025-01-10", None, 1.5),
+    ]
+    for _ in range(2):
+        reports = migrate_silver(spark, f"{tmp_path}/old", lake.root)
+        assert reports == [MigrationReport(run, lake.silver.folder(run), len(f), len(f)) for run, f in runs.items()]
+        assert_rows(lake.silver.rows(), "row_id run_date city_code date temp_max precip_mm", expected)
+    assert spark.read.parquet(reports[-1].path).select(*SILVER_COLUMNS).schema == SILVER
+    assert build_gold(spark, lake.root).daily_rows == 2
+    assert files_under(tmp_path / "old") == old_files and spark.conf.get("spark.sql.session.timeZone") == zone

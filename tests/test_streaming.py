@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,19 @@ from pyspark.sql import functions as F
 from climalake.operators import gold
 from climalake.operators.keyed import first_per_key
 from climalake.operators.snapshots import current_days
+from climalake.plans.refresh import CurrentGold
 from climalake.queries import sql
 from climalake.queries.streaming import stream_alerts
-from climalake.schemas import CITY_DAY, DAILY_TABLE, MEASURES, MONTHLY_KPIS_TABLE, SILVER_COLUMNS, SILVER_TABLE
+from climalake.schemas import (
+    CITY_DAY,
+    DAILY_TABLE,
+    MEASURES,
+    MONTHLY_KPIS_TABLE,
+    SILVER_COLUMNS,
+    SILVER_TABLE,
+    WAREHOUSE_TABLES,
+)
+from climalake.session import concurrently
 from climalake.sources.archive import Archive
 from climalake.streaming.arrivals import Inbox
 from climalake.streaming.cleaning import IncrementalSilver, NewestSilver
@@ -21,7 +32,7 @@ from climalake.streaming.monitoring import FetchHealth, RunCompleteness
 from climalake.streaming.publishing import IncrementalPublish
 from climalake.streaming.weather import Alerts, CurrentConditions, DailyRollup
 from tests.compare import assert_same_table, run_sql
-from tests.rows import assert_rows, bag, day, envelope, land, payload, silver_of
+from tests.rows import assert_rows, bag, counting, day, envelope, land, payload, silver_of
 
 EXTREME_ROWS = """
 SELECT city_code, date::VARCHAR AS date, kind, row_id, value
@@ -40,10 +51,18 @@ def archive(spark, odd_archive):
 
 
 def feed_roughly(new_job, source, waves):
-    """Deliver the waves. The second is applied in full, but the job then dies, and a new one has to replay it."""
+    """Deliver the waves.
+
+    The second has timestamps from years ago. It is applied in full, but the job then dies, and a new
+    one has to replay it.
+    """
+    folder = Path(source.folder if isinstance(source, Inbox) else source.root)
     for index, wave in enumerate(waves):
+        earlier = set(folder.rglob("*"))
         source.append(wave)
         if index == 1:
+            for path in set(folder.rglob("*")) - earlier:
+                os.utime(path, (1e9, 1e9))
             doomed = new_job()
             apply = doomed.process
 
@@ -95,10 +114,62 @@ def test_publishing_by_batch_equals_publishing_at_once(archive):
     assert bag(warehouse.read(DAILY_TABLE.name), *columns) == bag(enriched, *columns)
     assert bag(warehouse.read(SILVER_TABLE.name), *columns) == bag(current_days(silver), *columns)
     oldest_days = gold.daily_kpis(first_per_key(enriched, ["city_code"], ["date"]))
-    assert bag(warehouse.read("weather_daily_kpis"), *oldest_days.columns) == bag(oldest_days)
+    kpis = warehouse.read("weather_daily_kpis")
+    assert bag(kpis.where("run_date = DATE '2025-03-10'"), *oldest_days.columns) == bag(oldest_days)
+    assert bag(kpis, "run_date").keys() == bag(silver, "run_date").keys()
+    stored, run = CurrentGold(lake), day("2025-03-10")
+    assert bag(stored.daily_enriched(run)) == bag(gold.daily_enriched(silver, run))
+    assert bag(stored.monthly_kpis(run)) == bag(gold.monthly_kpis(silver, run))
+    with pytest.raises(ValueError, match="fed by a stream"):
+        stored.refresh()
     assert lake.rejected(SILVER_TABLE.name).read().count() == silver.where("city_code IS NULL OR date IS NULL").count()
 
 
+def test_the_tables_do_not_depend_on_how_files_are_grouped_or_ordered(spark, archive):
+    files = [
+        ("2025-01-03", "a.json", envelope(None, payload("A", ("2025-01-02", 9.0, 1.0, 1.0)))),
+        ("2025-01-04", "b.json", envelope(None, payload("A", ("2025-01-02", 7.0, 2.0, 2.0)))),
+        ("2025-01-03", "c.json", envelope(None, payload("B", ("2024-12-31", 5.0, 3.0, 4.0)))),
+    ]
+
+    def publish(*batches):
+        lake, warehouse = archive.restore()
+        for batch in batches:
+            for file in batch:
+                land(lake.root, *file)
+            IncrementalPublish(lake, warehouse).catch_up(lake.raw.stream())
+        return [bag(warehouse.read(spec.name)) for spec in WAREHOUSE_TABLES]
+
+    singly = [[file] for file in files]
+    at_once, in_order, backwards = concurrently(
+        spark, lambda: publish(files), lambda: publish(*singly), lambda: publish(*reversed(singly))
+    )
+    assert at_once == in_order == backwards
+    assert sorted(at_once[-1].elements()) == [
+        ("2025-01-03", "A", 1.0, 9.0, 1.0),
+        ("2025-01-03", "B", 3.0, 5.0, 4.0),
+        ("2025-01-04", "A", 1.0, 9.0, 3.0),
+        ("2025-01-04", "B", 3.0, 5.0, 4.0),
+    ]
+
+
+def test_an_empty_file_is_reported_once_even_if_it_arrives_alone(lake):
+    for name, text in (("blank.json", ""), ("good.json", envelope(None)), ("another blank.json", "")):
+        land(lake.root, "2025-01-02", name, text)
+        IncrementalSilver(lake).catch_up(lake.raw.stream())
+    assert lake.quarantine.read().count() == 2
+    assert bag(lake.quarantine.read(), "file_id", "content") == bag(lake.raw.empty_documents(), "file_id", "content")
+
+
+def test_a_batch_is_totalled_once(spark, tmp_path):
+    job, rows_read = DailyRollup(spark, str(tmp_path / "job")), spark.sparkContext.accumulator(0)
+    rows = silver_of(spark, [("2025-01-02", "A", "2025-01-01", 9.0, 1.0, 4.0)] * 5)
+    for batch_id in range(2):
+        job.process(counting(rows, rows_read), batch_id)
+    assert rows_read.value == 10
+    assert_rows(job.result(), "n_rows precip_mm", [(10, 40.0)])
+
+
 def test_a_new_stream_refuses_runs_that_were_cleaned_without_it(spark, lake, warehouse):
     lake.silver.append(silver_of(spark, [("2025-01-02", "A", "2025-01-01", 1.0, 0.0, 0.0)]))
     IncrementalSilver(lake)
@@ -113,7 +184,7 @@ def test_an_older_file_never_overwrites_a_newer_one(archive, tmp_path):
     files, (_, warehouse) = archive.read("raw_files"), archive.restore("wh_silver")
     waves = [files.where("file_id < 0"), files.where("file_id >= 0")]
     feed_roughly(lambda: NewestSilver(warehouse.table(SILVER_TABLE)), inbox_for(files, tmp_path), waves)
-    assert_matches(warehouse.read(SILVER_TABLE.name).drop("file_id"), archive, "stream_upsert_silver")
+    assert_matches(warehouse.read(SILVER_TABLE.name), archive, "stream_upsert_silver")
 
 
 def test_a_city_counts_once_per_run(spark, archive, tmp_path):

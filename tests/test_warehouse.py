@@ -15,7 +15,7 @@ from climalake.schemas import DATE, DOUBLE, SILVER_TABLE, TEXT, WAREHOUSE_TABLES
 from climalake.session import small_frame
 from climalake.sources.database import Postgres, embedded_database
 from climalake.sources.warehouse import ParquetWarehouse
-from tests.rows import assert_rows, bag, day, silver_of
+from tests.rows import assert_rows, bag, counting, day, files_under, silver_of
 
 SPEC = TableSpec("readings", struct(code=TEXT, date=DATE, value=DOUBLE, note=TEXT), ("code", "date"), time_key="date")
 OLD, NEW = "2020-01-01", "2025-01-01"
@@ -110,6 +110,37 @@ def test_an_update_rewrites_only_the_periods_whose_rows_it_overwrites(spark, war
     assert_rows(opened_before, "value", [(1.0,), (1.0,)])
 
 
+def test_an_update_rewrites_only_the_periods_in_which_a_value_differs(spark, warehouse):
+    table = warehouse.table(SPEC)
+    table.merge(readings(spark, ("a", OLD, 1.0, None), ("a", NEW, 1.0, None)), OnConflict.SKIP)
+    revised = readings(spark, ("a", OLD, 1.0, None), ("a", NEW, None, None))
+    table.merge(revised, OnConflict.UPDATE)
+    assert [folder.rsplit("/", 1)[1] for folder in table.superseded()] == [f"_period={NEW}"]
+
+    before = files_under(table.folder)
+    table.merge(revised, OnConflict.UPDATE)
+    assert files_under(table.folder) == before
+
+
+@pytest.mark.parametrize("policy", OnConflict)
+def test_a_load_reads_its_rows_once(spark, lake, warehouse, policy):
+    rows_read = spark.sparkContext.accumulator(0)
+    rows = counting(silver_of(spark, [(NEW, city, OLD, 1.0, 0.0, 0.0) for city in "AABC"]), rows_read)
+    for times in (1, 2):
+        table = warehouse.table(SILVER_TABLE)
+        report = load.load_rows(rows, table, load.LOADED_SILVER_COLUMNS, policy, lake.rejected("silver"))
+        assert (report.rows_offered, table.read().count(), rows_read.value) == (3, 3, 4 * times)
+
+
+def test_a_mended_or_emptied_run_clears_its_rejected_rows(spark, lake, warehouse):
+    runs = ("2025-01-01", "2025-01-02", "2025-01-03")
+    lake.silver.append(silver_of(spark, [(run, None, OLD, 1.0, 0.0, 0.0) for run in runs]))
+    assert load.load_standard_table(lake, warehouse, SILVER_TABLE).rows_rejected == 3
+    lake.silver.replace_runs(silver_of(spark, [(runs[0], "A", OLD, 1.0, 0.0, 0.0)]), emptied=[day(runs[1])])
+    assert load.load_standard_table(lake, warehouse, SILVER_TABLE).rows_rejected == 1
+    assert_rows(lake.rejected(SILVER_TABLE.name).read(), "run_folder", [(runs[2],)])
+
+
 def test_after_compaction_only_the_last_labelled_load_is_still_needed(spark, warehouse):
     table = warehouse.table(SPEC)
     for code in "abc":
