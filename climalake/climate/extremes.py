@@ -1,7 +1,9 @@
-"""Records, rankings, heat waves, dry and wet spells, and rain events."""
+"""Records, rankings, heat waves, dry and wet spells, rain events, and the rainfall to expect."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,17 +59,28 @@ def extreme_cities(days: DataFrame, places: int = 10) -> DataFrame:
     return ranked.select(month_key(F.col("month")).alias("month"), "kind", "place", *CITY_DAY, "value")
 
 
+def _days_above(days: DataFrame, measure: str, percentile: float) -> DataFrame:
+    """The days above their city's ``threshold``: its least value that the given share of its ``n_days`` do not exceed.
+
+    Consecutive ones have the same ``stretch``.
+    """
+    ascending = Window.partitionBy("city_code").orderBy(measure)
+    all_days = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    high_enough = F.when(F.cume_dist().over(ascending) >= percentile, F.col(measure))
+    return (
+        series_of(days, measure)
+        .withColumns({"high_enough": high_enough, "n_days": F.count("*").over(all_days)})
+        .withColumn("threshold", F.min("high_enough").over(ascending))
+        .where(F.col(measure) > F.col("threshold"))
+        .withColumn("stretch", stretch_id(["city_code"]))
+    )
+
+
 def heat_waves(days: DataFrame, percentile: float = 0.9, min_days: int = 3) -> DataFrame:
     """Stretches of at least ``min_days`` consecutive days with a maximum above that percentile of the city's own."""
-    by_heat = Window.partitionBy("city_code").orderBy("temp_max")
-    high_enough = F.when(F.cume_dist().over(by_heat) >= percentile, F.col("temp_max"))
     return (
-        series_of(days, "temp_max")
-        .withColumn("high_enough", high_enough)
-        .withColumn("threshold", F.min("high_enough").over(by_heat))
-        .where(F.col("temp_max") > F.col("threshold"))
-        .withColumn("wave", stretch_id(["city_code"]))
-        .groupBy("city_code", "wave")
+        _days_above(days, "temp_max", percentile)
+        .groupBy("city_code", "stretch")
         .agg(
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
@@ -77,7 +90,7 @@ def heat_waves(days: DataFrame, percentile: float = 0.9, min_days: int = 3) -> D
             F.min_by("date", F.struct(-F.col("temp_max"), "date")).alias("peak_date"),
         )
         .where(F.col("n_days") >= min_days)
-        .drop("wave")
+        .drop("stretch")
     )
 
 
@@ -120,3 +133,40 @@ def rain_events(days: DataFrame, locations: DataFrame, min_mm: float = 20.0, rad
         )
         .drop("cluster")
     )
+
+
+def rain_return_levels(
+    days: DataFrame,
+    return_years: Sequence[int] = (2, 10, 50),
+    percentile: float = 0.95,
+    min_days: int = 730,
+    min_storms: int = 10,
+) -> DataFrame:
+    """The one-day rainfall that each city should expect once in so many years, by peaks over a threshold.
+
+    A storm is a stretch of days above that percentile of the city's own, and counts once, by its peak.
+    The peaks' excesses are fitted with a generalized Pareto law by their mean and variance (Hosking and
+    Wallis, 1987). Cities with too short a record, too few storms or equal peaks only are left out.
+    """
+    city = ("city_code", "n_days", "threshold")
+    excess, shape, scale = F.col("excess"), F.col("shape"), F.col("scale")
+    storms_in_period = F.col("return_years") * 365.25 * F.col("n_storms") / F.col("n_days")
+    growth = F.when(F.abs(shape) <= 1e-9, F.log(storms_in_period)).otherwise((storms_in_period**shape - 1) / shape)
+    return (
+        _days_above(days, "precip_mm", percentile)
+        .where(F.col("n_days") >= min_days)
+        .groupBy(*city, "stretch")
+        .agg((F.max("precip_mm") - F.col("threshold")).alias("excess"))
+        .groupBy(*city)
+        .agg(
+            F.count("*").alias("n_storms"),
+            F.avg(excess).alias("mean"),
+            F.when(F.min(excess) < F.max(excess), F.var_samp(excess)).alias("variance"),
+        )
+        .where((F.col("n_storms") >= min_storms) & F.col("variance").isNotNull())
+        .withColumn("shape", (1 - F.col("mean") ** 2 / F.col("variance")) / 2)
+        .withColumn("scale", F.col("mean") * (1 - shape))
+        .withColumn("return_years", F.explode(F.lit(list(return_years))))
+        .withColumn("level_mm", F.col("threshold") + scale * growth)
+        .select("city_code", "return_years", "n_days", "n_storms", "threshold", "shape", "scale", "level_mm")
+    )

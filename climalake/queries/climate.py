@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climalake.climate import classification, extremes, homogeneity, normals, series, summaries, trends
+from climalake.climate import classification, extremes, gridding, homogeneity, normals, series, summaries, trends
 from climalake.operators import neighbours
 from climalake.queries.inputs import read_days, read_locations
 
@@ -89,6 +89,16 @@ def rain_events(spark: SparkSession, archive_dir: str) -> DataFrame:
     return extremes.rain_events(read_days(spark, archive_dir), read_locations(spark, archive_dir))
 
 
+def rain_return_levels(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Estimate the one-day rainfall that each city should expect once in 2, 10 and 50 years."""
+    return extremes.rain_return_levels(read_days(spark, archive_dir))
+
+
+def gridded_weather(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Interpolate the cities' daily temperature and precipitation onto a half-degree grid."""
+    return gridding.gridded_weather(read_days(spark, archive_dir), read_locations(spark, archive_dir))
+
+
 def nearest_cities(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find each city's five nearest neighbours within 50 km."""
     return neighbours.nearest_cities(read_locations(spark, archive_dir))

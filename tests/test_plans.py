@@ -13,7 +13,6 @@ from climalake import queries
 from climalake.climate import homogeneity
 from climalake.operators import components, gold
 from climalake.operators.requests import plan_requests
-from climalake.plans import adopt
 from climalake.queries.inputs import FETCH_RUN, GOLD_RUN, read_days, read_silver
 from climalake.session import get_session
 from climalake.sources import scratch
@@ -24,9 +23,10 @@ from climalake.sources.service import HttpClient, LoggedService
 SINGLE_PLAN_QUERIES = """
     annual_summary approx_percentiles area_temperature_index backfill_requests calendar_rolling check_constraints
     city_daily_averages climate_normals clipped_normals daily_anomalies dashboard_totals dry_and_wet_spells
-    extreme_cities fill_gaps forecast_backtest gold_monthly_as_of heat_waves level_shifts location_freshness
-    missing_day_requests monthly_yoy payload_defects payload_metadata rain_overcount record_days revision_by_age
-    revision_history silver_quality smoothed_temperature temperature_trend two_week_forecast warehouse_drift
+    extreme_cities fill_gaps forecast_backtest gold_monthly_as_of gridded_weather heat_waves level_shifts
+    location_freshness missing_day_requests monthly_yoy payload_defects payload_metadata rain_overcount
+    rain_return_levels record_days revision_by_age revision_history silver_quality smoothed_temperature
+    temperature_trend two_week_forecast warehouse_drift
 """.split()
 
 
@@ -68,7 +68,7 @@ def test_only_a_runs_own_answers_are_read_from_the_log(spark, small_archive, pla
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
-    tasks = (HttpClient().fetch, components._local_leaders, homogeneity._adjust_city, adopt._typed_rows)
+    tasks = (HttpClient().fetch, components._local_leaders, homogeneity._adjust_city)
     load = "import pickle, sys; sys.modules['climalake'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
 
