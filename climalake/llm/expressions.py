@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Two kinds of word: anything between ASCII white space; and digits, a-z and all characters beyond ASCII.
+# Java matches the second ten times as fast in this form as when the other ranges are negated.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PLAIN_WORD = "[0-9a-z\x80-\U0010ffff]+"
 
 
 def lower_ascii(text: Column) -> Column:
