@@ -15,7 +15,7 @@ from climalake.llm.decontamination import find_contamination
 from climalake.llm.licenses import build_license_index, scan_licenses
 from climalake.llm.packing import cut_pieces, place_pieces
 from climalake.llm.simhash import near_duplicates
-from climalake.llm.token_counts import TITLE_AND_PARAGRAPHS, count_section_tokens, sections_by_pattern
+from climalake.llm.token_counts import TITLE_AND_PARAGRAPHS, count_section_tokens
 from climalake.llm.token_files import read_token_files, write_token_files
 from climalake.llm.tokenizing import ID_TYPE, tokenizer_file
 from climalake.llm.urls import fit_url_classifier, judge_urls
@@ -46,9 +46,8 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many of each document's tokens belong to its title line and to each of its paragraphs."""
-    documents, text = read_table(spark, corpus_dir, "documents"), F.col("text")
-    sections = sections_by_pattern(text, TITLE_AND_PARAGRAPHS)
-    return count_section_tokens(documents, tokenizer_file(corpus.BYTE_TOKENIZER), text, sections)
+    documents, tokenizer = read_table(spark, corpus_dir, "documents"), tokenizer_file(corpus.BYTE_TOKENIZER)
+    return count_section_tokens(documents, tokenizer, F.col("text"), TITLE_AND_PARAGRAPHS)
 
 
 def simhash_components(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from climalake.llm.tokenizing import Encoder, shared_encoder
 SECTIONS = "array<struct<name:string,start:long,end:long>>"
 
 # The first line, and every later one, each with the empty lines after it.
-TITLE_AND_PARAGRAPHS = r"(?P<title>\A(?=[\s\S])[^\n]*\n*)|(?P<paragraph>[^\n]+\n*)"
+TITLE_AND_PARAGRAPHS = re.compile(r"(?P<title>\A(?=[\s\S])[^\n]*\n*)|(?P<paragraph>[^\n]+\n*)")
 
 Rule = Literal["first", "middle", "last"]
 
@@ -37,16 +37,10 @@ _COUNTS = (
 )
 
 
-def sections_by_pattern(text: Column, pattern: str) -> Column:
-    """A section for each match of a Python regular expression, called after the named group that matched."""
-    compiled = re.compile(pattern)
+def _matches(pattern: re.Pattern[str], texts: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-
-    def find(texts: pa.Array) -> pa.Array:
-        found = (compiled.finditer(one or "") for one in texts.to_pylist())
-        return pa.array([[(match.lastgroup, *match.span()) for match in some] for some in found], kind)
-
-    return over_texts(find, SECTIONS, text)
+    found = (pattern.finditer(text or "") for text in texts.to_pylist())
+    return pa.array([[(match.lastgroup, *match.span()) for match in some] for some in found], kind)
 
 
 def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
@@ -97,12 +91,13 @@ def _attribute(encoder: Encoder, rule: Rule, texts: pa.Array, sections: pa.Array
 
 
 def count_section_tokens(
-    documents: DataFrame, tokenizer_path: str, text: Column, sections: Column, rule: Rule = "last"
+    documents: DataFrame, tokenizer_path: str, text: Column, sections: Column | re.Pattern[str], rule: Rule = "last"
 ) -> DataFrame:
     """One row for each section of each document, with the tokens that it accounts for.
 
     ``sections`` holds a name, a start and an end for each, in code points from 0 and without the end.
-    They may leave gaps, overlap or nest. The result has ``doc_id``, ``doc_tokens`` (of the whole text),
+    They may leave gaps, overlap or nest. Or it is a pattern, whose matches are the sections, each called
+    after the named group that matched. The result has ``doc_id``, ``doc_tokens`` (of the whole text),
     ``section`` (from 0), ``name``, ``start``, ``end`` and:
 
     * ``n_tokens``: a token counts for the sections that hold its ``first``, ``middle`` (the earlier of
@@ -119,6 +114,11 @@ def count_section_tokens(
     if rule not in _HALVES:
         raise ValueError(f"rule must be one of: {', '.join(_HALVES)}")
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
-    counts = over_texts(lambda *columns: _attribute(encoder(), rule, *columns), _COUNTS, text, sections.cast(SECTIONS))
+    pattern, given = (sections, []) if isinstance(sections, re.Pattern) else (None, [sections.cast(SECTIONS)])
+
+    def attribute(texts: pa.Array, listed: pa.Array | None = None) -> pa.Array:
+        return _attribute(encoder(), rule, texts, _matches(pattern, texts) if pattern else listed)
+
+    counts = over_texts(attribute, _COUNTS, text, *given)
     counted = documents.select("doc_id", counts.alias("counts"))
     return counted.select("doc_id", "counts.*").select("doc_id", "doc_tokens", F.inline_outer("sections"))
