@@ -7,7 +7,7 @@ Sequences of unequal length are held end to end in one flat array, beside their
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 # A task works on about this much text at a time, whatever the size of the batches that Spark hands it.
 SLICE_BYTES = 2 << 20
 
-_CACHE_BYTES = 128 << 20
-_BYTES_PER_CACHE_ENTRY = 130
+_CACHE_BYTES = 40 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -70,42 +69,64 @@ def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()))
+    """Slices of a batch of texts. After each, Arrow gives back freed memory, which an idle worker would keep."""
+    for rows in slices(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())):
+        yield rows
+        pa.default_memory_pool().release_unused()
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Tabulation hashing: the sum of a random number for each byte at its place."""
+    keys = np.random.default_rng(0).integers(1 << 64, size=1 << 16, dtype=np.uint64)
+    data, bounds = flat_bytes(words)
+    place = np.arange(len(data), dtype=np.int32) - np.repeat(bounds[:-1].astype(np.int32), np.diff(bounds))
+    terms = keys.take((place & 0xFF) << 8 | data)
+    return np.diff(np.append(np.uint64(0), np.cumsum(terms, out=terms))[bounds])
 
 
 class WordCache:
     """Remembers a costly function of single words, within a fixed amount of memory.
 
-    When it is full, the newer half goes: frequent words are met early.
+    Words and values lie in Arrow arrays, which take a quarter of the memory of a dictionary. A sorted
+    array of hashes finds a word's slot, and the word there is compared. When the cache is full its
+    newest quarter goes: frequent words are met early.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = _CACHE_BYTES) -> None:
         self._compute, self._max_bytes = compute, max_bytes
-        self._slots: dict[bytes, int] = {}
-        self._word_bytes = 0
-        self._values = compute(pa.array([], pa.large_binary()))
+        # The empty word always stays, so that every search ends at some slot.
+        self._words = pa.array([b""])
+        self._values = compute(self._words)
+        self._hashes, self._slots = _word_hashes(self._words), np.zeros(1, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's value for each word. It is computed only for distinct words not met before."""
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(slots < 0)
-        new_words = coded.dictionary.take(new)
-        slots[new] = len(self._slots) + np.arange(len(new))
-        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
-        self._slots.update(zip(distinct[new], slots[new].tolist(), strict=True))
-        self._word_bytes += new_words.nbytes
+        coded = words.cast(pa.binary()).dictionary_encode()
+        hashes = _word_hashes(coded.dictionary)
+        by_hash = np.argsort(hashes)
+        distinct, hashes = coded.dictionary.take(by_hash), hashes[by_hash]
+        place = np.searchsorted(self._hashes, hashes)
+        slots = self._slots.take(place, mode="clip")
+        is_new = pc.not_equal(self._words.take(slots), distinct).to_numpy(zero_copy_only=False)
+        slots[is_new] = self._add(distinct.filter(is_new), hashes[is_new], place[is_new])
+        slots[by_hash] = slots.copy()
         values = self._values.take(slots).take(coded.indices)
         self._shrink()
         return values
 
     def size(self) -> int:
-        """About how many bytes the cache holds."""
-        return self._word_bytes + self._values.nbytes + _BYTES_PER_CACHE_ENTRY * len(self._slots)
+        return sum(part.nbytes for part in (self._words, self._values, self._hashes, self._slots))
+
+    def _add(self, words: pa.Array, hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
+        slots = len(self._words) + np.arange(len(words))
+        self._values = pa.concat_arrays([self._values, self._compute(words)])
+        self._words = pa.concat_arrays([self._words, words])
+        self._hashes, self._slots = np.insert(self._hashes, place, hashes), np.insert(self._slots, place, slots)
+        return slots
 
     def _shrink(self) -> None:
-        while self._slots and self.size() > self._max_bytes:
-            self._slots = dict(islice(self._slots.items(), len(self._slots) // 2))
-            self._values = self._values[: len(self._slots)]
-            self._word_bytes = sum(map(len, self._slots))
+        while len(self._words) > 1 and self.size() > self._max_bytes:
+            n_kept = len(self._words) * 3 // 4
+            stays = self._slots < n_kept
+            self._words, self._values = self._words[:n_kept], self._values[:n_kept]
+            self._hashes, self._slots = self._hashes[stays], self._slots[stays]

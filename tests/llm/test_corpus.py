@@ -131,7 +131,8 @@ def test_each_stage_removes_what_is_planted_for_it(spark, tmp_path):
 def test_a_stage_takes_awkward_rows_and_no_rows(spark, small_archive, name, stage):
     rows = [(doc_id, text, "en" if doc_id == 9009 else None) for doc_id, text in awkward_rows()]
     rows += [(1, prose(1, 100), "en"), (2, prose(2, 100), "en"), (None, None, None)]
-    docs = with_clashing(table(spark, rows, DOCUMENTS), *WORKING_NAMES).withColumn("tags", F.create_map(F.lit(1), "lang"))
+    docs = with_clashing(table(spark, rows, DOCUMENTS), *WORKING_NAMES)
+    docs = docs.withColumn("tags", F.create_map(F.lit(1), "lang"))
     result = stage(spark, docs, small_archive)
     if name == "packing":
         assert result.where("start = 0").count() == len(rows)

@@ -53,12 +53,14 @@ def test_shifts_rule_out_nearly_all_of_an_unrelated_text():
 def test_documents_match_brute_force_however_the_benchmark_is_divided(spark, max_part_bytes):
     random = Random(2)
     items = [(number, prose(100 + number, 25, "de")) for number in (2, 10, 33)]
-    items += [items[0], (7, items[1][1]), (8, "Two, WORDS!"), (9, "école"), (None, "without an"), (11, None), (12, "?!")]
+    items += [items[0], (7, items[1][1]), (8, "Two, WORDS!"), (9, "école")]
+    items += [(None, "without an"), (11, None), (12, "?!")]
     rows = awkward_rows()
     for number in range(60):
         words, start = plain_words(random.choice(items[:3])[1]), random.randrange(14)
         passage = random.choice([" ", " - ", "\n"]).join(words[start : start + random.randint(9, 12)])
-        rows.append((number, prose(number, number % 3 * 20) + passage.replace("e", "E") + " " + prose(number, number % 2)))
+        before, after = prose(number, number % 3 * 20), prose(number, number % 2)
+        rows.append((number, f"{before}{passage.replace('e', 'E')} {after}"))
     # Neighbouring documents must not make a window together.
     rows += [(100, " ".join(plain_words(items[0][1])[:5])), (101, " ".join(plain_words(items[0][1])[5:10]))]
     documents = with_clashing(table(spark, rows).coalesce(1), "n_words", "hits", "identity", "stored_hits")

@@ -27,7 +27,8 @@ def statistics(text):
 
 def buckets(text, n_buckets):
     marks = re.escape(punctuation)
-    unigrams = [xxh64_intdigest(token.encode(), 42) for token in re.findall(rf"(?a)[^\s{marks}]+|[{marks}]+", text or "")]
+    tokens = re.findall(rf"(?a)[^\s{marks}]+|[{marks}]+", text or "")
+    unigrams = [xxh64_intdigest(token.encode(), 42) for token in tokens]
     as_bytes = [one.to_bytes(8, "little") for one in unigrams]
     bigrams = [xxh64_intdigest(second, xxh64_intdigest(first, 42)) for first, second in pairwise(as_bytes)]
     return [one % n_buckets for one in unigrams + bigrams]
@@ -42,7 +43,8 @@ def ids(spark, values):
 
 
 def test_statistics_match_brute_force_for_awkward_rows(spark):
-    repeats = ["x " * 8, "x " * 9, f"{numbered(0, 7)} a {numbered(0, 7)} b", f"{numbered(0, 12)} a {numbered(2, 9)} #<|>"]
+    repeats = ["x " * 8, "x " * 9, f"{numbered(0, 7)} a {numbered(0, 7)} b"]
+    repeats += [f"{numbered(0, 12)} a {numbered(2, 9)} #<|>"]
     rows = [*awkward_rows(), *enumerate(repeats), (5, prose(1, 3000) + prose(2, 50) + prose(1, 100))]
     judged = judge_quality(with_clashing(table(spark, rows), "kept", "N_WORDS"), NEUTRAL)
     assert len(result := judged.collect()) == len(rows)

@@ -55,7 +55,8 @@ def test_components_match_brute_force_also_in_crowded_cells(spark, max_distance,
     values |= {sum(random.choice((1, 2)) << 2 * axis for axis in range(8)) for _ in range(40)}
     values = set(map(signed, values | {0, ALL_BITS}))
     frame = table(spark, [(bits,) for bits in values], "fingerprint long")
-    found = fingerprint_components(frame, max_distance, block_size).groupBy("component").agg(F.collect_set("fingerprint"))
+    components = fingerprint_components(frame, max_distance, block_size)
+    found = components.groupBy("component").agg(F.collect_set("fingerprint"))
     expected = {group for group in groups_of(values, max_distance).values() if len(group) > 1}
     assert {frozenset(members) for _, members in found.collect()} == expected
 
@@ -86,7 +87,8 @@ def test_documents_match_brute_force(spark):
 
     documents = with_clashing(table(spark, copies_and_others()), "fingerprint", "identity", "component_id")
     assert max(map(len, group.values())) > 10
-    assert Counter(map(tuple, near_duplicates(documents).collect())) == Counter((*row, least_id(row[1])) for row in rows)
+    expected = Counter((doc_id, bits, least_id(bits)) for doc_id, bits in rows)
+    assert Counter(map(tuple, near_duplicates(documents).collect())) == expected
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

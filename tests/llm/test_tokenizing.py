@@ -65,6 +65,7 @@ def test_the_cache_computes_a_word_once_and_stays_within_its_size():
         return pc.binary_length(words)
 
     words_cache = WordCache(lengths, max_bytes=5000)
+    computed.clear()
     for start in range(0, 400, 20):
         words = [b"common", *(b"w" * 3 + str(n).encode() for n in range(start, start + 20)), b"common"]
         assert words_cache(pa.array(words, pa.large_binary())).to_pylist() == list(map(len, words))
@@ -72,8 +73,16 @@ def test_the_cache_computes_a_word_once_and_stays_within_its_size():
     assert len(computed) == len(set(computed)) == 401
 
 
+def test_the_cache_tells_apart_words_with_the_same_hash():
+    # Places 256 bytes apart share their random numbers.
+    words = pa.array([b"a" + b"x" * 255 + b"b", b"b" + b"x" * 255 + b"a", b""])
+    words_cache = WordCache(lambda some: some)
+    assert all(words_cache(words[first:]) == words[first:] for first in (1, 0, 0))
+
+
 def test_a_sample_is_bounded_for_each_label_and_ignores_partitioning(spark):
-    rows = table(spark, [(n, "big" if n % 100 else "small") for n in range(3000)] + [(1, "big")] * 500, "n long, l string")
+    labelled = [(n, "big" if n % 100 else "small") for n in range(3000)]
+    rows = table(spark, labelled + [(1, "big")] * 500, "n long, l string")
     sample = bounded_sample(rows, 50, "l")
     assert dict(sample.groupBy("l").count().collect()) == {"big": 50, "small": 30}
     assert set(sample.collect()) == set(bounded_sample(rows.repartition(7), 50, "l").collect())
