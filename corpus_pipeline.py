@@ -8,6 +8,7 @@ that came in, whatever its name. No rows in give no rows out, and texts of any l
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from climalake.llm.decontamination import find_contamination
 from climalake.llm.packing import cut_pieces, place_pieces
 from climalake.llm.simhash import drop_near_duplicates
 from climalake.llm.tokenizing import tokenizer_file
+from climalake.session import get_session
 from climalake.sources.scratch import scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -89,3 +91,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("corpus_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, for the result of each stage")
+    parser.add_argument("--master", help="the Spark master, such as local[8] (default: as spark-submit says)")
+    args = parser.parse_args()
+    spark = get_session(args.master)
+    run(spark, args.corpus_dir, args.output_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.output_dir}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
