@@ -53,10 +53,11 @@ def _norms(silver: DataFrame) -> DataFrame:
 def with_reasons(silver: DataFrame, max_departure: float = MAX_DEPARTURE) -> DataFrame:
     """Every silver row, with NaN as null, and the ``reasons`` for which it is not sound; there may be none."""
     null_keys = {"null_city": F.isnull("city_code"), "null_date": F.isnull("date")}
+    departures = {name: F.abs(F.col(name) - F.col(f"{name}_norm")) for name in _TEMPERATURES}
     faults = {
         "negative_rain": F.col("precip_mm") < 0,
         "min_above_max": F.col("temp_min") > F.col("temp_max"),
-        **{f"{name}_spike": F.abs(F.col(name) - F.col(f"{name}_norm")) > max_departure + _NOISE for name in _TEMPERATURES},
+        **{f"{name}_spike": departure > max_departure + _NOISE for name, departure in departures.items()},
     }
 
     def listed(tests: dict[str, Column]) -> Column:

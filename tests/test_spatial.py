@@ -51,9 +51,10 @@ def joined_by(nodes, edges) -> set[frozenset]:
 @pytest.mark.parametrize("degrees", [0.000005, 0.00005])
 def test_twice_the_crowd_has_about_twice_the_candidates(spark, degrees):
     def n_candidates(size):
-        spots = locations_of(spark, [(str(n), *at) for n, at in enumerate(scatter(Random(6), 48.0, 2.0, degrees, size))])
+        crowd = [(str(n), *at) for n, at in enumerate(scatter(Random(6), 48.0, 2.0, degrees, size))]
         place = geo.place(F.col("latitude"), F.col("longitude"))
-        return candidate_sites(spots.select(place.alias("place"), F.array("city_code").alias("codes")), 5, 50_000).count()
+        sites = locations_of(spark, crowd).select(place.alias("place"), F.array("city_code").alias("codes"))
+        return candidate_sites(sites, 5, 50_000).count()
 
     assert n_candidates(2000) < min(2.5 * n_candidates(1000), 100 * 2000)
 
