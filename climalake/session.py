@@ -27,6 +27,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Frames are cached briefly and are mostly doubles, which the cache's encodings cannot shrink.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On one machine there are few cores to feed, and a folder is listed faster than a job to list it can start.

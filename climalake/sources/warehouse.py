@@ -164,9 +164,10 @@ class ParquetTable:
         """The labels of the finished loads that have one, oldest first."""
         return [label for load in self._finished_loads() if (label := _LOAD.search(load)[2])]
 
-    def periods_written(self, label: str) -> set[str]:
-        """The periods that the load with a label added to or replaced."""
-        return {match[3] for match in self._finished_periods() if _LOAD.search(match[1])[2] == label}
+    def written_by(self, label: str) -> tuple[DataFrame, dict[str, bool]]:
+        """The rows that the load with a label wrote, and for each of its periods whether they replaced it."""
+        own = [match for match in self._finished_periods() if _LOAD.search(match[1])[2] == label]
+        return self._scan([match[0] for match in own]), {match[3]: match[2] == "true" for match in own}
 
     def compact(self) -> None:
         """Rewrite the periods that have gathered additions, so that each is one folder again."""
