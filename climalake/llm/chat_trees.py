@@ -197,7 +197,7 @@ def build_chat_trees(
     * ``conversations`` gives each ``conv_id`` with its ``last_node``.
 
     A conversation that would take a tree beyond ``max_tokens`` or ``max_conversations`` starts the next one.
-    None is dropped or cut, so a single very long one makes a larger tree.
+    So does the first of each task. None is dropped or cut, so a single very long one makes a larger tree.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and text. Repeated rows
     are repeated turns, and rows with a null ``conv_id`` are one conversation. Other columns are ignored, and

@@ -29,6 +29,9 @@ from climalake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
+# A model has one number per piece and language and goes to every executor, so their number is bounded.
+MAX_LANGUAGES = 500
+
 # The shares of a language's probability that come from the mean of all languages, and from a uniform model.
 _SHARED_MASS, _UNIFORM_MASS = 0.01, 0.001
 
@@ -182,12 +185,14 @@ def fit_language_model(
 
     ``pieces`` come from :func:`read_pieces`. At most ``max_per_language`` distinct whole texts of a language
     are used, chosen by their hash; the priors count all rows. Rows with a null in either column teach
-    nothing, and without any others the model has no languages. Each iteration is one Spark job, whose
-    result is at most one number per piece and language.
+    nothing, and without any others the model has no languages; more than ``MAX_LANGUAGES`` are refused.
+    Each iteration is one Spark job, whose result is at most one number per piece and language.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), "text").dropna()
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
     with_probabilities = partial(LanguageModel, tuple(pieces), tuple(sizes), log_priors)
     model = with_probabilities(np.full((len(pieces), len(sizes)), -np.log(len(pieces))))

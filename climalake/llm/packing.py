@@ -159,6 +159,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = small_frame(pieces.sparkSession, list(_slots(plan_sequences(histogram, capacity))), _SLOTS)
     return (
         _ranked(pieces, histogram)
+        # The plan's size depends on the capacity alone.
         .join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .select(

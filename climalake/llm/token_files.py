@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from climalake import schemas
 from climalake.llm.arrays import bounds_of, slices, text_slices
 from climalake.llm.tokenizing import ID_TYPE, Encoder, shared_encoder
-from climalake.session import small_frame
+from climalake.session import shuffle_partitions, small_frame
 from climalake.sources.files import qualified
 
 _MAGIC = b"IDPLANE1"
@@ -232,7 +232,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     places = spark.read.parquet(f"{folder}/documents").join(spark.read.parquet(f"{folder}/shards"), "file")
     # The count is explicit because adaptive execution would merge these small rows, each of which is much work.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(spark)
     return (
         places.select("doc_id", "file", "file_start", "n_tokens", F.expr("ids_before + file_start").alias("start"))
         .repartition(n_tasks, "file", F.floor(F.col("file_start") / _IDS_PER_READ))
