@@ -22,7 +22,8 @@ from climalake.llm.tokenizing import tokenizer_file
 from climalake.session import get_session
 from climalake.sources.scratch import scratch_folder
 
-MIN_LANGUAGE_SCORE = 0.5
+# Above a half, so that a text which two languages explain about equally well does not count as known.
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], passes: Column, *inputs: str) -> DataFrame:
