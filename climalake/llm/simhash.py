@@ -213,6 +213,7 @@ def drop_near_duplicates(
     """
     _, grouped = _group(documents, shingle_words, max_distance)
     staying = grouped.groupBy("component").agg(F.min("first").alias("identity"))
-    rows = documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    chosen = rows.join(staying, "identity", "left_semi")
+    # Stored fields are all nullable. If the join had to cast its key, the window would shuffle the texts again.
+    identity = _identity().cast(staying.schema["identity"].dataType)
+    chosen = documents.select(identity.alias("identity"), F.struct("*").alias("row")).join(staying, "identity")
     return first_per_key(chosen, ["identity"], [F.col("row").dropFields("text").cast("string")]).select("row.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from climalake.llm.simhash import drop_near_duplicates, embed, fingerprint_components, grid_masks, near_duplicates
-from tests.llm.texts import awkward_rows, lower_ascii, prose, spaced_words, table, with_clashing
+from tests.llm.texts import awkward_rows, lower_ascii, plan, prose, spaced_words, table, with_clashing
 
 ALL_BITS = (1 << 64) - 1
 
@@ -97,6 +97,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     documents = with_clashing(table(spark, rows), "row", "identity", "fingerprint", "_rank")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
+    assert plan(kept).count("Exchange hashpartitioning(identity") <= 2 and "hashpartitioning(cast" not in plan(kept)
     staying = kept.collect()
     assert Counter(group[simhash(row.text)] for row in staying) == Counter(set(group.values()))
     assert [row.doc_id for row in staying if simhash(row.text) == simhash(prose(2, 40))] == [340]
