@@ -8,14 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climalake.session import shuffle_partitions
+from climalake.sources.scratch import materialize
 
 
-def look_up(frame: DataFrame, key: str, table: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a table that has one row per key, spreading each key of ``frame`` over all tasks.
+def salted_join(
+    frame: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which no key of ``frame`` gives a task more than about half its fair share of rows.
 
-    Rows are salted by the columns ``spread_by``. A table row is copied only for the salts that its key
-    really has, so rare keys cost nothing extra. ``frame`` is read twice.
+    A first pass counts the keys. The rows of each heavier one are then split by a hash of the columns
+    ``spread_by``, and its rows in ``other`` are copied for every part.
     """
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(frame.sparkSession)))
-    answers = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(answers, [key, "_salt"], "left").drop("_salt")
+    n_shares = 2 * shuffle_partitions(frame.sparkSession)
+    sizes = frame.groupBy(*keys).count()
+    shares = F.ceil(F.col("count") * n_shares / sizes.agg(F.sum("count")).scalar())
+    # Fewer than n_shares keys can have more than one share, which bounds the broadcast.
+    heavy = F.broadcast(materialize(sizes.select(*keys, shares.alias("_parts")).where("_parts > 1")))
+    parts = F.coalesce("_parts", F.lit(1))
+    split = frame.join(heavy, list(keys), "left").withColumn("_part", F.pmod(F.xxhash64(*spread_by), parts))
+    copied = other.join(heavy, list(keys), "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Spark's size estimates ignore explodes, so it must not pick a side to broadcast by them.
+    return split.drop("_parts").join(copied.drop("_parts").hint("merge"), [*keys, "_part"], how).drop("_part")
+
+
+def look_up(frame: DataFrame, key: str, table: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add the columns of a table that has one row per key, however many rows of ``frame`` share a key."""
+    return salted_join(frame, table, [key], spread_by, "left")

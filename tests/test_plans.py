@@ -13,11 +13,13 @@ from climalake import queries
 from climalake.climate import homogeneity
 from climalake.operators import components, gold
 from climalake.operators.requests import plan_requests
+from climalake.operators.skew import salted_join
 from climalake.queries.inputs import FETCH_RUN, GOLD_RUN, read_days, read_silver
 from climalake.session import get_session
 from climalake.sources import scratch
 from climalake.sources.archive import Archive
 from climalake.sources.service import HttpClient, LoggedService
+from tests.rows import bag
 
 # The queries that are one plan from scan to result.
 SINGLE_PLAN_QUERIES = """
@@ -67,6 +69,18 @@ def test_only_a_runs_own_answers_are_read_from_the_log(spark, small_archive, pla
     assert "EqualTo(start_date,2025-02-09)" in plan_of(answers, "formatted")
 
 
+def test_a_key_with_half_of_all_rows_is_joined_by_many_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 1 THEN id END AS key")
+    other = spark.range(10_000).selectExpr("id DIV 2 AS key", "id AS value")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = salted_join(rows, other, ["key"], ["id"], "left").selectExpr("*", "spark_partition_id() AS task")
+        assert bag(joined.drop("task")) == bag(rows.join(other, "key", "left"))
+        assert len(bag(joined.where("key = 0"), "task")) >= 4
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     tasks = (HttpClient().fetch, components._local_leaders, homogeneity._adjust_city)
     load = "import pickle, sys; sys.modules['climalake'] = None; pickle.load(sys.stdin.buffer)"
