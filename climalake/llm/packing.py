@@ -133,11 +133,8 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each ``piece`` with its ``length`` and its ``rank`` from 0 among that length, which many tasks share."""
     size = max(_GROUP_SIZE, sum(histogram.values()) / _MAX_GROUPS)
     n_groups = [(length, math.ceil(count / size)) for length, count in histogram.items()]
-    grouped = (
-        pieces.select(F.struct("*").alias("piece"), "length", F.xxhash64("doc_id", "start").alias("draw"))
-        .join(F.broadcast(small_frame(pieces.sparkSession, n_groups, struct(length=LONG, n_groups=LONG))), "length")
-        .withColumn("group", F.pmod("draw", "n_groups"))
-    )
+    by_length = small_frame(pieces.sparkSession, n_groups, struct(length=LONG, n_groups=LONG))
+    grouped = pieces.join(F.broadcast(by_length), "length").withColumn("group", F.pmod("draw", "n_groups"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     group_starts = grouped.groupBy("length", "group").count().select("length", "group", earlier.alias("earlier"))
     place = F.row_number().over(Window.partitionBy("length", "group").orderBy("draw", "piece")) - 1
@@ -149,12 +146,13 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id``, dense from 0, and its ``offset`` there, without gaps from 0.
 
-    Pieces need ``doc_id``, ``start`` and ``length``. All their columns are kept, except any that have the
-    two new names, and pass through one shuffle. Among equal lengths a hash decides, so documents are
+    Pieces need a ``length``. All their columns are kept, except any that have the two new names, and
+    pass through one shuffle. Among equal lengths a hash of the whole piece decides, so documents are
     mixed and the result does not depend on the input's order or partitioning. Repeated rows each get a
     place, and no rows give no rows. A length that is null or outside 1 to ``capacity`` is refused.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), "length")
+    pieces = materialize(whole.withColumn("draw", F.xxhash64("piece")))
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = small_frame(pieces.sparkSession, list(_slots(plan_sequences(histogram, capacity))), _SLOTS)
     return (

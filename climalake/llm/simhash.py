@@ -213,7 +213,9 @@ def drop_near_duplicates(
     """
     _, grouped = _group(documents, shingle_words, max_distance)
     staying = grouped.groupBy("component").agg(F.min("first").alias("identity"))
-    # Stored fields are all nullable. If the join had to cast its key, the window would shuffle the texts again.
+    # Stored fields are all nullable. If the join had to cast its key, it would shuffle the texts again.
     identity = _identity().cast(staying.schema["identity"].dataType)
-    chosen = documents.select(identity.alias("identity"), F.struct("*").alias("row")).join(staying, "identity")
-    return first_per_key(chosen, ["identity"], [F.col("row").dropFields("text").cast("string")]).select("row.*")
+    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
+    # Repeats of a row go before the shuffle, so they cannot crowd one task of the join.
+    single = first_per_key(rows, ["identity"], [F.col("row").dropFields("text").cast("string")])
+    return single.join(staying, "identity").select("row.*")
