@@ -91,6 +91,12 @@ def changed_rows(
     ``replaces(new, old)`` can restrict which stored rows may be overwritten.
     """
     old, new = F.col("_old"), F.col("_new")
-    differs = any_of(~new[name].eqNullSafe(old[name]) for name in present_columns(incoming, target.columns))
+
+    def comparable(side: Column, name: str) -> Column:
+        # Spark cannot compare maps, so a value that holds one goes by its JSON.
+        return F.to_json(side[name]) if "map<" in dict(target.dtypes)[name] else side[name]
+
+    supplied = present_columns(incoming, target.columns)
+    differs = any_of(~comparable(new, name).eqNullSafe(comparable(old, name)) for name in supplied)
     overwrites = differs & replaces(new, old) if replaces else differs
     return _merged(_paired(target, incoming, keys, "right").where(old.isNull() | overwrites), keys)

@@ -187,6 +187,9 @@ def test_files_of_any_shape_load_without_a_run_folder(spark, lake, warehouse):
     for table, columns in (("all", rows.columns), ("keys_only", ["period"])):
         assert load.load_table(spark, lake.root, "other", warehouse, table, columns, ["period"]).rows_offered == 1
         assert warehouse.read(table).collect() == rows.select(*columns).collect()
+    rows.withColumn("whole", F.expr("map('k', 2)")).write.parquet(f"{lake.root}/newer")
+    load.load_table(spark, lake.root, "newer", warehouse, "all", rows.columns, ["period"], OnConflict.UPDATE)
+    assert warehouse.read("all").first().whole == {"k": 2}
 
 
 def test_a_refused_run_leaves_no_rows(spark, warehouse):
