@@ -3,8 +3,6 @@ from __future__ import annotations
 import re
 from random import Random
 
-import pytest
-
 from climalake.llm.license_notices import FAMILY_NAMES, NOTICES, Notice
 from climalake.llm.licenses import build_license_index, scan_licenses
 from tests.llm.texts import awkward_rows, plain_words, plan, prose, table, with_clashing
