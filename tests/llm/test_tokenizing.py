@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
@@ -11,8 +13,10 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
+from climalake.llm import chat_trees, decontamination, language, packing, simhash, token_counts, token_files
 from climalake.llm.arrays import WordCache
 from climalake.llm.corpus import BYTE_TOKENIZER, PACKING_TOKENIZER
 from climalake.llm.sampling import bounded_sample
@@ -80,6 +84,21 @@ def test_the_cache_tells_apart_words_with_the_same_hash():
     assert all(words_cache(words[first:]) == words[first:] for first in (1, 0, 0))
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    tasks = (
+        Encoder,
+        chat_trees._merged,
+        decontamination.BenchmarkIndex,
+        language.Identifier,
+        packing._cut,
+        simhash._forests,
+        token_counts._attribute,
+        token_files._write_shard,
+    )
+    load = "import pickle, sys; sys.modules['climalake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
+
+
 def test_a_sample_is_bounded_for_each_label_and_ignores_partitioning(spark):
     labelled = [(n, "big" if n % 100 else "small") for n in range(3000)]
     rows = table(spark, labelled + [(1, "big")] * 500, "n long, l string")
