@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from climalake.functions.measures import interpolated_percentile
 from climalake.operators.columns import without_nan
 from climalake.operators.series import calendar_days, with_day_number
-from climalake.operators.snapshots import current_days, keyed_rows, newest_first
+from climalake.operators.skew import salted_join
+from climalake.operators.snapshots import current_days, keyed_rows, newest_first, place_in_run
 from climalake.schemas import CITY_DAY
 from climalake.session import cached, concurrently
 from climalake.sources.lake import Lake
@@ -65,8 +66,8 @@ def with_reasons(silver: DataFrame, max_departure: float = MAX_DEPARTURE) -> Dat
 
     # Rows without a key would all meet in one task, so they go around the join.
     keyless = without_nan(silver).select("*", listed(null_keys)).where(null_keys["null_city"] | null_keys["null_date"])
-    judged = keyed_rows(silver).join(_norms(silver), list(CITY_DAY)).select(*silver.columns, listed(faults))
-    return judged.unionByName(keyless)
+    normed = salted_join(keyed_rows(silver), _norms(silver), CITY_DAY, spread_by=["run_folder", *place_in_run(silver)])
+    return normed.select(*silver.columns, listed(faults)).unionByName(keyless)
 
 
 def sound_days(judged: DataFrame) -> DataFrame:

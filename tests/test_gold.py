@@ -10,8 +10,9 @@ from climalake.operators import gold
 from climalake.operators.columns import MissingColumns
 from climalake.operators.snapshots import current_days
 from climalake.plans.gold import GoldReport, Snapshots, build_gold
+from climalake.sources.lake import SilverRuns
 from climalake.sources.previews import read_previews
-from tests.rows import assert_rows, bag, day, days_from, files_under, silver_of
+from tests.rows import assert_rows, bag, counting, day, days_from, files_under, silver_of
 
 RUN = day("2025-11-08")
 
@@ -83,6 +84,15 @@ def test_gold_is_not_built_without_silver_or_without_a_column(spark, lake):
     assert [path.name for path in Path(lake.root).iterdir()] == ["silver"]
 
 
+@pytest.mark.parametrize("snapshots", Snapshots)
+def test_all_of_gold_is_built_from_one_scan(spark, lake, monkeypatch, snapshots):
+    rows_read = spark.sparkContext.accumulator(0)
+    silver = counting(one_city(spark, {"2025-01-31": 1.0, "2025-02-01": 2.0}), rows_read)
+    monkeypatch.setattr(SilverRuns, "read", lambda _: silver)
+    report = build_gold(spark, lake.root, RUN, snapshots)
+    assert (report.daily_rows, report.monthly_rows, rows_read.value) == (2, 2, 2)
+
+
 def test_gold_writes_three_outputs_and_two_previews_for_its_run_only(spark, lake):
     calendar = days_from("2025-01-01", 120)
     rows = [(*key, 2.0, 1.0, 1.0) for key in product(("2025-06-01", RUN), ("b", None, "C"), calendar)]
