@@ -6,7 +6,8 @@ and each node lists the intervals of the layout that its tokens may attend to. A
 both sees every conversation exactly as if it stood alone.
 
 Sorting conversations by their turns puts them in depth-first order. Trees are therefore built in a
-single pass after a range shuffle, which also spreads a very common first turn over many tasks.
+single pass after a range shuffle, which also spreads a very common first turn over many tasks. A
+conversation whose first turn occurs nowhere else is a tree of its own, and is spared that shuffle.
 """
 
 from __future__ import annotations
@@ -177,6 +178,31 @@ def _in_batches(rows: Iterator[dict[str, Any]], schema: pa.Schema, large_column:
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def _content_hash(turn: Column) -> Column:
+    return F.xxhash64(turn["role"], turn["text"])
+
+
+def _depth_first(rows: DataFrame) -> DataFrame:
+    """Each conversation's ``turns`` in order, with those conversations next to each other that begin alike."""
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    turn = record(unnumbered=F.isnull("turn"), number=F.col("turn"), role=role, text=text)
+    turns = rows.select("conv_id", turn.alias("turn"))
+    unique = (
+        turns.groupBy(_content_hash(F.col("turn")).alias("unique"))
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("times"))
+        .where("times = 1")
+    )
+    conversations = (
+        turns.unionByName(unique, allowMissingColumns=True)
+        .groupBy("conv_id")
+        .agg(F.array_sort(F.collect_list("turn")).alias("turns"), F.collect_list("unique").alias("unique"))
+        .withColumn("path", F.transform("turns", _content_hash))
+    )
+    is_alone = F.array_contains("unique", F.col("path")[0])
+    sharing = conversations.where(~is_alone).repartitionByRange("path", "conv_id")
+    return conversations.where(is_alone).union(sharing.sortWithinPartitions("path", "conv_id"))
+
+
 def build_chat_trees(
     turns: DataFrame,
     tokenizer_path: str,
@@ -203,21 +229,12 @@ def build_chat_trees(
     are repeated turns, and rows with a null ``conv_id`` are one conversation. Other columns are ignored, and
     no rows give no rows.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.array_sort(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
 
     def marked(turn: Column) -> Column:
         header = F.concat(F.lit(template.role_start), template.escape(turn["role"]), F.lit(template.role_end))
         return record(header=header, text=template.escape(turn["text"]), trained=turn["role"] == trained_role)
 
-    depth_first = (
-        turns.groupBy("conv_id")
-        .agg(in_order.alias("turns"))
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-        .select("conv_id", F.transform("turns", marked).alias("turns"))
-    )
+    depth_first = _depth_first(turns).select("conv_id", F.transform("turns", marked).alias("turns"))
     schema = StructType.fromDDL(_TREES.format(id=dict(depth_first.dtypes)["conv_id"]))
     encoder, turn_end = shared_encoder(turns.sparkSession, tokenizer_path), template.turn_end
 

@@ -82,6 +82,16 @@ def test_a_common_opening_is_split_into_bounded_trees(spark):
     assert all(len(tree.token_ids) <= 200 and len(tree.conversations) <= 16 for tree in trees) and len(trees) < 40
 
 
+def test_conversations_that_begin_alike_meet_among_many_that_do_not(spark):
+    conversations = {number: [("user", f"Question {number}"), ("assistant", "Yes.")] for number in range(60)}
+    conversations |= {number: [("user", "Question 7"), ("assistant", f"Answer {number}")] for number in (100, 200)}
+    conversations[300] = [("system", "Be brief."), ("user", "Question 8")]
+    trees = build(spark, rows_of(conversations)).collect()
+    assert_each_sees_only_itself(trees, conversations)
+    members = [sorted(member.conv_id for member in tree.conversations) for tree in trees]
+    assert [some for some in members if len(some) > 1] == [[7, 100, 200]]
+
+
 def test_no_text_can_forge_a_turn(spark):
     random = Random(2)
     fragments = [*ChatTemplate().control_strings, "\\", "\\\\", "<\\/s>", "[", "</s", "$1", "\n", "é"]
