@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from climalake.llm.arrays import bounds_of, list_bounds, slices
+from climalake.llm.arrays import bounds_of, list_bounds, owners, ranges, slices
 from climalake.llm.expressions import record
 from climalake.llm.tokenizing import Encoder, shared_encoder
 
@@ -34,7 +34,7 @@ _TREES = """
     conversations array<struct<conv_id:{id},last_node:int>>
 """
 
-# Output is handed to Spark whenever it has this many tokens or characters.
+# Output is handed to Spark whenever it has this many tokens.
 _BATCH_SIZE = 1 << 19
 
 
@@ -166,11 +166,11 @@ def _merged(conversations: Iterator[tuple[Any, list[_Turn]]], max_tokens: int, m
         yield tree
 
 
-def _in_batches(rows: Iterator[dict[str, Any]], schema: pa.Schema, large_column: str) -> Iterator[pa.RecordBatch]:
+def _in_batches(rows: Iterator[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += len(row[large_column])
+        size += len(row["token_ids"])
         if size >= _BATCH_SIZE:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
@@ -241,24 +241,33 @@ def build_chat_trees(
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = (one for batch in batches for one in _encoded(encoder(), turn_end, batch))
         trees = _merged(conversations, max_tokens, max_conversations)
-        return _in_batches((tree.row() for tree in trees), to_arrow_schema(schema), "token_ids")
+        return _in_batches((tree.row() for tree in trees), to_arrow_schema(schema))
 
     return depth_first.mapInArrow(build, schema)
 
 
-def _unfolded(encoder: Encoder, batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
-    all_nodes, all_conversations = batch["nodes"].to_pylist(), batch["conversations"].to_pylist()
-    for row, (nodes, conversations) in enumerate(zip(all_nodes, all_conversations, strict=True)):
-        ids, mask = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
-        for conversation in conversations:
-            intervals = nodes[conversation["last_node"]]["attends"]
-            seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
-            yield {
-                "conv_id": conversation["conv_id"],
-                "formatted": encoder.decode(ids[seen]),
-                "loss_text": encoder.decode(ids[seen[mask[seen]]]),
-                "n_tokens": len(seen),
+def _unfolded(encoder: Encoder, trees: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The trees' conversations, a bounded number of tokens at a time, since shared ones come out once for each."""
+    ids, mask = (trees[name].flatten().to_numpy(zero_copy_only=False) for name in ("token_ids", "loss_mask"))
+    conv_id, last_node = trees["conversations"].flatten().flatten()
+    tree = owners(list_bounds(trees["conversations"]))
+    attends = trees["nodes"].flatten().field("attends").take(list_bounds(trees["nodes"])[tree] + last_node.to_numpy())
+    interval_bounds = list_bounds(attends)
+    tree_start = list_bounds(trees["token_ids"])[tree[owners(interval_bounds)]]
+    start, end = (tree_start + side.to_numpy() for side in attends.flatten().flatten())
+    token_bounds = bounds_of(end - start)[interval_bounds]
+    for some in slices(token_bounds, _BATCH_SIZE):
+        intervals = slice(interval_bounds[some.start], interval_bounds[some.stop])
+        seen, _ = ranges(start[intervals], end[intervals])
+        bounds = token_bounds[some.start : some.stop + 1] - token_bounds[some.start]
+        yield pa.record_batch(
+            {
+                "conv_id": conv_id[some],
+                "formatted": encoder.decode(ids[seen], bounds),
+                "loss_text": encoder.decode(ids[seen[mask[seen]]], bounds_of(mask[seen])[bounds]),
+                "n_tokens": np.diff(bounds),
             }
+        )
 
 
 def read_chat_trees(trees: DataFrame, tokenizer_path: str, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -272,8 +281,7 @@ def read_chat_trees(trees: DataFrame, tokenizer_path: str, template: ChatTemplat
     encoder = shared_encoder(trees.sparkSession, tokenizer_path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in _unfolded(encoder(), batch))
-        return _in_batches(rows, to_arrow_schema(schema), "formatted")
+        return (conversations for batch in batches for conversations in _unfolded(encoder(), batch))
 
     decoded = trees.select("token_ids", "loss_mask", "nodes", "conversations").mapInArrow(read, schema)
     unescaped = {"turns": template.parse(F.col("formatted")), "loss_text": template.unescape(F.col("loss_text"))}

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import batched, chain
+from functools import cached_property, partial
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import Any
 
@@ -102,6 +102,15 @@ def _stretch_spans(tokenizer: Tokenizer, stretches: pa.Array) -> pa.Array:
     return list_array(struct_array(start=flat[::2], end=flat[1::2]), bounds_of([len(spans) for spans in offsets]))
 
 
+def _bytes_of_tokens(tokenizer: Tokenizer) -> pa.Array:
+    """What each id of a byte-level vocabulary stands for. It spells bytes that are not visible from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+    tokens = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
+    spelled = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in tokens]
+    return pa.array(spelled, pa.large_binary())
+
+
 class Encoder:
     """Encodes as the file's tokenizer does without added special tokens, truncation, padding or trimmed offsets."""
 
@@ -111,6 +120,7 @@ class Encoder:
         definition = json.loads(file_content) | {"truncation": None, "padding": None, "post_processor": None}
         self.tokenizer = Tokenizer.from_str(json.dumps(definition))
         self._may_cut = _splits_into_words(definition)
+        self._is_byte_level = (definition.get("decoder") or {}).get("type") == "ByteLevel"
         self._ids = WordCache(partial(_stretch_ids, self.tokenizer))
         self._spans = WordCache(partial(_stretch_spans, self.tokenizer))
 
@@ -135,8 +145,19 @@ class Encoder:
         starts, ends = (base + field.to_numpy() for field in tokens.flatten().flatten())
         return starts, ends, bounds[np.searchsorted(cuts, text_bounds)]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The text of each sequence of ids."""
+        if self._is_byte_level:
+            data, token_bounds = flat_bytes(self._token_bytes.take(ids))
+            texts = [text.decode(errors="replace") for text in binary_array(data, token_bounds[bounds]).to_pylist()]
+        else:
+            sequences = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+            texts = self.tokenizer.decode_batch(sequences, skip_special_tokens=False)
+        return pa.array(texts, pa.string())
+
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        return _bytes_of_tokens(self.tokenizer)
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
