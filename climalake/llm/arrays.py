@@ -79,9 +79,10 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     """Tabulation hashing: the sum of a random number for each byte at its place."""
     keys = np.random.default_rng(0).integers(1 << 64, size=1 << 16, dtype=np.uint64)
     data, bounds = flat_bytes(words)
-    place = np.arange(len(data), dtype=np.int32) - np.repeat(bounds[:-1].astype(np.int32), np.diff(bounds))
-    terms = keys.take((place & 0xFF) << 8 | data)
-    return np.diff(np.append(np.uint64(0), np.cumsum(terms, out=terms))[bounds])
+    place = np.arange(len(data), dtype=np.uint16) - np.repeat(bounds[:-1].astype(np.uint16), np.diff(bounds))
+    # The term put in front cancels out of every difference.
+    terms = keys[np.append(np.uint16(0), place << 8 | data)]
+    return np.diff(np.cumsum(terms, out=terms)[bounds])
 
 
 class WordCache:

@@ -10,9 +10,10 @@ text's log-likelihood is the sum of its words', and each distinct word is worked
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from climalake.llm.arrays import WordCache, flat_bytes, slices, struct_array, text_slices
+from climalake.llm.arrays import WordCache, bounds_of, flat_bytes, owners, slices, struct_array, text_slices
 from climalake.llm.expressions import with_fields
 from climalake.llm.sampling import bounded_sample
 from climalake.llm.tasks import over_texts, per_worker
@@ -62,42 +63,60 @@ def read_pieces(sentencepiece_path: str) -> tuple[bytes, ...]:
 
 
 class PieceTrie:
-    """``child[node, byte]`` is 0 where no piece goes on; ``piece[node]`` is -1 where none ends."""
+    """``child[node, byte]`` is 0 where no piece goes on; ``piece[node]`` is -1 where none ends.
+
+    ``joins[a, b]`` says whether any piece has the byte ``b`` right after the byte ``a``.
+    """
 
     def __init__(self, pieces: Sequence[bytes]) -> None:
         prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)})
         node = {prefix: number for number, prefix in enumerate(prefixes)}
         self.child = np.zeros((len(node), 256), np.min_scalar_type(len(node)))
+        self.joins = np.zeros((256, 256), bool)
         for prefix in prefixes[1:]:
             self.child[node[prefix[:-1]], prefix[-1]] = node[prefix]
+            if len(prefix) > 1:
+                self.joins[prefix[-2], prefix[-1]] = True
         self.piece = np.full(len(node), -1, np.int32)
         self.piece[[node[piece] for piece in pieces]] = np.arange(len(pieces))
 
+    def occurrences(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, where pieces of that length start in the data, and which they are."""
+        starts, nodes, length = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32), 0
+        while len(starts):
+            nodes, length = self.child[nodes, data[starts + length]], length + 1
+            pieces = self.piece[nodes]
+            yield starts[pieces >= 0], pieces[pieces >= 0]
+            goes_on = (nodes > 0) & (starts + length < len(data))
+            starts, nodes = starts[goes_on], nodes[goes_on]
+
 
 class Lattice:
     """All segmentations of a string of bytes.
 
     Where no piece spans a position, every segmentation cuts. The stretches between such ``cuts`` are
-    independent, and the algorithms advance through all of them together. A stretch of ``n`` bytes has
-    ``n + 1`` states.
+    independent, and the algorithms advance through all of them together, one byte in each *step*. A
+    stretch of ``n`` bytes has ``n + 1`` states, and every occurrence of a piece is an edge between two.
     """
 
     def __init__(self, trie: PieceTrie, data: np.ndarray) -> None:
-        starts, nodes, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
-        reach, data = starts + 1, np.append(data, np.uint8(ord(" ")))
-        while len(starts):
-            nodes = trie.child[nodes, data[starts + len(found)]]
-            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
-            pieces = trie.piece[nodes]
-            found.append((starts[pieces >= 0], pieces[pieces >= 0]))
-        self._ending = np.full((len(reach), len(found)), -1, np.int32)
-        for extra, (starts, pieces) in enumerate(found):
-            self._ending[starts + extra, extra] = pieces
+        reach, by_length = np.arange(1, len(data) + 1), []
+        for extra, (starts, pieces) in enumerate(trie.occurrences(data)):
+            by_length.append(np.full(len(data), -1, np.int32))
+            by_length[extra][starts + extra] = pieces
             reach[starts] = starts + extra + 1
-        self.cuts = np.flatnonzero(np.maximum.accumulate(np.append(0, reach)) == np.arange(len(reach) + 1))
+        self.cuts = np.flatnonzero(np.maximum.accumulate(np.append(0, reach)) == np.arange(len(data) + 1))
         self._last_states = self.cuts[1:] + np.arange(len(self.cuts) - 1)
-        self._by_length = np.argsort(np.diff(self.cuts), kind="stable")
-        self._lengths = np.diff(self.cuts)[self._by_length]
+        stretch = owners(self.cuts)
+        step = np.arange(len(data)) - self.cuts[stretch]
+        by_step = np.argsort(step, kind="stable")
+        ending = np.column_stack(by_length)[by_step]
+        is_edge = ending >= 0
+        # The state after each byte, step by step, and the edges that lead to those states, in the same order.
+        self._states = (by_step + 1 + stretch[by_step]).astype(np.int32)
+        self._step_bounds = bounds_of(np.bincount(step))
+        self._pieces, self._edge_bounds = ending[is_edge], bounds_of(is_edge.sum(axis=1))
+        self._sources = (self._states[:, None] - np.arange(1, len(by_length) + 1, dtype=np.int32))[is_edge]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each stretch and each column of ``log_probabilities``, the log of the sum over its segmentations."""
@@ -105,35 +124,25 @@ class Lattice:
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used under one model, when each stretch counts as often as its weight says."""
-        forward = self._forward(log_probabilities)
-        flow, counts = np.zeros(len(forward)), np.zeros(len(log_probabilities))
+        forward, targets = self._forward(log_probabilities), np.repeat(self._states, np.diff(self._edge_bounds))
+        shares = np.exp(forward[self._sources] + log_probabilities[self._pieces] - forward[targets])
+        flow = np.zeros(len(forward))
         flow[self._last_states] = weights
-        for source, target, piece in self._edges(reversed(self._offsets())):
-            share = flow[target] * np.exp(forward[source] + log_probabilities[piece] - forward[target])
-            flow[source] += share
-            np.add.at(counts, piece, share)
-        return counts
+        for end, start in pairwise(self._edge_bounds[self._step_bounds[::-1]]):
+            shares[start:end] *= flow[targets[start:end]]
+            flow[self._sources[start:end]] += shares[start:end]
+        return np.bincount(self._pieces, shares, len(log_probabilities))
 
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        forward = np.zeros((len(self._ending) + len(self._lengths), *log_probabilities.shape[1:]))
-        for source, target, piece in self._edges(self._offsets()):
-            firsts = np.flatnonzero(np.diff(target, prepend=-1))
-            forward[target[firsts]] = np.logaddexp.reduceat(forward[source] + log_probabilities[piece], firsts)
+        # Otherwise ``take`` would copy the whole table in every step.
+        log_probabilities = np.ascontiguousarray(log_probabilities)
+        forward = np.zeros((len(self._states) + len(self._last_states), *log_probabilities.shape[1:]))
+        for start, end in pairwise(self._step_bounds):
+            edges = slice(self._edge_bounds[start], self._edge_bounds[end])
+            paths = forward.take(self._sources[edges], 0) + log_probabilities.take(self._pieces[edges], 0)
+            forward[self._states[start:end]] = np.logaddexp.reduceat(paths, self._edge_bounds[start:end] - edges.start)
         return forward
 
-    def _offsets(self) -> range:
-        return range(1, self._lengths.max(initial=0) + 1)
-
-    def _edges(self, offsets: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each offset, the pieces that end that far into any stretch, with the states that they join."""
-        for offset in offsets:
-            stretches = self._by_length[np.searchsorted(self._lengths, offset) :]
-            ends = self.cuts[stretches] + offset
-            pieces = self._ending[ends - 1]
-            row, extra = np.nonzero(pieces >= 0)
-            target = (ends + stretches)[row]
-            yield target - extra - 1, target, pieces[row, extra]
-
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and for each the number of its text."""
@@ -144,12 +153,18 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[Lattice, np.ndarray]]:
-    """Lattices that cover the words in order, each with the number of the word that every stretch is part of."""
+    """Lattices that cover the words in order, each with the number of the word that every stretch is part of.
+
+    They meet between bytes that no piece joins. That loses no segmentation, and divides a text without spaces too.
+    """
+    if not len(words):
+        return
     spelled = [f" {word.decode(errors='replace').lower()}" for word in words.to_numpy(zero_copy_only=False)]
-    data, bounds = flat_bytes(pa.array(spelled, pa.string()))
-    for some in slices(bounds, _LATTICE_BYTES):
-        lattice = Lattice(trie, data[bounds[some.start] : bounds[some.stop]])
-        yield lattice, np.searchsorted(bounds, bounds[some.start] + lattice.cuts[:-1], "right") - 1
+    data, word_bounds = flat_bytes(pa.array(spelled, pa.string()))
+    breaks = np.flatnonzero(np.r_[True, ~trie.joins[data[:-1], data[1:]], True])
+    for some in slices(breaks, _LATTICE_BYTES):
+        lattice = Lattice(trie, data[breaks[some.start] : breaks[some.stop]])
+        yield lattice, np.searchsorted(word_bounds, breaks[some.start] + lattice.cuts[:-1], "right") - 1
 
 
 def _sum_rows(values: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
@@ -212,9 +227,11 @@ def fit_language_model(
 
 
 def _word_log_likelihoods(trie: PieceTrie, log_probabilities: np.ndarray, words: pa.Array) -> pa.Array:
-    parts = [(lattice.log_likelihoods(log_probabilities), word) for lattice, word in _lattices(trie, words)]
-    by_stretch, word = map(np.concatenate, zip(*parts, strict=True))
-    return pa.FixedSizeListArray.from_arrays(_sum_rows(by_stretch, word, len(words)).ravel(), by_stretch.shape[1])
+    sums = np.zeros((len(words), log_probabilities.shape[1]))
+    for lattice, word in _lattices(trie, words):
+        firsts = np.flatnonzero(np.diff(word, prepend=-1))
+        sums[word[firsts]] += np.add.reduceat(lattice.log_likelihoods(log_probabilities), firsts)
+    return pa.FixedSizeListArray.from_arrays(sums.ravel(), sums.shape[1])
 
 
 class Identifier:
