@@ -9,8 +9,10 @@ In 32 dimensions a cell has too many neighbours to visit. But points within dist
 most ``d`` axes. So the axes are dealt into groups, and there is one grid of unit cells for each way to
 leave ``d`` groups out: every close pair shares a cell in at least one of them.
 
-Copies become one fingerprint before the join, crowded cells are divided into tiles of bounded size,
-and a tile reports a spanning forest instead of its pairs. No link is lost by any of this.
+Copies become one fingerprint before the join. Points are compared in tiles of bounded size, and a tile
+reports a spanning forest instead of its pairs. A crowded cell is first searched block by block, which
+connects most of a group of near copies at linear cost. Only the points then left outside the cell's
+largest component are compared across blocks. No link is lost by any of this.
 """
 
 from __future__ import annotations
@@ -45,9 +47,11 @@ from climalake.sources.scratch import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
-# Cells with more points than this are divided into blocks of about this size; a tile is two blocks.
+# Cells with more points than this are divided into blocks of about this size; a tile is one or two blocks.
 BLOCK_SIZE = 512
 
+_CELL = ["grid", "cell"]
+
 # Segments have two bits. Wider ones would have counts that are too much alike to keep cells small.
 _N_AXES = 32
 _LOW_BITS = 0x5555555555555555
@@ -114,34 +118,46 @@ def grid_masks(n_points: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Lists of ``members``, of bounded length, such that any two points of a cell are together in one of them."""
+def _in_cells(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` once for every ``grid``, with its ``cell`` there."""
     masks, bits = constant(grid_masks(fingerprints.count(), max_distance), "array<long>"), F.col("fingerprint")
     in_grids = fingerprints.select(bits, F.posexplode(masks).alias("grid", "mask"))
-    posted = in_grids.select(bits, "grid", embed(bits).bitwiseAND(F.col("mask")).alias("cell"))
-    crowded = materialize(posted.groupBy("grid", "cell").count().where(F.col("count") > block_size))
-    n_blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1)).cast("int")
-    block, other = F.pmod(F.hash(bits), n_blocks), F.col("other")
-    partners = F.when(n_blocks > 1, F.array_remove(positions(n_blocks), block)).otherwise(F.array(F.lit(0)))
-    tile = ("grid", "cell", "low_block", "high_block")
-    return (
-        posted.join(crowded, ["grid", "cell"], "left")
-        .withColumn("other", F.explode(partners))
-        .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
-        # Points of a cell hardly ever meet before the shuffle, so gathering them there would be wasted.
-        .repartition(*tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(record(bits=bits, point=embed(bits))).alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+    return in_grids.select(bits, "grid", embed(bits).bitwiseAND(F.col("mask")).alias("cell"))
+
+
+def _n_blocks(n_points: Column, block_size: int) -> Column:
+    return F.ceil(n_points / block_size).cast("int")
+
+
+def _block(n_blocks: Column) -> Column:
+    """A point's block. Every grid deals its points differently, so that its blocks connect those of the others."""
+    return F.pmod(F.hash("fingerprint", "grid"), n_blocks)
+
+
+def _across_blocks(points: DataFrame, block_size: int) -> DataFrame:
+    """Points with each ``tile`` that they are in, such that any two of a cell meet whose ``component`` differs.
+
+    The cell's largest component fills *inner* blocks, which need not meet each other.
+    """
+    size, n_inner, n_outer, other = map(F.col, ("count", "n_inner", "n_outer", "other"))
+    sizes = points.groupBy(*_CELL, "component").count()
+    cells = sizes.groupBy(*_CELL).agg(
+        F.max(F.struct(size, "component"))["component"].alias("largest"),
+        _n_blocks(F.max(size), block_size).alias("n_inner"),
+        _n_blocks(F.sum(size) - F.max(size), block_size).alias("n_outer"),
     )
+    is_inner = F.col("component") == F.col("largest")
+    block = F.when(is_inner, n_outer + _block(n_inner)).otherwise(_block(n_outer))
+    partners = F.array_remove(positions(F.when(is_inner, n_outer).otherwise(n_outer + n_inner)), block)
+    paired = points.join(cells.where(n_outer > 0), _CELL).withColumn("other", F.explode(partners))
+    return paired.withColumn("tile", record(low=F.least(block, other), high=F.greatest(block, other)))
 
 
 def _forest(tiles: pa.Array, max_distance: int) -> pa.RecordBatch:
-    """Edges that connect exactly what the close pairs within these tiles connect."""
+    """Edges between the members' nodes, which connect exactly what the close pairs within these tiles connect."""
     bounds = list_bounds(tiles)
-    bits, points = (field.to_numpy().view(np.uint64) for field in tiles.flatten().flatten())
-    nodes, node = np.unique(bits.view(np.int64), return_inverse=True)
+    bits, points, names = (field.to_numpy().view(np.uint64) for field in tiles.flatten().flatten())
+    nodes, node = np.unique(names.view(np.int64), return_inverse=True)
     root, left = np.arange(len(nodes)), np.arange(len(bits))
     tile_end = bounds[1:][owners(bounds)]
     for gap in range(1, np.diff(bounds).max(initial=0)):
@@ -161,14 +177,38 @@ def _forests(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield _forest(batch["members"][rows], max_distance)
 
 
+def _links(points: DataFrame, node: str, max_distance: int) -> DataFrame:
+    """Edges between values of the column ``node``, for the close pairs within each ``tile`` of each cell."""
+    bits = F.col("fingerprint")
+    return (
+        # Points of a tile hardly ever meet before the shuffle, so gathering them there would be wasted.
+        points.repartition(*_CELL, "tile")
+        .groupBy(*_CELL, "tile")
+        .agg(F.collect_list(record(bits=bits, point=embed(bits), node=F.col(node))).alias("members"))
+        .where(F.size("members") > 1)
+        .select("members")
+        .mapInArrow(partial(_forests, max_distance), "a long, b long")
+        .distinct()
+    )
+
+
 def fingerprint_components(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Those distinct values of ``fingerprint`` that are close to another, each with its ``component``."""
     if not 0 <= max_distance <= _N_AXES - 2:
         raise ValueError(f"max_distance must be from 0 to {_N_AXES - 2}")
-    edges = _tiles(fingerprints, max_distance, block_size).mapInArrow(partial(_forests, max_distance), "a long, b long")
-    return connected_components(edges.distinct()).withColumnRenamed("node", "fingerprint")
+    points = _in_cells(fingerprints, max_distance)
+    crowded = materialize(points.groupBy(*_CELL).count().where(F.col("count") > block_size))
+    own_block = F.coalesce(_block(_n_blocks(F.col("count"), block_size)), F.lit(0))
+    in_blocks = points.join(crowded, _CELL, "left").withColumn("tile", own_block)
+    found = connected_components(_links(in_blocks, "fingerprint", max_distance)).toDF("fingerprint", "component")
+    if crowded.isEmpty():
+        return found
+    in_crowds = points.join(crowded, _CELL, "left_semi").join(found, "fingerprint", "left")
+    in_crowds = materialize(in_crowds.withColumn("component", F.coalesce("component", "fingerprint")))
+    missed = _links(_across_blocks(in_crowds, block_size), "component", max_distance)
+    return connected_components(missed.union(found)).toDF("fingerprint", "component")
 
 
 def _identity() -> Column:

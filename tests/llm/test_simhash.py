@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from climalake.llm.simhash import drop_near_duplicates, embed, fingerprint_components, grid_masks, near_duplicates
+from climalake.llm.simhash import (
+    _across_blocks,
+    drop_near_duplicates,
+    embed,
+    fingerprint_components,
+    grid_masks,
+    near_duplicates,
+)
 from tests.llm.texts import awkward_rows, lower_ascii, plan, prose, spaced_words, table, with_clashing
 
 ALL_BITS = (1 << 64) - 1
@@ -61,6 +68,18 @@ def test_components_match_brute_force_also_in_crowded_cells(spark, max_distance,
     assert {frozenset(members) for _, members in found.collect()} == expected
 
 
+@pytest.mark.parametrize("n_connected", [500, 2000])
+def test_only_points_outside_the_largest_component_are_compared_across_blocks(spark, n_connected):
+    component = dict.fromkeys(range(n_connected), 0) | {-number: -(number // 2) - 1 for number in range(1, 21)}
+    rows = [(0, 7, bits, name) for bits, name in component.items()] + [(1, 7, bits, 0) for bits in range(100)]
+    placed = _across_blocks(table(spark, rows, "grid int, cell long, fingerprint long, component long"), 10)
+    tiles = placed.groupBy("grid", "tile").agg(F.collect_list("fingerprint").alias("members")).collect()
+    met = {pair for tile in tiles for pair in combinations(sorted(tile.members), 2)}
+    assert all((a, b) in met for a, b in combinations(sorted(component), 2) if component[a] != component[b])
+    assert {tile.grid for tile in tiles} == {0}
+    assert sum(len(tile.members) for tile in tiles) == 4 * n_connected + 20
+
+
 @pytest.mark.parametrize("n_points", [0, 10**6, 10**8, 10**11])
 def test_some_grid_ignores_any_three_axes(n_points):
     masks = grid_masks(n_points, 3)
