@@ -2,15 +2,16 @@
 
 Unigrams and bigrams are hashed into buckets, and trusted text and the whole corpus each give a
 multinomial over these (Xie et al., 2023). A document's score is its log-likelihood ratio under the
-two, per n-gram. Simple rules on length and repetition come first. All of it runs in Spark SQL.
+two, per n-gram, and the scores of the trusted texts say how low it may be. Simple rules on length
+and repetition come first. All of it runs in Spark SQL.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from climalake.llm.expressions import (
     with_fields,
 )
 from climalake.llm.sampling import bounded_sample
+from climalake.sources.scratch import materialize
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -36,12 +38,19 @@ TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Weights are whole numbers, so that a sum is exact and no verdict depends on rounding.
 UNITS_PER_NAT = 100_000
 
+# Repeated texts are marked in this many slots, which bounds what is broadcast.
+_COPY_SLOTS = 1 << 22
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each bucket, the log of its probability in trusted text over that in the raw corpus, in fixed point."""
+    """For each bucket, the log of its probability in trusted text over that in the raw corpus, in fixed point.
+
+    ``min_log_ratio`` is the least score that passes, in nats. Its default serves only weights that were not fitted.
+    """
 
     weights: tuple[int, ...]
+    min_log_ratio: float = -0.25
 
 
 def _paired_hashes(values: Column, distance: int) -> Column:
@@ -59,40 +68,99 @@ def _ngram_hashes(text: Column) -> Column:
     return let(unigrams, lambda hashes: F.concat(hashes, _paired_hashes(hashes, 1)))
 
 
+def _distinct_texts(marked: DataFrame) -> DataFrame:
+    """Each ``text`` once, ``fitted`` if any copy is. Only texts in the slot of a repeated one are shuffled."""
+    repeated = marked.groupBy(F.xxhash64("text").alias("hash")).count().where("count > 1")
+    slots = F.broadcast(materialize(repeated.select(F.pmod("hash", _COPY_SLOTS).alias("slot")).distinct()))
+    rows = marked.select("text", "fitted", F.pmod(F.xxhash64("text"), _COPY_SLOTS).alias("slot"))
+    merged = rows.join(slots, "slot", "left_semi").groupBy("text").agg(F.max("fitted").alias("fitted"))
+    return rows.join(slots, "slot", "left_anti").drop("slot").unionByName(merged)
+
+
+def _bucket_counts(text: Column, n_buckets: int) -> Column:
+    """Each ``bucket`` in which n-grams of a text fall, and how many ``times``."""
+
+    def runs(ordered: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            earlier = F.slice(F.concat(F.array(F.lit(-1)), ends), 1, F.size(ends))
+            return F.zip_with(ends, earlier, lambda end, last: record(bucket=F.get(ordered, end), times=end - last))
+
+        places = positions(F.size(ordered))
+        return let(F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at + 1))), counted)
+
+    return let(F.sort_array(F.transform(_ngram_hashes(text), lambda one: F.pmod(one, n_buckets))), runs)
+
+
+def _weight(in_target: Column, smoothing: float) -> Column:
+    return F.rint(UNITS_PER_NAT * F.log((in_target + smoothing) / (F.col("expected") + smoothing))).cast("long")
+
+
+def _first_percentile(trusted: DataFrame, counts: DataFrame, n_buckets: int, smoothing: float) -> float:
+    """The score, in fixed point, that 99 in 100 of the distinct trusted texts reach.
+
+    A text that is ``fitted`` is scored without its own n-grams in the target. They would lift it above
+    equally good text that has no label.
+    """
+    times, in_target = F.col("times"), F.col("in_target")
+    left_out, as_is = (F.sum(times * _weight(count, smoothing)) for count in (in_target - times, in_target))
+    own = F.inline_outer(_bucket_counts(F.col("text"), n_buckets))
+    return (
+        trusted.withColumn("identity", F.xxhash64("text"))
+        .select("identity", "fitted", own)
+        .join(F.broadcast(counts), "bucket")
+        .groupBy("identity")
+        .agg(F.floor(F.when(F.bool_or("fitted"), left_out).otherwise(as_is) / F.sum(times)).alias("units"))
+        # Whole units bound the distinct values that an exact percentile holds.
+        .agg(F.percentile("units", 0.01))
+        .first()[0]
+    )
+
+
 def fit_quality_model(
     documents: DataFrame,
     trusted: DataFrame,
     *,
-    n_buckets: int = 1 << 14,
+    n_buckets: int = 1 << 20,
     smoothing: float = 10.0,
     max_trusted: int = 500_000,
 ) -> QualityModel:
-    """Count the n-grams of all documents, and of those whose ``doc_id`` is in ``trusted``, in one scan.
+    """Count the n-grams of all documents and of those whose ``doc_id`` is in ``trusted``, and find the least score.
+
+    Both multinomials count each distinct text once, so that a text is not marked down for its own copies.
+    Near copies are distinct texts, so a large group of them without a label does score low. Buckets are
+    many, so that rare junk is not hidden by the clean n-grams that share them. The target is fitted on at
+    most ``max_trusted`` labelled ids, a bound that lets them be broadcast.
 
-    The raw multinomial covers every row, repeated ones included. The target is fitted on at most
-    ``max_trusted`` labelled ids; that bound lets them be broadcast, so no text is shuffled. Both sides get
-    the same share of uniform mass: ``smoothing`` n-grams per bucket at the target's size. A bucket with
-    little evidence therefore weighs next to nothing, and without any trusted text all weights are 0.
-    Null ids are not trusted, null texts have no n-grams, and other columns are ignored.
+    The least score starts from the first percentile of all trusted documents, however many. To leave room
+    for clean text on other subjects, it lies lower by two standard deviations of the target's n-gram weights.
+
+    Both sides get the same share of uniform mass: ``smoothing`` n-grams per bucket at the target's size. A
+    bucket with little evidence therefore weighs next to nothing, and without any trusted text all weights
+    and the least score are 0. Null ids are not trusted, null texts have no n-grams, and other columns are ignored.
     """
-    ids = bounded_sample(trusted.select("doc_id").dropna(), max_trusted)
-    counts = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(ids.withColumn("is_trusted", F.lit(True))), "doc_id", "left")
-        .select("is_trusted", _ngram_hashes(F.col("text")).alias("hashes"))
+    documents, ids = documents.select("doc_id", "text"), trusted.select("doc_id").dropna().distinct()
+    are_few = ids.count() <= max_trusted
+    fitted = F.broadcast((ids if are_few else bounded_sample(ids, max_trusted)).withColumn("fitted", F.lit(True)))
+    marked = documents.join(fitted, "doc_id", "left")
+    counts = materialize(
+        _distinct_texts(marked)
+        .select("fitted", _ngram_hashes(F.col("text")).alias("hashes"))
         # An inner explode would add a filter that hashes every text a second time.
-        .select("is_trusted", F.explode_outer("hashes").alias("hash"))
+        .select("fitted", F.explode_outer("hashes").alias("hash"))
         .groupBy(F.pmod("hash", n_buckets).alias("bucket"))
-        .agg(F.count("is_trusted").alias("in_target"), F.count("*").alias("in_corpus"))
-        .collect()
-    )
-    counts = [row for row in counts if row.bucket is not None]
-    trusted_share = sum(row.in_target for row in counts) / max(sum(row.in_corpus for row in counts), 1)
-    weights = [0] * n_buckets
-    for bucket, in_target, in_corpus in counts:
-        ratio = (in_target + smoothing) / (in_corpus * trusted_share + smoothing)
-        weights[bucket] = round(UNITS_PER_NAT * math.log(ratio))
-    return QualityModel(tuple(weights))
+        .agg(F.count("fitted").alias("in_target"), F.count("*").alias("in_corpus"))
+    ).dropna()
+    n_target, n_corpus = counts.agg(F.sum("in_target"), F.sum("in_corpus")).first()
+    if not n_target:
+        return QualityModel((0,), 0.0)
+    counts = counts.select("bucket", "in_target", (F.col("in_corpus") * (n_target / n_corpus)).alias("expected"))
+    bucket, *values = counts.select("bucket", "in_target", _weight(F.col("in_target"), smoothing)).toArrow().columns
+    in_target, weights = by_bucket = np.zeros((2, n_buckets), np.int64)
+    by_bucket[:, bucket.to_numpy()] = [column.to_numpy() for column in values]
+    spread = np.sqrt(np.cov(weights, fweights=in_target, bias=True))
+    all_trusted = marked.where("fitted") if are_few else marked.join(ids, "doc_id", "left_semi")
+    least = round(_first_percentile(all_trusted, counts, n_buckets, smoothing) - 2 * spread)
+    return QualityModel(tuple(weights.tolist()), least / UNITS_PER_NAT)
 
 
 def log_ratio(text: Column, model: QualityModel) -> Column:
@@ -152,7 +220,7 @@ def judge_quality(
     documents: DataFrame,
     model: QualityModel,
     *,
-    min_log_ratio: float = -0.25,
+    min_log_ratio: float | None = None,
     min_words: int = 20,
     max_repeat_percent: int = 30,
 ) -> DataFrame:
@@ -162,13 +230,14 @@ def judge_quality(
     points), ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line) and
     ``n_repeat_words`` (words in 8-word windows that occur twice or more). ``base_failed`` says that a text
     has too few words or too large a share of repeated ones. Any other is kept if its ``log_ratio`` is at
-    least ``min_log_ratio``. That lies below 0, so text about which the model knows little stays.
+    least ``min_log_ratio``, by default the model's.
 
     A value exactly on a threshold passes. A null text is empty and fails. Texts of any length are read
     whole, each row is judged on its own even if repeated, and no rows give no rows. Other columns are
     kept, except those that have the new names. Nothing is shuffled.
     """
+    least = model.min_log_ratio if min_log_ratio is None else min_log_ratio
     measured = with_fields(documents, _measures(F.coalesce("text", F.lit("")), model))
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= least)})

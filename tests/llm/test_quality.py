@@ -4,8 +4,10 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
+from random import Random
 from string import punctuation
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -65,14 +67,21 @@ def test_values_on_a_threshold_pass(spark):
 def test_scores_match_brute_force(spark):
     rows = [*awkward_rows(), *((number, prose(number, 80, "de" if number % 3 else "es")) for number in range(30))]
     trusted = {0, 3, 6, 9003}
-    raw = Counter(bucket for _, text in rows for bucket in buckets(text, 256))
-    target = Counter(bucket for doc_id, text in rows if doc_id in trusted for bucket in buckets(text, 256))
+    trusted_texts = {text for doc_id, text in rows if doc_id in trusted}
+    raw = Counter(bucket for text in {text for _, text in rows} for bucket in buckets(text, 256))
+    target = Counter(bucket for text in trusted_texts for bucket in buckets(text, 256))
     documents = with_clashing(table(spark, rows), "is_trusted", "hash", "bucket")
     model = fit_quality_model(documents, ids(spark, [*trusted, 0, None, 777]), n_buckets=256, smoothing=2)
     for row in judge_quality(documents, model).collect():
         own = buckets(row.text, 256)
         ratios = [(target[one] + 2) / (raw[one] * target.total() / raw.total() + 2) for one in own]
         assert row.log_ratio == pytest.approx(sum(map(math.log, ratios)) / max(len(own), 1), abs=1e-5)
+    share, left_out = target.total() / raw.total(), []
+    for own in (Counter(buckets(text, 256)) for text in trusted_texts):
+        ratios = [(target[one] - own[one] + 2) / (raw[one] * share + 2) for one in own.elements()]
+        left_out.append(np.log(ratios).mean())
+    spread = np.log([(target[one] + 2) / (raw[one] * share + 2) for one in target.elements()]).std()
+    assert model.min_log_ratio == pytest.approx(np.quantile(left_out, 0.01) - 2 * spread, abs=5e-5)
 
 
 def test_junk_goes_and_prose_that_was_not_trusted_stays(spark):
@@ -83,6 +92,25 @@ def test_junk_goes_and_prose_that_was_not_trusted_stays(spark):
     assert [row.doc_id for row in judge_quality(documents, model).collect() if not row.kept] == list(range(9, 200, 10))
 
 
+def test_junk_goes_where_it_is_one_row_in_a_thousand(spark):
+    # Made-up words, and made-up junk: the same words with one of 64 pairs of symbols after each.
+    random, words = Random(1), numbered(0, 5000).split()
+    marks = [first + second for first in "#*$%&|<>" for second in "#*$%&|<>"]
+    clean = [" ".join(random.choices(words, k=400)) for _ in range(4995)]
+    junk = [" ".join(f"{word} {random.choice(marks)}" for word in random.choices(words, k=400)) for _ in range(5)]
+    documents = table(spark, enumerate(clean + junk)).repartition(4)
+    judged = judge_quality(documents, fit_quality_model(documents, ids(spark, range(0, 4995, 3))))
+    assert {row.doc_id for row in judged.where("NOT kept").collect()} == set(range(4995, 5000))
+
+
+def test_copies_of_a_clean_text_without_a_label_stay_and_change_nothing(spark):
+    rows = [(number, prose(min(number, 400), 150)) for number in range(600)]
+    documents, trusted = table(spark, rows), ids(spark, range(0, 400, 2))
+    model = fit_quality_model(documents, trusted)
+    assert judge_quality(documents, model).where("kept").count() == 600
+    assert model == fit_quality_model(table(spark, rows[:401] + rows[:1] * 50), trusted)
+
+
 def test_without_trusted_text_or_without_rows_the_model_is_neutral(spark):
     assert set(fit_quality_model(table(spark, [(1, prose(1, 50))]), ids(spark, [])).weights) == {0}
     model = fit_quality_model(table(spark, []), ids(spark, [1]))
