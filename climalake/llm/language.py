@@ -214,7 +214,7 @@ def fit_language_model(
     if not sizes:
         return model
     trie = per_worker(spark, PieceTrie, model.pieces)
-    sample = bounded_sample(labelled, max_per_language, "lang", sizes)
+    sample = bounded_sample(labelled, max_per_language, "lang")
     sample = materialize(sample.repartition(spark.sparkContext.defaultParallelism))
     for _ in range(iterations):
         current = per_worker(spark, with_probabilities, model.log_probabilities)

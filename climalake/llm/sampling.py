@@ -16,17 +16,18 @@ _TICKETS = 1 << 62
 def bounded_sample(
     rows: DataFrame, limit: int, label: str | None = None, sizes: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """At most ``limit`` distinct rows, or that many for each value of the non-null text column ``label``.
+    """``limit`` distinct rows, or all if there are fewer; with a non-null text column ``label``, for each value.
 
     The rows with the least hashes are taken, so the sample does not depend on how the input is
     partitioned, and copies of one row cannot fill it. Rows whose hash is far too large to be among them
-    are left out before the shuffle. ``sizes`` saves counting the rows of each label.
+    are left out before the shuffle. ``sizes`` saves counting the distinct rows of each label; it must not
+    count copies, or the sample falls short.
     """
     stratum = F.col(label) if label else F.lit("")
-    sizes = sizes or dict(rows.groupBy(stratum).count().collect())
+    ticket = F.pmod(F.xxhash64(*rows.columns), _TICKETS)
+    sizes = sizes or dict(rows.groupBy(stratum).agg(F.count_distinct(ticket)).collect())
     if max(sizes.values(), default=0) <= limit:
         return rows.distinct()
     chance = constant({name: (1.5 * limit + 100) / size for name, size in sizes.items()}, "map<string,double>")
-    ticket = F.pmod(F.xxhash64(*rows.columns), _TICKETS)
     likely = rows.where(ticket / _TICKETS < chance[stratum]).distinct()
     return top_per_key(likely, [stratum], [ticket], limit, "_rank").drop("_rank")

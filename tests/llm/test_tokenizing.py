@@ -127,3 +127,12 @@ def test_a_sample_is_bounded_for_each_label_and_ignores_partitioning(spark):
     assert set(sample.collect()) == set(bounded_sample(rows.repartition(7), 50, "l").collect())
     assert bounded_sample(rows, 10).distinct().count() == 10
     assert bounded_sample(rows.limit(0), 10).count() == 0
+
+
+def test_copies_do_not_leave_a_sample_short(spark):
+    distinct = [(n, "big" if n % 100 else "small") for n in range(1000)]
+    rows = table(spark, distinct + distinct[:2] * 20_000, "n long, l string")
+    sample = bounded_sample(rows, 50, "l")
+    assert dict(sample.groupBy("l").count().collect()) == {"big": 50, "small": 10}
+    assert set(sample.collect()) == set(bounded_sample(rows.distinct(), 50, "l").collect())
+    assert bounded_sample(rows, 50).count() == 50
