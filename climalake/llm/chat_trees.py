@@ -107,6 +107,11 @@ class _Tree:
         same = [self._turns[node].content == turn.content for node, turn in zip(self._path, turns, strict=False)]
         return [*same, False].index(False)
 
+    def opening_tokens(self, n_turns: int) -> int:
+        """How many tokens all conversations of the tree share within their first ``n_turns`` turns."""
+        nodes = (self._nodes[node] for node in self._path[:n_turns])
+        return max((node["end"] for node in nodes if node["n_conversations"] == len(self.conversations)), default=0)
+
     def add(self, conv_id: Any, turns: list[_Turn]) -> None:
         del self._path[self.n_shared(turns) :]
         for turn in turns[len(self._path) :]:
@@ -157,7 +162,9 @@ def _merged(conversations: Iterator[tuple[Any, list[_Turn]]], max_tokens: int, m
     for conv_id, turns in conversations:
         n_shared = tree.n_shared(turns)
         n_new = sum(len(turn.ids) for turn in turns[n_shared:])
-        is_full = len(tree.conversations) >= max_members or (n_new and tree.n_tokens + n_new > max_tokens)
+        n_opening = tree.opening_tokens(n_shared)
+        n_counted = tree.n_tokens + n_new - (n_opening if 2 * n_opening > max_tokens else 0)
+        is_full = len(tree.conversations) >= max_members or (n_new and n_counted > max_tokens)
         if tree.conversations and (is_full or not n_shared):
             yield tree
             tree = _Tree()
@@ -223,7 +230,10 @@ def build_chat_trees(
     * ``conversations`` gives each ``conv_id`` with its ``last_node``.
 
     A conversation that would take a tree beyond ``max_tokens`` or ``max_conversations`` starts the next one.
-    So does the first of each task. None is dropped or cut, so a single very long one makes a larger tree.
+    So does the first of each task. If the opening turns that all of a tree's conversations share would take
+    more than half of ``max_tokens``, only the tokens beyond them count. So an opening of any length is shared,
+    and its tree may be larger by that much. No conversation is dropped or cut, so a single very long one
+    also makes a larger tree.
 
     A null role or text is empty. Null turn numbers come last, and ties go by role and text. Repeated rows
     are repeated turns, and rows with a null ``conv_id`` are one conversation. Other columns are ignored, and

@@ -82,6 +82,17 @@ def test_a_common_opening_is_split_into_bounded_trees(spark):
     assert all(len(tree.token_ids) <= 200 and len(tree.conversations) <= 16 for tree in trees) and len(trees) < 40
 
 
+def test_an_opening_beyond_the_token_limit_is_emitted_once(spark):
+    opening = [("system", "Be brief."), ("user", "word " * 9000)]
+    conversations = {number: [*opening, ("assistant", f"Answer {number}")] for number in range(6)}
+    n_opening, n_answer = len(alone(opening)), len(alone(conversations[0][2:]))
+    trees = build(spark, rows_of(conversations)).collect()
+    assert_each_sees_only_itself(trees, conversations)
+    assert [len(tree.token_ids) for tree in trees] == [n_opening + 6 * n_answer]
+    bounded = build(spark, rows_of(conversations), max_tokens=3 * n_answer).collect()
+    assert [len(tree.token_ids) for tree in bounded] == [n_opening + 3 * n_answer] * 2
+
+
 def test_conversations_that_begin_alike_meet_among_many_that_do_not(spark):
     conversations = {number: [("user", f"Question {number}"), ("assistant", "Yes.")] for number in range(60)}
     conversations |= {number: [("user", "Question 7"), ("assistant", f"Answer {number}")] for number in (100, 200)}
