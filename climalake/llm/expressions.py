@@ -7,7 +7,9 @@ from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Two kinds of word: anything between ASCII white space; and digits, a-z and all characters beyond ASCII.
@@ -61,6 +63,14 @@ def constant(value: Any, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def packed_array(spark: SparkSession, values: np.ndarray) -> Column:
+    """A very long array of numbers, as a subquery of one row. A lambda can use it only through a named column.
+
+    It stays one block of bytes. A literal has an object for each number, and every copy of the plan spells it out.
+    """
+    return spark.createDataFrame(pa.table({"values": [values]})).scalar()
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that no column of the frame has."""
     taken = {column.lower() for column in frame.columns}

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from climalake.llm.expressions import (
     SPACED_WORD,
-    constant,
     let,
     matches,
+    packed_array,
     positions,
     record,
     shingle,
     total,
+    unused_name,
     with_fields,
 )
 from climalake.llm.sampling import bounded_sample
@@ -95,7 +96,15 @@ def _weight(in_target: Column, smoothing: float) -> Column:
     return F.rint(UNITS_PER_NAT * F.log((in_target + smoothing) / (F.col("expected") + smoothing))).cast("long")
 
 
-def _first_percentile(trusted: DataFrame, counts: DataFrame, n_buckets: int, smoothing: float) -> float:
+def _by_bucket(counts: DataFrame, value: Column, n_buckets: int) -> np.ndarray:
+    """A value for each bucket; 0 where no n-gram falls."""
+    buckets, values = (column.to_numpy() for column in counts.select("bucket", value).toArrow().columns)
+    dense = np.zeros(n_buckets, values.dtype)
+    dense[buckets] = values
+    return dense
+
+
+def _first_percentile(trusted: DataFrame, counts: dict[str, np.ndarray], n_buckets: int, smoothing: float) -> float:
     """The score, in fixed point, that 99 in 100 of the distinct trusted texts reach.
 
     A text that is ``fitted`` is scored without its own n-grams in the target. They would lift it above
@@ -104,10 +113,12 @@ def _first_percentile(trusted: DataFrame, counts: DataFrame, n_buckets: int, smo
     times, in_target = F.col("times"), F.col("in_target")
     left_out, as_is = (F.sum(times * _weight(count, smoothing)) for count in (in_target - times, in_target))
     own = F.inline_outer(_bucket_counts(F.col("text"), n_buckets))
+    of_bucket = {name: packed_array(trusted.sparkSession, values)[F.col("bucket")] for name, values in counts.items()}
     return (
         trusted.withColumn("identity", F.xxhash64("text"))
         .select("identity", "fitted", own)
-        .join(F.broadcast(counts), "bucket")
+        .where(F.col("bucket").isNotNull())
+        .withColumns(of_bucket)
         .groupBy("identity")
         .agg(F.floor(F.when(F.bool_or("fitted"), left_out).otherwise(as_is) / F.sum(times)).alias("units"))
         # Whole units bound the distinct values that an exact percentile holds.
@@ -154,26 +165,31 @@ def fit_quality_model(
     if not n_target:
         return QualityModel((0,), 0.0)
     counts = counts.select("bucket", "in_target", (F.col("in_corpus") * (n_target / n_corpus)).alias("expected"))
-    bucket, *values = counts.select("bucket", "in_target", _weight(F.col("in_target"), smoothing)).toArrow().columns
-    in_target, weights = by_bucket = np.zeros((2, n_buckets), np.int64)
-    by_bucket[:, bucket.to_numpy()] = [column.to_numpy() for column in values]
-    spread = np.sqrt(np.cov(weights, fweights=in_target, bias=True))
+    by_bucket = {name: _by_bucket(counts, F.col(name), n_buckets) for name in ("in_target", "expected")}
+    weights = _by_bucket(counts, _weight(F.col("in_target"), smoothing), n_buckets)
+    spread = np.sqrt(np.cov(weights, fweights=by_bucket["in_target"], bias=True))
     all_trusted = marked.where("fitted") if are_few else marked.join(ids, "doc_id", "left_semi")
-    least = round(_first_percentile(all_trusted, counts, n_buckets, smoothing) - 2 * spread)
+    least = round(_first_percentile(all_trusted, by_bucket, n_buckets, smoothing) - 2 * spread)
     return QualityModel(tuple(weights.tolist()), least / UNITS_PER_NAT)
 
 
-def log_ratio(text: Column, model: QualityModel) -> Column:
-    """The mean log-likelihood ratio of a text's n-grams, in nats; 0 if it has none."""
-    weights = constant(model.weights, "array<long>")
-
+def _log_ratio(text: Column, weights: Column, n_buckets: int) -> Column:
     def mean(hashes: Column) -> Column:
-        units = total(hashes, lambda one: weights[F.pmod(one, len(model.weights))])
+        units = total(hashes, lambda one: weights[F.pmod(one, n_buckets)])
         return units / F.greatest(F.size(hashes), F.lit(1)) / UNITS_PER_NAT
 
     return let(_ngram_hashes(text), mean)
 
 
+def with_log_ratio(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """Add ``log_ratio``: the mean log-likelihood ratio of the n-grams of ``text``, in nats; 0 if it has none."""
+    name = unused_name(documents, "working")
+    weighted = documents.withColumn(name, packed_array(documents.sparkSession, np.array(model.weights, np.int64)))
+    # The weights are named only once, so Spark merges the two projections and copies them into no row.
+    score = let(F.col(name), lambda weights: _log_ratio(F.col("text"), weights, len(model.weights)))
+    return with_fields(weighted.withColumn(name, score), record(log_ratio=F.col(name))).drop(name)
+
+
 def _n_repeats(values: Column) -> Column:
     return let(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
@@ -199,7 +215,7 @@ def _n_repeat_words(words: Column) -> Column:
     return F.when(may_repeat, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
 
 
-def _measures(text: Column, model: QualityModel) -> Column:
+def _measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
     without_symbols = reduce(F.replace, map(F.lit, SYMBOLS), text)
 
@@ -211,7 +227,7 @@ def _measures(text: Column, model: QualityModel) -> Column:
             "n_dup_lines": _n_repeats(lines),
             "n_repeat_words": _n_repeat_words(words),
         }
-        return record(**{name: count.cast("long") for name, count in counts.items()}, log_ratio=log_ratio(text, model))
+        return record(**{name: count.cast("long") for name, count in counts.items()})
 
     return let(matches(text, SPACED_WORD), of_words)
 
@@ -237,7 +253,7 @@ def judge_quality(
     kept, except those that have the new names. Nothing is shuffled.
     """
     least = model.min_log_ratio if min_log_ratio is None else min_log_ratio
-    measured = with_fields(documents, _measures(F.coalesce("text", F.lit("")), model))
+    measured = with_log_ratio(with_fields(documents, _measures(F.coalesce("text", F.lit("")))), model)
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= least)})

@@ -64,6 +64,13 @@ def test_values_on_a_threshold_pass(spark):
         assert judge_quality(documents, QualityModel((weight,))).collect()[1].kept is kept
 
 
+def test_a_million_weights_stay_out_of_the_plan(spark):
+    model, text = QualityModel(tuple(range(1 << 20))), prose(1, 50)
+    judged = judge_quality(table(spark, [(1, text)]), model)
+    assert len(plan(judged)) < 100_000
+    assert judged.first().log_ratio == pytest.approx(np.mean(buckets(text, 1 << 20)) / UNITS_PER_NAT)
+
+
 def test_scores_match_brute_force(spark):
     rows = [*awkward_rows(), *((number, prose(number, 80, "de" if number % 3 else "es")) for number in range(30))]
     trusted = {0, 3, 6, 9003}
