@@ -1,0 +1,70 @@
+"""How much the jobs shuffle, write and give to one task, next to the size of their input."""
+
+from __future__ import annotations
+
+from contextlib import suppress
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from climalake.plans.refresh import CurrentGold
+from climalake.schemas import MEASURES
+from tests.rows import day, days_from, silver_of
+
+RUN, LATER_RUN = day("2025-03-01"), day("2025-03-02")
+DAYS = days_from("2024-01-01", 400)
+
+
+@pytest.fixture(autouse=True)
+def as_if_no_table_were_small(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def history(spark, n_cities):
+    """One run with all days of some cities. The values are made-up noise, which does not compress."""
+    number = F.col("id")
+    return spark.range(n_cities * len(DAYS), numPartitions=4).select(
+        number.alias("row_id"),
+        F.lit(RUN).alias("run_folder"),
+        F.lit(RUN).alias("run_date"),
+        F.floor(number / len(DAYS)).cast("string").alias("city_code"),
+        F.date_add(F.lit(DAYS[0]), (number % len(DAYS)).cast("int")).alias("date"),
+        *[F.abs(F.xxhash64(number, F.lit(name)) / 1e18).alias(name) for name in MEASURES],
+    )
+
+
+def corrections(spark, high=30.0):
+    """A later run that corrects one city, in every month."""
+    return silver_of(spark, [(LATER_RUN, "0", when, high, 0.0, 1.0) for when in DAYS[::28]])
+
+
+def shuffled_bytes(spark, action):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, size = shuffle_files(), 0
+    action()
+    for path in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            size += path.stat().st_size
+    return size
+
+
+def times_shuffled(rows, action):
+    """What an action shuffles, as a multiple of one shuffle of ``rows``."""
+    once = rows.repartition("city_code", "date")
+    return shuffled_bytes(rows.sparkSession, action) / shuffled_bytes(rows.sparkSession, once.toArrow)
+
+
+def test_a_refresh_does_not_shuffle_the_days_that_it_only_copies(spark, lake):
+    rows, stored = history(spark, 100), CurrentGold(lake)
+    lake.silver.append(rows)
+    stored.refresh()
+    lake.silver.append(corrections(spark))
+    assert times_shuffled(rows, stored.refresh) < 0.5
+    assert stored.days.read().agg(F.count("*"), F.sum("n_rows")).first() == (40_000, 40_015)
