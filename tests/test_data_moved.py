@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from climalake.plans.refresh import CurrentGold
+from climalake.queries.inputs import read_silver
 from climalake.schemas import MEASURES
+from climalake.sources.lake import Lake
 from tests.rows import day, days_from, silver_of
 
 RUN, LATER_RUN = day("2025-03-01"), day("2025-03-02")
@@ -77,3 +79,14 @@ def test_a_replaced_run_does_not_shuffle_the_silver_of_other_cities(spark, lake)
     lake.silver.replace_run(LATER_RUN, corrections(spark, 20.0))
     assert times_shuffled(rows, stored.refresh) < 0.5
     assert stored.days.read().agg(F.sum("n_rows"), F.max("highest_max")).first() == (40_015, 20.0)
+
+
+def test_any_session_reads_silver_in_small_parts_unless_it_says_otherwise(spark, lake, tmp_path):
+    lake.silver.append(history(spark, 1500))
+    (tmp_path / "silver_history.parquet").symlink_to(lake.silver.root)
+    for read in (lambda own: read_silver(own, str(tmp_path)), lambda own: Lake(own, lake.root).silver.rows()):
+        plain, tuned = spark.newSession(), spark.newSession()
+        tuned.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+        for session in (plain, tuned):
+            session.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert read(plain).rdd.getNumPartitions() > read(tuned).rdd.getNumPartitions() == 1
