@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from climalake.operators.keyed import OnConflict
+from climalake.plans import load
 from climalake.plans.refresh import CurrentGold
 from climalake.queries.inputs import read_silver
-from climalake.schemas import MEASURES
+from climalake.schemas import MEASURES, SILVER_TABLE
 from climalake.sources.lake import Lake
-from tests.rows import day, days_from, silver_of
+from tests.rows import assert_rows, day, days_from, silver_of
 
 RUN, LATER_RUN = day("2025-03-01"), day("2025-03-02")
 DAYS = days_from("2024-01-01", 400)
@@ -21,7 +24,9 @@ DAYS = days_from("2024-01-01", 400)
 @pytest.fixture(autouse=True)
 def as_if_no_table_were_small(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
@@ -90,3 +95,19 @@ def test_any_session_reads_silver_in_small_parts_unless_it_says_otherwise(spark,
         for session in (plain, tuned):
             session.conf.set("spark.sql.files.minPartitionNum", "1")
         assert read(plain).rdd.getNumPartitions() > read(tuned).rdd.getNumPartitions() == 1
+
+
+def test_offered_rows_meet_the_stored_keys_without_a_second_shuffle(spark, lake, warehouse):
+    lake.silver.append(rows := history(spark, 100))
+    load.load_standard_table(lake, warehouse, SILVER_TABLE)
+    assert times_shuffled(rows, lambda: load.load_standard_table(lake, warehouse, SILVER_TABLE)) < 1.5
+    assert warehouse.read(SILVER_TABLE.name).count() == 40_000
+
+
+def test_a_broken_row_does_not_displace_a_sound_one_of_its_key(spark, lake, warehouse):
+    table = warehouse.table(replace(SILVER_TABLE, required=("temp_max",)))
+    offered = [(RUN, "A", None), (RUN, "A", 2.0), (LATER_RUN, "A", 3.0), (LATER_RUN, "B", None)]
+    rows = silver_of(spark, [(run, city, DAYS[0], high, 0.0, 0.0) for run, city, high in offered])
+    report = load.load_rows(rows, table, load.LOADED_SILVER_COLUMNS, OnConflict.SKIP, lake.rejected("silver"))
+    assert (report.rows_offered, report.rows_rejected) == (4, 2)
+    assert_rows(table.read(), "city_code temp_max", [("A", 2.0)])
