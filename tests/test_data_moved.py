@@ -119,3 +119,11 @@ def test_a_large_load_is_shuffled_once(spark, lake, warehouse):
     lake.silver.append(rows := history(spark, 600))
     assert times_shuffled(rows, lambda: load.load_standard_table(lake, warehouse, SILVER_TABLE)) < 1.4
     assert_rows(table.read().groupBy("run_date").count(), "count", [(239_985,), (15,)])
+
+
+def test_a_large_update_is_shuffled_once(spark, lake, warehouse):
+    table = warehouse.table(SILVER_TABLE)
+    table.merge(corrections(spark).union(corrections(spark).withColumn("city_code", F.lit("A"))), OnConflict.SKIP)
+    lake.silver.append(rows := history(spark, 600))
+    assert times_shuffled(rows, lambda: load.load_standard_table(lake, warehouse, table.spec, OnConflict.UPDATE)) < 1.4
+    assert_rows(table.read().groupBy("run_date").count(), "count", [(240_000,), (15,)])
