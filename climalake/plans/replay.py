@@ -22,9 +22,9 @@ from climalake.operators.snapshots import keyed_rows
 from climalake.operators.totals import COMBINERS, DAILY_MEASURES, DAY_TOTALS, daily_values, day_totals, month_totals
 from climalake.plans.load import LOADED_SILVER_COLUMNS, load_rows
 from climalake.schemas import CITY_DAY, CITY_MONTH
-from climalake.session import concurrently
+from climalake.session import cached, concurrently
 from climalake.sources.lake import ParquetRuns
-from climalake.sources.warehouse import Warehouse
+from climalake.sources.warehouse import Table, Warehouse
 
 
 def by_run(totals: Callable[..., DataFrame], silver: DataFrame) -> DataFrame:
@@ -32,13 +32,19 @@ def by_run(totals: Callable[..., DataFrame], silver: DataFrame) -> DataFrame:
     return totals(keyed_rows(silver), F.col("run_folder").alias("run_date"))
 
 
+def _earliest_rows(silver: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """All rows that tie for first in their group. Each task drops most of the others before the shuffle."""
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(by))
+    return keyed_rows(silver).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def _finish_days(totals: DataFrame) -> DataFrame:
     return rounded(totals.select("*", *daily_values()), DAILY_MEASURES)
 
 
 def first_published_days(silver: DataFrame) -> DataFrame:
     """Each city-day's gold values in the first run that had it."""
-    return _finish_days(first_per_key(by_run(day_totals, silver), CITY_DAY, ["run_date"]))
+    return _finish_days(by_run(day_totals, _earliest_rows(silver, CITY_DAY, "run_folder")))
 
 
 def first_published_months(silver: DataFrame) -> DataFrame:
@@ -77,13 +83,16 @@ def replay_runs(silver: DataFrame, warehouse: Warehouse, rejected: ParquetRuns)
     """Create and fill the four tables. Silver rows with a null key go to ``rejected``."""
     runs = [run for (run,) in silver.select("run_folder").distinct().collect()]
     silver_table, *gold_tables = (warehouse.table(spec) for spec in schemas.WAREHOUSE_TABLES)
-    kpis = kpis_by_run(oldest_day_totals(by_run(day_totals, silver)), runs)
+    oldest_days = _earliest_rows(silver, ("city_code", "run_folder"), "date")
+    kpis = kpis_by_run(oldest_day_totals(by_run(day_totals, oldest_days)), runs)
     gold = (first_published_days(silver), first_published_months(silver), kpis)
+
+    def fill(table: Table, rows: DataFrame) -> None:
+        with cached(rows.select(*table.spec.columns)) as offered:
+            table.merge(offered, OnConflict.SKIP)
+
     concurrently(
         silver.sparkSession,
         partial(load_rows, silver, silver_table, LOADED_SILVER_COLUMNS, OnConflict.SKIP, rejected),
-        *[
-            partial(table.merge, rows.select(*table.spec.columns), OnConflict.SKIP)
-            for table, rows in zip(gold_tables, gold, strict=True)
-        ],
+        *[partial(fill, table, rows) for table, rows in zip(gold_tables, gold, strict=True)],
     )
