@@ -16,6 +16,7 @@ from climalake.plans.replay import replay_runs
 from climalake.queries.inputs import read_silver
 from climalake.schemas import DAILY_TABLE, MEASURES, SILVER_TABLE
 from climalake.sources.lake import Lake
+from climalake.streaming.weather import DailyRollup
 from tests.rows import assert_rows, day, days_from, silver_of
 
 RUN, LATER_RUN = day("2025-03-01"), day("2025-03-02")
@@ -134,3 +135,10 @@ def test_a_replay_shuffles_silver_once_for_each_table_of_days(spark, lake, wareh
     lake.silver.append(rows := history(spark, 600))
     assert times_shuffled(rows, lambda: replay_runs(lake.silver.rows(), warehouse, lake.rejected("silver"))) < 2.6
     assert warehouse.read(DAILY_TABLE.name).count() == 240_000
+
+
+def test_a_batch_shuffles_only_the_stored_totals_that_it_may_meet(spark, tmp_path):
+    rows, job = history(spark, 600), DailyRollup(spark, str(tmp_path))
+    assert times_shuffled(rows, lambda: job.process(rows, 0)) < 1.5
+    assert times_shuffled(rows, lambda: job.process(corrections(spark), 1)) < 0.1
+    assert job.result().agg(F.count("*"), F.sum("n_rows")).first() == (240_000, 240_015)
