@@ -17,7 +17,7 @@ from climalake.queries.inputs import read_silver
 from climalake.schemas import DAILY_TABLE, MEASURES, SILVER_TABLE
 from climalake.sources.lake import Lake
 from climalake.streaming.weather import DailyRollup
-from tests.rows import assert_rows, day, days_from, silver_of
+from tests.rows import assert_rows, day, days_from, files_under, silver_of
 
 RUN, LATER_RUN = day("2025-03-01"), day("2025-03-02")
 DAYS = days_from("2024-01-01", 400)
@@ -142,3 +142,11 @@ def test_a_batch_shuffles_only_the_stored_totals_that_it_may_meet(spark, tmp_pat
     assert times_shuffled(rows, lambda: job.process(rows, 0)) < 1.5
     assert times_shuffled(rows, lambda: job.process(corrections(spark), 1)) < 0.1
     assert job.result().agg(F.count("*"), F.sum("n_rows")).first() == (240_000, 240_015)
+
+
+def test_the_lakes_files_are_smaller_than_sparks_usual_ones(spark, lake, tmp_path):
+    rows = history(spark, 100).withColumns({name: F.round(name, 1) for name in MEASURES})
+    lake.silver.append(rows)
+    rows.write.partitionBy("run_folder").parquet(usual := f"{tmp_path}/usual")
+    own_size, usual_size = (sum(map(len, files_under(folder).values())) for folder in (lake.silver.root, usual))
+    assert own_size < 0.8 * usual_size
