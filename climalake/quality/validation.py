@@ -6,16 +6,16 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalake.functions.measures import interpolated_percentile
-from climalake.operators.columns import without_nan
+from climalake.operators.columns import any_null, without_nan
 from climalake.operators.series import calendar_days, with_day_number
-from climalake.operators.skew import salted_join
+from climalake.operators.skew import heavy_keys, salted_join
 from climalake.operators.snapshots import current_days, keyed_rows, newest_first, place_in_run
 from climalake.schemas import CITY_DAY
-from climalake.session import cached, concurrently
+from climalake.session import cached
 from climalake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -41,18 +41,33 @@ class ValidationReport:
     quarantined: dict[tuple[date, str], int]
 
 
-def _norms(silver: DataFrame) -> DataFrame:
+def _with_norms(rows: DataFrame, is_current: Column) -> DataFrame:
+    """Add the median of the current temperatures around each row's ``day_number``."""
     around = calendar_days(-NORM_DAYS_EACH_WAY, NORM_DAYS_EACH_WAY)
-    nearby = {name: F.sort_array(F.collect_list(name).over(around)) for name in _TEMPERATURES}
-    medians = [
-        F.when(F.size(name) >= MIN_NORM_DAYS, interpolated_percentile(F.col(name), 0.5)).alias(f"{name}_norm")
+    nearby = {
+        f"{name}_norm": F.sort_array(F.collect_list(F.when(is_current, F.col(name))).over(around))
         for name in _TEMPERATURES
-    ]
-    return with_day_number(current_days(silver)).withColumns(nearby).select(*CITY_DAY, *medians)
+    }
+    norms = {name: F.when(F.size(name) >= MIN_NORM_DAYS, interpolated_percentile(F.col(name), 0.5)) for name in nearby}
+    return rows.withColumns(nearby).withColumns(norms)
 
 
-def with_reasons(silver: DataFrame, max_departure: float = MAX_DEPARTURE) -> DataFrame:
-    """Every silver row, with NaN as null, and the ``reasons`` for which it is not sound; there may be none."""
+def _normed_by_city(silver: DataFrame) -> DataFrame:
+    """The keyed rows with their norms, after one shuffle that brings all rows of a city into one task."""
+    place = F.row_number().over(Window.partitionBy("city_code", "day_number").orderBy(*newest_first(silver)))
+    rows = with_day_number(keyed_rows(silver).repartition("city_code"))
+    return _with_norms(rows.withColumn("_place", place), F.col("_place") == 1)
+
+
+def _normed_by_day(silver: DataFrame) -> DataFrame:
+    """The same for cities of any size: only current days meet in one task, and their norms are joined back."""
+    days = _with_norms(with_day_number(current_days(silver)), F.lit(True))
+    norms = days.select(*CITY_DAY, *[f"{name}_norm" for name in _TEMPERATURES])
+    return salted_join(keyed_rows(silver), norms, CITY_DAY, spread_by=["run_folder", *place_in_run(silver)])
+
+
+def _judged_parts(silver: DataFrame, max_departure: float) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`with_reasons`: those of ordinary cities, partitioned by city, and all others."""
     null_keys = {"null_city": F.isnull("city_code"), "null_date": F.isnull("date")}
     departures = {name: F.abs(F.col(name) - F.col(f"{name}_norm")) for name in _TEMPERATURES}
     faults = {
@@ -61,13 +76,23 @@ def with_reasons(silver: DataFrame, max_departure: float = MAX_DEPARTURE) -> Dat
         **{f"{name}_spike": departure > max_departure + _NOISE for name, departure in departures.items()},
     }
 
-    def listed(tests: dict[str, Column]) -> Column:
-        return F.array_compact(F.array(*[F.when(fails, reason) for reason, fails in tests.items()])).alias("reasons")
+    def judged(rows: DataFrame, tests: dict[str, Column]) -> DataFrame:
+        reasons = F.array_compact(F.array(*[F.when(fails, reason) for reason, fails in tests.items()]))
+        return rows.select(*silver.columns, reasons.alias("reasons"))
+
+    crowded = [row.city_code for row in heavy_keys(keyed_rows(silver), ["city_code"]).collect()]
+    is_crowded = F.col("city_code").isin(crowded)
+    # Rows without a key would all meet in one task, so they go around the shuffles.
+    others = judged(without_nan(silver).where(any_null(CITY_DAY)), null_keys)
+    if crowded:
+        others = others.unionByName(judged(_normed_by_day(silver.where(is_crowded)), faults))
+    return judged(_normed_by_city(silver.where(~is_crowded)), faults), others
+
 
-    # Rows without a key would all meet in one task, so they go around the join.
-    keyless = without_nan(silver).select("*", listed(null_keys)).where(null_keys["null_city"] | null_keys["null_date"])
-    normed = salted_join(keyed_rows(silver), _norms(silver), CITY_DAY, spread_by=["run_folder", *place_in_run(silver)])
-    return normed.select(*silver.columns, listed(faults)).unionByName(keyless)
+def with_reasons(silver: DataFrame, max_departure: float = MAX_DEPARTURE) -> DataFrame:
+    """Every silver row, with NaN as null, and the ``reasons`` for which it is not sound; there may be none."""
+    ordinary, others = _judged_parts(silver, max_departure)
+    return ordinary.unionByName(others)
 
 
 def sound_days(judged: DataFrame) -> DataFrame:
@@ -95,12 +120,11 @@ def sound_days(judged: DataFrame) -> DataFrame:
 def validate_silver(lake: Lake, silver: DataFrame, max_departure: float = MAX_DEPARTURE) -> ValidationReport:
     """Replace the lake's validated days, and the quarantine of the rows that failed. Silver is only read."""
     path, quarantine_path = f"{lake.root}/validated/days", f"{lake.root}/validated/quarantine"
-    with cached(with_reasons(silver, max_departure)) as judged:
-        concurrently(
-            lake.spark,
-            lambda: sound_days(judged).write.mode("overwrite").parquet(path),
-            lambda: judged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path),
-        )
+    ordinary, others = _judged_parts(silver, max_departure)
+    with cached(ordinary), cached(others):
+        ordinary.unionByName(others).where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
+        # The parts share no city-day. Now that the first is cached, Spark knows that it needs no further shuffle.
+        sound_days(ordinary).unionByName(sound_days(others)).write.mode("overwrite").parquet(path)
     reasons = lake.spark.read.parquet(quarantine_path).select("run_folder", F.explode("reasons").alias("reason"))
     counts = {(run, reason): n for run, reason, n in sorted(reasons.groupBy("run_folder", "reason").count().collect())}
     for (run, reason), n_rows in counts.items():

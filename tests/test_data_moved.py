@@ -13,11 +13,12 @@ from climalake.operators.keyed import OnConflict
 from climalake.plans import load
 from climalake.plans.refresh import CurrentGold
 from climalake.plans.replay import replay_runs
+from climalake.quality import validation
 from climalake.queries.inputs import read_silver
 from climalake.schemas import DAILY_TABLE, MEASURES, SILVER_TABLE
 from climalake.sources.lake import Lake
 from climalake.streaming.weather import DailyRollup
-from tests.rows import assert_rows, day, days_from, files_under, silver_of
+from tests.rows import assert_rows, bag, day, days_from, files_under, silver_of
 
 RUN, LATER_RUN = day("2025-03-01"), day("2025-03-02")
 DAYS = days_from("2024-01-01", 400)
@@ -150,3 +151,16 @@ def test_the_lakes_files_are_smaller_than_sparks_usual_ones(spark, lake, tmp_pat
     rows.write.partitionBy("run_folder").parquet(usual := f"{tmp_path}/usual")
     own_size, usual_size = (sum(map(len, files_under(folder).values())) for folder in (lake.silver.root, usual))
     assert own_size < 0.8 * usual_size
+
+
+def test_validation_shuffles_ordinary_cities_once(spark, lake):
+    lake.silver.append(rows := history(spark, 100))
+    assert times_shuffled(rows, lambda: validation.validate_silver(lake, lake.silver.rows())) < 1.5
+
+
+def test_a_city_is_judged_alike_among_many_and_where_it_owns_all_rows(spark):
+    rows, own = history(spark, 40).unionByName(corrections(spark)), F.col("city_code") == "0"
+    among_many, alone = validation.with_reasons(rows).where(own), validation.with_reasons(rows.where(own))
+    listed = F.array_join("reasons", ",")
+    assert bag(among_many.withColumn("reasons", listed)) == bag(alone.withColumn("reasons", listed))
+    assert alone.where(F.array_contains("reasons", "temp_max_spike")).count() == 15
