@@ -164,3 +164,9 @@ def test_a_city_is_judged_alike_among_many_and_where_it_owns_all_rows(spark):
     listed = F.array_join("reasons", ",")
     assert bag(among_many.withColumn("reasons", listed)) == bag(alone.withColumn("reasons", listed))
     assert alone.where(F.array_contains("reasons", "temp_max_spike")).count() == 15
+
+
+def test_any_session_keeps_a_shuffle_in_small_parts(spark, tmp_path):
+    plain = Lake(spark.newSession(), str(tmp_path)).spark
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    assert history(plain, 1000).repartition("city_code").rdd.getNumPartitions() > 1
