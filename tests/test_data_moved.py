@@ -170,3 +170,18 @@ def test_any_session_keeps_a_shuffle_in_small_parts(spark, tmp_path):
     plain = Lake(spark.newSession(), str(tmp_path)).spark
     plain.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
     assert history(plain, 1000).repartition("city_code").rdd.getNumPartitions() > 1
+
+
+def test_runs_that_repeat_an_earlier_one_are_loaded_without_shuffling_their_rows(spark, lake, warehouse):
+    rows = history(spark, 600)
+    again = rows.withColumns({"run_folder": F.lit(LATER_RUN), "run_date": F.lit(LATER_RUN)})
+    odd = [(RUN, "0", DAYS[9]), (RUN, None, DAYS[0]), (RUN, None, DAYS[0]), (LATER_RUN, "1", None)]
+    odd += [(LATER_RUN, "2", "2023-12-31"), (LATER_RUN, "A", "1969-12-31"), (LATER_RUN, "A", "1969-12-31")]
+    odd_rows = silver_of(spark, [(*key, 50.0 + place, 0.0, 0.0) for place, key in enumerate(odd)])
+    lake.silver.append(rows.union(again).unionByName(odd_rows))
+    reports = []
+    assert times_shuffled(rows, lambda: reports.append(load.load_standard_table(lake, warehouse, SILVER_TABLE))) < 0.3
+    assert reports == [load.LoadReport(SILVER_TABLE.name, 480_004, 2)]
+    stored = warehouse.read(SILVER_TABLE.name)
+    assert_rows(stored.groupBy("run_date").count(), "run_date count", [(str(RUN), 240_000), (str(LATER_RUN), 2)])
+    assert_rows(stored.where("temp_max >= 50"), "city_code temp_max", [("0", 50.0), ("2", 54.0), ("A", 55.0)])
