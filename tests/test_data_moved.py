@@ -185,3 +185,10 @@ def test_runs_that_repeat_an_earlier_one_are_loaded_without_shuffling_their_rows
     stored = warehouse.read(SILVER_TABLE.name)
     assert_rows(stored.groupBy("run_date").count(), "run_date count", [(str(RUN), 240_000), (str(LATER_RUN), 2)])
     assert_rows(stored.where("temp_max >= 50"), "city_code temp_max", [("0", 50.0), ("2", 54.0), ("A", 55.0)])
+
+
+def test_a_large_merge_shuffles_only_the_series_that_the_table_holds(spark, warehouse):
+    rows, table = history(spark, 600), warehouse.table(SILVER_TABLE)
+    table.merge(corrections(spark), OnConflict.SKIP)
+    assert times_shuffled(rows, lambda: table.merge(rows, OnConflict.SKIP)) < 0.1
+    assert_rows(table.read().groupBy("run_date").count(), "count", [(239_985,), (15,)])
