@@ -192,3 +192,18 @@ def test_a_large_merge_shuffles_only_the_series_that_the_table_holds(spark, ware
     table.merge(corrections(spark), OnConflict.SKIP)
     assert times_shuffled(rows, lambda: table.merge(rows, OnConflict.SKIP)) < 0.1
     assert_rows(table.read().groupBy("run_date").count(), "count", [(239_985,), (15,)])
+
+
+def pad(folder, megabytes):
+    """Make a folder large by a made-up file that readers skip."""
+    folder.mkdir()
+    with (folder / "_padding").open("wb") as padding:
+        padding.truncate(megabytes << 20)
+
+
+def test_shuffles_widen_with_the_lakes_silver(spark, tmp_path, capsys):
+    pad(tmp_path / "silver", 160)
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    history(Lake(narrow, str(tmp_path)).spark, 1).groupBy("city_code").count().explain()
+    assert ", 20), ENSURE_REQUIREMENTS" in capsys.readouterr().out
