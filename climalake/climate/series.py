@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climalake.operators.series import by_date, calendar_days, days_so_far, earlier_days, series_of, with_day_number
+from climalake.operators.series import by_date, calendar_days, days_so_far, series_of, with_day_number
 from climalake.schemas import CITY_DAY
 
 # A weight this small cannot change a double.
@@ -81,7 +81,9 @@ def smoothed_temperature(days: DataFrame, weight: float = 0.2) -> DataFrame:
     decay = F.pow(1 - weight, step)
     contribution = F.col("temp_avg") * F.when(index == 0, 1.0).otherwise(weight)
     block_so_far = Window.partitionBy("city_code", "block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    inherited = F.last(F.when(step == block_length - 1, F.col("own")), True).over(earlier_days())
+    # Blocks follow the dates, and naming them lets this window share the sort of the one above.
+    earlier = Window.partitionBy("city_code").orderBy("block", "date").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.last(F.when(step == block_length - 1, F.col("own")), True).over(earlier)
     return (
         series_of(days, "temp_avg")
         .withColumn("index", F.row_number().over(by_date()) - 1)

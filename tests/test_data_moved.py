@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from climalake.climate.series import smoothed_temperature
 from climalake.operators.keyed import OnConflict
 from climalake.plans import load
 from climalake.plans.refresh import CurrentGold
@@ -207,3 +208,8 @@ def test_shuffles_widen_with_the_lakes_silver(spark, tmp_path, capsys):
     narrow.conf.set("spark.sql.shuffle.partitions", "2")
     history(Lake(narrow, str(tmp_path)).spark, 1).groupBy("city_code").count().explain()
     assert ", 20), ENSURE_REQUIREMENTS" in capsys.readouterr().out
+
+
+def test_smoothing_holds_two_sorted_copies_of_the_days(spark, capsys):
+    smoothed_temperature(history(spark, 1)).explain()
+    assert capsys.readouterr().out.count("- Sort ") == 2
