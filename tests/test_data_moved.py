@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from climalake.climate.series import smoothed_temperature
+from climalake.operators import gold
 from climalake.operators.keyed import OnConflict
+from climalake.plans import gold as gold_job
 from climalake.plans import load
 from climalake.plans.refresh import CurrentGold
 from climalake.plans.replay import replay_runs
@@ -213,3 +215,15 @@ def test_shuffles_widen_with_the_lakes_silver(spark, tmp_path, capsys):
 def test_smoothing_holds_two_sorted_copies_of_the_days(spark, capsys):
     smoothed_temperature(history(spark, 1)).explain()
     assert capsys.readouterr().out.count("- Sort ") == 2
+
+
+def with_a_crowded_city(rows):
+    """The same rows, of which those of one city in five go to one city, and as many to none."""
+    digit = F.col("city_code").cast("int") % 5
+    return rows.withColumn("city_code", F.when(digit == 0, "0").when(digit > 1, F.col("city_code")))
+
+
+def test_enriched_days_are_written_after_one_shuffle_of_ordinary_cities(spark, lake):
+    rows = with_a_crowded_city(history(spark, 100))
+    assert times_shuffled(rows, lambda: gold_job.write_daily_enriched(lake, rows, RUN)) < 1
+    assert bag(spark.read.parquet(lake.daily_enriched.folder(RUN))) == bag(gold.daily_enriched(rows, RUN))
