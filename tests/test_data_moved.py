@@ -227,3 +227,11 @@ def test_enriched_days_are_written_after_one_shuffle_of_ordinary_cities(spark, l
     rows = with_a_crowded_city(history(spark, 100))
     assert times_shuffled(rows, lambda: gold_job.write_daily_enriched(lake, rows, RUN)) < 1
     assert bag(spark.read.parquet(lake.daily_enriched.folder(RUN))) == bag(gold.daily_enriched(rows, RUN))
+
+
+def test_any_table_of_days_takes_files_without_shuffling_their_rows(spark, lake, warehouse):
+    lake.silver.append(rows := history(spark, 600))
+    keys = ("run_date", "city_code", "date")
+    arguments = spark, lake.root, "silver/*", warehouse, "snapshots", (*keys, *MEASURES), keys
+    assert times_shuffled(rows, lambda: load.load_table(*arguments)) < 0.3
+    assert warehouse.read("snapshots").count() == 240_000
