@@ -18,6 +18,7 @@ from climalake.plans.refresh import CurrentGold
 from climalake.plans.replay import replay_runs
 from climalake.quality import validation
 from climalake.queries.inputs import read_silver
+from climalake.queries.quality import check_constraints
 from climalake.schemas import DAILY_TABLE, MEASURES, SILVER_TABLE
 from climalake.sources.lake import Lake
 from climalake.streaming.weather import DailyRollup
@@ -235,3 +236,12 @@ def test_any_table_of_days_takes_files_without_shuffling_their_rows(spark, lake,
     arguments = spark, lake.root, "silver/*", warehouse, "snapshots", (*keys, *MEASURES), keys
     assert times_shuffled(rows, lambda: load.load_table(*arguments)) < 0.3
     assert warehouse.read("snapshots").count() == 240_000
+
+
+def test_shuffles_widen_with_an_archives_silver_and_never_narrow(spark, tmp_path, capsys):
+    pad(tmp_path / "silver_history.parquet", 160)
+    for given, expected in [(2, 20), (50, 50)]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", given)
+        check_constraints(session, str(tmp_path)).explain()
+        assert f", {expected}), ENSURE_REQUIREMENTS" in capsys.readouterr().out
