@@ -9,10 +9,12 @@ from string import punctuation
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from climalake.llm.quality import UNITS_PER_NAT, QualityModel, fit_quality_model, judge_quality
 from tests.llm.texts import awkward_rows, plan, prose, spaced_words, table, with_clashing
+from tests.test_data_moved import shuffled_bytes
 
 NEUTRAL = QualityModel((0,))
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -122,3 +124,14 @@ def test_without_trusted_text_or_without_rows_the_model_is_neutral(spark):
     assert set(fit_quality_model(table(spark, [(1, prose(1, 50))]), ids(spark, [])).weights) == {0}
     model = fit_quality_model(table(spark, []), ids(spark, [1]))
     assert set(model.weights) == {0} and judge_quality(table(spark, []), model).count() == 0
+
+
+def test_more_parts_of_the_same_corpus_send_no_more_bucket_counts(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def sent(parts):
+        text = F.concat_ws(" ", F.lit(numbered(0, 2000)), "id").alias("text")
+        documents = spark.range(8 * cores, numPartitions=parts).select(F.col("id").alias("doc_id"), text)
+        return shuffled_bytes(spark, lambda: fit_quality_model(documents, ids(spark, [0, 1]), n_buckets=4096))
+
+    assert sent(8 * cores) < 2 * sent(cores)
