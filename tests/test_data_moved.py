@@ -6,12 +6,14 @@ from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from climalake.climate.series import smoothed_temperature
-from climalake.operators import gold
+from climalake.operators import gold, keyed
 from climalake.operators.keyed import OnConflict
+from climalake.operators.snapshots import earliest_first, keyed_rows
 from climalake.plans import gold as gold_job
 from climalake.plans import load
 from climalake.plans.refresh import CurrentGold
@@ -245,3 +247,64 @@ def test_shuffles_widen_with_an_archives_silver_and_never_narrow(spark, tmp_path
         session.conf.set("spark.sql.shuffle.partitions", given)
         check_constraints(session, str(tmp_path)).explain()
         assert f", {expected}), ENSURE_REQUIREMENTS" in capsys.readouterr().out
+
+
+def test_all_of_gold_is_built_with_one_shuffle_of_ordinary_cities(spark, lake):
+    lake.silver.append(rows := with_a_crowded_city(history(spark, 100)))
+    assert times_shuffled(rows, lambda: gold_job.build_gold(spark, lake.root, RUN)) < 1.1
+    for stored, expected in [(lake.daily_enriched, gold.daily_enriched), (lake.monthly_kpis, gold.monthly_kpis)]:
+        assert bag(spark.read.parquet(stored.folder(RUN))) == bag(expected(rows, RUN))
+
+
+def test_gold_is_built_in_small_parts_and_leaves_the_sessions_own_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    lake = Lake(session, str(tmp_path))
+    lake.silver.append(history(session, 2000))
+    gold_job.build_gold(session, lake.root, RUN)
+    assert len(lake.daily_kpis.read().inputFiles()) > 1
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_runs_that_each_add_a_few_days_are_loaded_without_shuffling_their_rows(spark, lake, warehouse):
+    run = F.date_add(F.lit(RUN), "later")
+    # Enough new days for the table to write them from where they lie.
+    fetched = history(spark, 1200).withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    in_range = (F.datediff("date", F.lit(DAYS[0])) - 10 * F.col("later")).between(0, 99)
+    rows = fetched.where(in_range).withColumns({"run_folder": run, "run_date": run}).drop("later")
+    lake.silver.append(rows)
+    table, offered = warehouse.table(SILVER_TABLE), lake.silver.read()
+    arguments = offered, table, load.LOADED_SILVER_COLUMNS, OnConflict.SKIP, lake.rejected("silver")
+    assert times_shuffled(rows, lambda: load.load_rows(*arguments, from_files=True)) < 0.4
+    expected = [(str(when), 120_000 if when == RUN else 12_000) for when in days_from(str(RUN), 8)]
+    assert_rows(table.read().groupBy("run_date").count(), "run_date count", expected)
+
+
+def test_irregular_runs_give_each_key_its_first_row_even_where_marks_collide(spark, lake, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "_MARK_WORDS", 2)
+    monkeypatch.setattr(load, "_FEW_ROWS", 0)
+    # Made-up runs, one of them without a date, that lose and repeat rows at random.
+    copies = history(spark, 8).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(5))))
+    chance, run = F.pmod(F.xxhash64("row_id", "copy"), 100), F.col("copy") % 3
+    rows = copies.where(chance < F.when(F.col("copy") < 3, 98).otherwise(2)).withColumns(
+        {
+            "row_id": F.xxhash64("copy", "row_id"),
+            "run_folder": F.when(run > 0, F.date_add(F.lit(RUN), run)),
+            "date": F.date_sub("date", 19_900),
+            "temp_max": F.col("copy").cast("double"),
+        }
+    )
+    table, columns = warehouse.table(SILVER_TABLE), load.LOADED_SILVER_COLUMNS
+    load.load_rows(rows, table, columns, OnConflict.SKIP, lake.rejected("silver"), from_files=True)
+    expected = keyed.first_per_key(keyed_rows(rows), SILVER_TABLE.keys, earliest_first(rows))
+    assert bag(table.read(), *columns) == bag(expected, *columns)
+
+
+def test_the_lakes_files_can_be_split_and_spend_little_on_days_and_row_numbers(spark, lake):
+    lake.silver.append(history(spark, 1500).coalesce(1))
+    (stored,) = map(pq.read_metadata, Path(lake.silver.root).rglob("*.parquet"))
+    assert stored.num_row_groups > 1
+    group = stored.row_group(0).to_dict()
+    sizes = {column["path_in_schema"]: column["total_compressed_size"] for column in group["columns"]}
+    assert sizes["date"] + sizes["row_id"] < 0.1 * group["num_rows"]

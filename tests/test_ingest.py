@@ -5,6 +5,7 @@ import json
 import time
 import uuid
 from pathlib import Path
+from types import SimpleNamespace
 from urllib import error, parse, request
 
 import pytest
@@ -98,7 +99,9 @@ def test_every_location_is_asked_during_an_outage(spark, lake, tmp_path):
 
 def test_an_outage_costs_three_pauses_however_many_requests_there_are(spark, monkeypatch):
     pauses = []
-    monkeypatch.setattr(time, "sleep", pauses.append)
+    # Only the client's clock is replaced, as the session's background threads sleep too.
+    clock = SimpleNamespace(sleep=pauses.append, monotonic=time.monotonic)
+    monkeypatch.setattr("climalake.sources.service.time", clock)
     requests = plan_requests(default_locations(spark), RUN).toArrow().to_batches()
     calls = HttpClient(transport=lambda *_: (None, None)).fetch(iter(requests))
     assert [call["attempt"][0].as_py() for call in calls] == sorted([1, 2, 3, 4] * 4)
