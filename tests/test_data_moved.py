@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 
@@ -58,17 +57,12 @@ def corrections(spark, high=30.0):
 
 
 def shuffled_bytes(spark, action):
-    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
-
-    def shuffle_files():
-        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
-
-    earlier, size = shuffle_files(), 0
+    """Read from the local executor's counter, since Spark may delete a shuffle's files before the action ends."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    earlier = written.getCount()
     action()
-    for path in shuffle_files() - earlier:
-        with suppress(FileNotFoundError):
-            size += path.stat().st_size
-    return size
+    return written.getCount() - earlier
 
 
 def times_shuffled(rows, action):
@@ -77,6 +71,17 @@ def times_shuffled(rows, action):
     return shuffled_bytes(rows.sparkSession, action) / shuffled_bytes(rows.sparkSession, once.toArrow)
 
 
+def test_a_shuffle_is_measured_in_full_after_its_files_are_cleaned_up(spark):
+    rows = history(spark, 10)
+
+    def shuffle_and_clean_up():
+        shuffled = rows.repartition("city_code", "date").rdd
+        shuffled.count()
+        shuffled.cleanShuffleDependencies(blocking=True)
+
+    assert times_shuffled(rows, shuffle_and_clean_up) == 1
+
+
 def test_a_refresh_does_not_shuffle_the_days_that_it_only_copies(spark, lake):
     rows, stored = history(spark, 100), CurrentGold(lake)
     lake.silver.append(rows)
